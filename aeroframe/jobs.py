@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroframe.operators import graph
 from aeroframe.operators.blocks import extract_marked_blocks, split_lines
 from aeroframe.plans import activity, carriers, network
-from aeroframe.sources import views, writers
-from aeroframe.sources.normalize import normalize_routes
+from aeroframe.sources import ingest, views, writers
 from aeroframe.sources.tables import AviationTables
-from aeroframe.functions.text import split_to_columns
 from aeroframe.session import work_dir
 
 
@@ -343,9 +341,8 @@ def sql_over_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalise the route file into a new clean table and read it back."""
-    out = work_dir(spark, "routes-clean")
-    writers.write_table(normalize_routes(_t(spark, base_dir).raw_route), out)
-    return spark.read.parquet(out)
+    t = _t(spark, base_dir)
+    return ingest.ingest_routes(spark, t.path("route"), work_dir(spark, "routes-clean"))
 
 
 def export_routes_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,6 +28,14 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Source files written by this library or the source system keep NULL as an
+# unquoted empty field and an empty string as a quoted one (""). Spark maps an
+# unquoted empty field to ``nullValue`` and a quoted one to ``emptyValue``;
+# with both left at "" the two collapse into NULL. A NUL character never
+# occurs in the text, so using it as ``nullValue`` keeps "" as an empty string
+# while an unquoted empty field still reads as NULL.
+_SOURCE_OPTIONS = dict(_CSV_OPTIONS, nullValue="\u0000")
+
 
 def _csv(spark: SparkSession, path: str, **options) -> DataFrame:
     opts = dict(_CSV_OPTIONS)
@@ -41,14 +49,14 @@ def read_airlines(spark: SparkSession, path: str, raw: bool = False) -> DataFram
     ``raw=True`` keeps markers and the id as text; otherwise the records are
     normalised (``\\N`` to NULL, id as bigint).
     """
-    df = spark.read.options(**_CSV_OPTIONS).schema(AIRLINE_RAW_SCHEMA).csv(path, header=False)
+    df = spark.read.options(**_SOURCE_OPTIONS).schema(AIRLINE_RAW_SCHEMA).csv(path, header=False)
     return df if raw else normalize_airlines(df)
 
 
 def read_airports(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
     """Headerless airport CSV with a typed schema; unparsable numbers become NULL."""
     df = (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**_SOURCE_OPTIONS)
         .schema(AIRPORT_SCHEMA)
         .csv(path, header=False, mode="PERMISSIVE")
     )
@@ -63,7 +71,7 @@ def read_routes(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
 
 def read_planes(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
     """Aircraft types: SOH-separated, one header line (skipped; the schema's names win), CR LF line ends."""
-    df = spark.read.options(**_CSV_OPTIONS).schema(PLANE_SCHEMA).csv(path, sep="\x01", header=True)
+    df = spark.read.options(**_SOURCE_OPTIONS).schema(PLANE_SCHEMA).csv(path, sep="\x01", header=True)
     return df if raw else normalize_planes(df)
 
 

@@ -46,10 +46,16 @@ def write_csv(
     sep: str = ",",
     null_as: str = "",
     empty_as: str = '""',
+    line_sep: str = "\n",
 ) -> None:
-    """Delimited file with RFC 4180 quoting and text written exactly (no trimming)."""
+    """Delimited file with RFC 4180 quoting and text written exactly (no trimming).
+
+    By default NULL is an unquoted empty field and an empty string a quoted
+    one, the layout the source readers expect.
+    """
     (
         df.write.mode("errorifexists")
+        .option("lineSep", line_sep)
         .option("header", str(header).lower())
         .option("sep", sep)
         .option("quote", '"')
