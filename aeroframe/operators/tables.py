@@ -15,21 +15,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from aeroframe.session import checkpoint_root
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def top_with_ties(df: DataFrame, measure: str, k: int = 1) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and store it reliably under the session's checkpoint folder.
+
+    Used for an aggregate that a plan consumes twice (a maximum and the rows
+    reaching it): Spark cannot share the shuffle between a scalar subquery
+    and the main plan, so without this the large input would be scanned and
+    aggregated twice. The stored table survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def top_with_ties(df: DataFrame, measure: str, k: int = 1, reuse: bool = False) -> DataFrame:
     """Every row whose rank by ``measure`` (highest first) is at most ``k``.
 
     The cut-off is the k-th highest value counting repeats, found by a
     distributed top-k (per-partition heaps merged on the driver, at most k
     values) and applied as a scalar subquery, so no partition ever holds more
     than its own share of the input. NULL measures never qualify.
+    ``reuse=True`` materialises ``df`` first, so an expensive input is
+    computed once instead of once per use.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    if reuse:
+        df = materialize(df)
     values = df.select(F.col(measure).alias("_v")).where(F.col("_v").isNotNull())
     if k == 1:
         cutoff = values.select(F.max("_v")).scalar()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.functions.geo import haversine_km
-from aeroframe.operators.tables import numbered_first_n, top_with_ties
+from aeroframe.operators.tables import materialize, numbered_first_n, top_with_ties
 from aeroframe.sources.schemas import AIRPORT_COLUMNS, ROUTE_COLUMNS
 
 # --------------------------------------------------------------------------
@@ -84,7 +84,7 @@ def busiest_airports(route: DataFrame, airport: DataFrame) -> DataFrame:
     Ranking comes before the lookup by IATA code, so a winning code that
     matches no airport (an ICAO-coded endpoint) yields no row.
     """
-    winners = top_with_ties(airport_movements(route), "movements")
+    winners = top_with_ties(airport_movements(route), "movements", reuse=True)
     ap = _iata_lookup(airport)
     joined = winners.join(ap, winners["code"] == ap["iata"], "inner")
     return joined.select(*[ap[c] for c in AIRPORT_COLUMNS], winners["movements"])
@@ -236,7 +236,7 @@ def most_popular_routes(route: DataFrame, airport: DataFrame) -> DataFrame:
     Ends are looked up by IATA code with left joins, so a winning pair is
     never lost when an end has no airport record.
     """
-    winners = top_with_ties(pair_counts(route), "trips")
+    winners = top_with_ties(pair_counts(route), "trips", reuse=True)
     ap = _iata_lookup(airport)
     src = ap.select(F.col("iata").alias("_s_iata"), F.col("name").alias("src_airport_name"), F.col("airport_id").alias("src_airport_id"))
     dest = ap.select(F.col("iata").alias("_d_iata"), F.col("name").alias("dest_airport_name"), F.col("airport_id").alias("dest_airport_id"))
@@ -251,15 +251,17 @@ def most_popular_routes(route: DataFrame, airport: DataFrame) -> DataFrame:
 def airlines_on_popular_routes(route: DataFrame, airline: DataFrame) -> DataFrame:
     """Distinct (pair, carrier code, carrier id) on the most popular pairs, with the carrier's name.
 
-    A single route scan feeds both steps: routes are reduced to one row per
-    (pair, carrier code, carrier id) with its row count, pair totals are
-    summed from that, and the winners are picked from the totals.
+    A single route scan feeds every step: routes are reduced to one row per
+    (pair, carrier code, carrier id) with its row count and that table is
+    stored once; pair totals, the winners and the carriers on them all come
+    from it.
     """
     keys = ["src_airport", "dest_airport", "airline", "airline_id"]
-    per_carrier = route.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    per_carrier = materialize(route.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
     totals = per_carrier.groupBy("src_airport", "dest_airport").agg(F.sum("n").alias("trips"))
     winners = top_with_ties(totals, "trips").select("src_airport", "dest_airport")
-    on_winners = per_carrier.join(winners, ["src_airport", "dest_airport"], "left_semi").select(*keys)
+    pair = [per_carrier[c].eqNullSafe(winners[c]) for c in ("src_airport", "dest_airport")]
+    on_winners = per_carrier.join(winners, pair, "left_semi").select(*keys)
     names = airline.select("airline_id", F.col("name").alias("airline_name"))
     return on_winners.join(names, "airline_id", "left").select(*keys, "airline_name")
 
