@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators import graph
 from aeroframe.operators.blocks import extract_marked_blocks, split_lines
-from aeroframe.plans import activity, carriers, network
+from aeroframe.plans import activity, carriers, geography, network
 from aeroframe.sources import ingest, views, writers
 from aeroframe.sources.tables import AviationTables
 from aeroframe.session import work_dir
@@ -157,6 +157,25 @@ def unresolved_route_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.unresolved_route_endpoints(t.route, t.airport)
 
 
+def carrier_route_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return geography.carrier_route_lengths(t.route, t.airport)
+
+
+def country_connectivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return geography.country_connectivity(t.route, t.airport)
+
+
+def hub_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return geography.hub_concentration(_t(spark, base_dir).route, (1, 5, 24))
+
+
+def unknown_equipment_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return network.unknown_equipment_codes(t.route, t.plane)
+
+
 # Graph reports --------------------------------------------------------------------------
 
 

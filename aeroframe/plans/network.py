@@ -430,6 +430,12 @@ def aircraft_type_usage(route: DataFrame, plane: DataFrame) -> DataFrame:
     )
 
 
+def unknown_equipment_codes(route: DataFrame, plane: DataFrame) -> DataFrame:
+    """Aircraft codes listed in route equipment that match no aircraft type, with the route rows using them."""
+    usage = aircraft_type_usage(route, plane)
+    return usage.where(F.size("type_names") == 0).select("code", "routes")
+
+
 # --------------------------------------------------------------------------
 # Approximate statistics
 # --------------------------------------------------------------------------
