@@ -71,19 +71,46 @@ def numbered_first_n(df: DataFrame, order: Sequence[str | Column], n: int, posit
     return top.withColumn(position, F.row_number().over(Window.orderBy(*_cols(order))).cast("int"))
 
 
-def rows_beyond_nth(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int = 3, out: str = "row_no") -> DataFrame:
-    """Rows numbered above ``n`` within their group, with the number.
+def number_within_groups(
+    df: DataFrame, keys: Sequence[str], order: str, out: str = "row_no", chunks: int | None = None
+) -> DataFrame:
+    """Add the 1-based position of each row within its group, ordered by ``order``.
+
+    ``order`` must be unique within a group. A window partitioned by the group
+    keys would sort each group inside one task; instead rows are range
+    partitioned on (keys, order), so a large group spreads over several
+    consecutive chunks. Each chunk is numbered locally, the per-chunk counts
+    (one row per group and chunk) give each chunk's starting offset, and the
+    offset is added back. The range-partitioned copy is stored once so both
+    uses see the same chunks.
+    """
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunked = materialize(df.repartitionByRange(n, *keys, order).withColumn("_chunk", F.spark_partition_id()))
+    local = chunked.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_chunk", *keys).orderBy(order))
+    )
+    sizes = chunked.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = [local[k].eqNullSafe(offsets[k]) for k in keys] + [local["_chunk"] == offsets["_chunk"]]
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(
+        *[local[c] for c in df.columns], (offsets["_offset"] + local["_local"]).cast("int").alias(out)
+    )
+
+
+def rows_beyond_nth(df: DataFrame, keys: Sequence[str], order: str, n: int = 3, out: str = "row_no") -> DataFrame:
+    """Rows numbered above ``n`` within their group (by ``order``, unique per group), with the number.
 
-    ``order`` must be unique within a group for the numbering to be
-    deterministic. Groups with at most ``n`` rows are dropped first with a
-    partial aggregation, so the numbering window only sees groups that have
-    rows to return.
+    Groups with at most ``n`` rows are dropped first with a partial
+    aggregation; the remaining rows are numbered with
+    ``number_within_groups``, which never sorts a whole group in one task.
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows")).where(F.col("_group_rows") > n)
     cond = [df[k].eqNullSafe(sizes[k]) for k in keys]
     big = df.join(sizes, cond, "left_semi")
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    return big.withColumn(out, F.row_number().over(w).cast("int")).where(F.col(out) > n)
+    return number_within_groups(big, keys, order, out).where(F.col(out) > n)
 
 
 def first_row_per_group(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:

@@ -110,7 +110,7 @@ def active_airlines(airline: DataFrame) -> DataFrame:
 
 def extra_same_name_airlines(airline: DataFrame, n: int = 3) -> DataFrame:
     """Carriers numbered above ``n`` (by id) among those sharing name and country."""
-    rows = rows_beyond_nth(airline, ["name", "country"], ["airline_id"], n, out="row_no")
+    rows = rows_beyond_nth(airline, ["name", "country"], "airline_id", n, out="row_no")
     return rows.select("airline_id", "name", "country", "row_no")
 
 
