@@ -3,9 +3,9 @@
 The network is an edge DataFrame of airport ids. Every algorithm here is a
 loop of joins and aggregations whose per-iteration state (levels, labels,
 scores) has one row per airport, so it is distributed like any other table.
-Each iteration's state is written with ``DataFrame.checkpoint()`` (reliable
-storage under the session's checkpoint folder): that cuts the lineage, so the
-plan does not grow with the iteration count and a lost executor never forces
+Each iteration's state is written as a Parquet table under the session's
+shared checkpoint folder and read back: that cuts the lineage, so the plan
+does not grow with the iteration count and a lost executor never forces
 recomputation from the first iteration.
 
 The loops stop on a condition computed by Spark (an empty frontier, no
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.session import checkpoint_root
+from aeroframe.operators.tables import materialize
 
 
 def route_edges(route: DataFrame) -> DataFrame:
@@ -31,8 +31,7 @@ def route_edges(route: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph-state")
 
 
 def min_legs_from(edges: DataFrame, origin: int, max_legs: int | None = None) -> DataFrame:
@@ -43,6 +42,7 @@ def min_legs_from(edges: DataFrame, origin: int, max_legs: int | None = None) ->
     reached. Work per level is proportional to the legs leaving the frontier.
     """
     spark = edges.sparkSession
+    edges = _checkpoint(edges)
     reached = _checkpoint(spark.range(1).select(F.lit(origin).cast("bigint").alias("airport_id"), F.lit(0).alias("legs")))
     frontier = reached.select("airport_id")
     level = 0
@@ -66,8 +66,10 @@ def two_leg_destinations(edges: DataFrame, origin: int) -> DataFrame:
     """(airport_id, via): ids reachable from ``origin`` with exactly one connection but no direct leg.
 
     ``via`` counts the distinct connecting airports b (b is neither the
-    origin nor the destination).
+    origin nor the destination). The edge table is stored once because it is
+    read three times.
     """
+    edges = _checkpoint(edges)
     out = edges.where(F.col("src") == F.lit(origin))
     first = out.where(F.col("dst") != F.lit(origin)).select(F.col("dst").alias("b"))
     direct = out.select(F.col("dst").alias("airport_id"))
@@ -83,31 +85,34 @@ def two_leg_destinations(edges: DataFrame, origin: int) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_groups(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """(airport_id, group_id): connected components ignoring direction, labelled by their smallest id.
 
-    Minimum-label propagation with pointer jumping: each round a node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Rounds stop when no label changes.
+    Minimum-label propagation: each round every node takes the smallest label
+    among itself and its neighbours. The round that computes the new labels
+    also marks the nodes whose label dropped, so the stop test reads the
+    stored round instead of comparing two tables. Rounds needed: the longest
+    shortest path inside a component, small for route networks.
     """
+    edges = _checkpoint(edges)
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = _checkpoint(undirected.where(F.col("src") != F.col("dst")).distinct())
     nodes = edges.select(F.col("src").alias("airport_id")).unionByName(edges.select(F.col("dst").alias("airport_id"))).distinct()
     labels = _checkpoint(nodes.select("airport_id", F.col("airport_id").alias("group_id")))
     for _ in range(max_iterations):
-        offered = undirected.join(labels, undirected["src"] == labels["airport_id"], "inner").select(
-            F.col("dst").alias("airport_id"), F.col("group_id")
+        offered = (
+            undirected.join(labels, undirected["src"] == labels["airport_id"], "inner")
+            .groupBy(F.col("dst").alias("airport_id"))
+            .agg(F.min("group_id").alias("_offered"))
         )
-        smallest = labels.unionByName(offered).groupBy("airport_id").agg(F.min("group_id").alias("group_id"))
-        parent = smallest.select(F.col("airport_id").alias("_p"), F.col("group_id").alias("_pg"))
-        jumped = smallest.join(parent, smallest["group_id"] == parent["_p"], "left").select(
-            "airport_id", F.least(F.col("group_id"), F.coalesce(F.col("_pg"), F.col("group_id"))).alias("group_id")
+        step = labels.join(offered, "airport_id", "left").select(
+            "airport_id",
+            F.least(F.col("group_id"), F.coalesce(F.col("_offered"), F.col("group_id"))).alias("group_id"),
+            (F.col("_offered") < F.col("group_id")).alias("_changed"),
         )
-        new_labels = _checkpoint(jumped)
-        old = labels.select("airport_id", F.col("group_id").alias("_old"))
-        changed = new_labels.join(old, "airport_id").where(F.col("group_id") != F.col("_old"))
-        labels = new_labels
-        if changed.isEmpty():
+        step = _checkpoint(step)
+        labels = step.select("airport_id", "group_id")
+        if step.where(F.col("_changed")).isEmpty():
             break
     return labels
 
@@ -117,7 +122,6 @@ def rank_scores(
     damping: float = 0.85,
     tolerance: float = 1e-5,
     max_iterations: int = 500,
-    check_every: int = 4,
 ) -> DataFrame:
     """(airport_id, score): stationary ranking of the directed, weighted route network.
 
@@ -125,16 +129,20 @@ def rank_scores(
     w(u, v) counts such rows from u to v, self-loops excluded. Score mass of a
     node without outgoing weight is spread evenly over all nodes. Power
     iteration runs until the largest relative change of any score over one
-    iteration is below ``tolerance``; the change is checked every
-    ``check_every`` iterations, with a checkpoint at each check.
+    iteration is below ``tolerance``; the change is stored with the scores,
+    so the stop test only reads the stored round. The routes are reduced once to weighted pairs; each
+    iteration's scores, one row per node, are stored before the next one
+    starts, so every iteration reads its input once.
     """
-    legs = route.where(F.col("src_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull()).select(
-        F.col("src_airport_id").alias("src"), F.col("dest_airport_id").alias("dst")
+    pairs = _checkpoint(
+        route.where(F.col("src_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull())
+        .groupBy(F.col("src_airport_id").alias("src"), F.col("dest_airport_id").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("w"))
     )
     nodes = _checkpoint(
-        legs.select(F.col("src").alias("airport_id")).unionByName(legs.select(F.col("dst").alias("airport_id"))).distinct()
+        pairs.select(F.col("src").alias("airport_id")).unionByName(pairs.select(F.col("dst").alias("airport_id"))).distinct()
     )
-    weights = legs.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    weights = pairs.where(F.col("src") != F.col("dst"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = _checkpoint(
         weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
@@ -146,25 +154,22 @@ def rank_scores(
     base = (1.0 - damping) / n
     scores = _checkpoint(nodes.select("airport_id", F.lit(1.0 / n).alias("score")))
 
-    for i in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         previous = scores
-        sink_mass = sinks.join(scores, "airport_id").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
+        sink_mass = sinks.join(previous, "airport_id").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         incoming = (
-            transitions.join(scores, transitions["src"] == scores["airport_id"])
+            transitions.join(previous, transitions["src"] == previous["airport_id"])
             .groupBy(F.col("dst").alias("airport_id"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
         )
-        scores = nodes.join(incoming, "airport_id", "left").select(
-            "airport_id",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + sink_mass / F.lit(n))).alias("score"),
+        score = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + sink_mass / F.lit(n))
+        step = _checkpoint(
+            nodes.join(incoming, "airport_id", "left")
+            .join(previous.select("airport_id", F.col("score").alias("_prev")), "airport_id", "left")
+            .select("airport_id", score.alias("score"), F.col("_prev"))
         )
-        if i % check_every == 0:
-            scores = _checkpoint(scores)
-            change = (
-                scores.join(previous.select("airport_id", F.col("score").alias("_prev")), "airport_id")
-                .agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score")))
-                .first()[0]
-            )
-            if change is not None and change < tolerance:
-                break
+        scores = step.select("airport_id", "score")
+        change = step.agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score"))).first()[0]
+        if change is not None and change < tolerance:
+            break
     return scores

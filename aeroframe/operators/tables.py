@@ -15,23 +15,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aeroframe.session import checkpoint_root
+from aeroframe.session import work_dir
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and store it reliably under the session's checkpoint folder.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet under the shared checkpoint folder, and read it back.
 
-    Used for an aggregate that a plan consumes twice (a maximum and the rows
-    reaching it): Spark cannot share the shuffle between a scalar subquery
+    Used for an intermediate that a plan consumes more than once (an
+    aggregate feeding both a maximum and the rows reaching it, the state of
+    an iteration): Spark cannot share the shuffle between a scalar subquery
     and the main plan, so without this the large input would be scanned and
-    aggregated twice. The stored table survives the loss of executors.
+    aggregated again for every use. The returned DataFrame starts from the
+    stored files, which cuts the lineage and survives the loss of executors.
+    Unlike ``DataFrame.checkpoint``, which runs its input once for the action
+    and once more to write the files, the input is computed exactly once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def top_with_ties(df: DataFrame, measure: str, k: int = 1, reuse: bool = False) -> DataFrame:

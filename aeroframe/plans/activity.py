@@ -9,8 +9,9 @@ probability disagrees clearly with the documented flag, the record is
 flagged for review.
 
 Features are computed with one aggregation over the routes, keyed by
-carrier id (partial aggregation absorbs the big carriers), then joined to the
-carrier table; the model itself has six coefficients.
+carrier id (partial aggregation absorbs the big carriers), joined to the
+carrier table and stored once, so fitting and scoring read the per-carrier
+table instead of the routes; the model itself has six coefficients.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeroframe.operators.tables import materialize
+
 FEATURES = ["log_routes", "log_pairs", "log_airports", "direct_share", "codeshare_share", "has_routes"]
 
 
@@ -79,13 +82,13 @@ def airline_activity_model(airline: DataFrame, route: DataFrame, threshold: floa
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    features = carrier_route_features(airline, route).withColumn("split", holdout_split("airline_id"))
+    features = materialize(carrier_route_features(airline, route).withColumn("split", holdout_split("airline_id")))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     data = assembler.transform(features).withColumn(
         "label", F.when(F.col("active") == "Y", 1.0).when(F.col("active") == "N", 0.0)
     )
     train = data.where(F.col("label").isNotNull() & (F.col("split") == "train"))
-    model = LogisticRegression(maxIter=100, regParam=0.01, featuresCol="features", labelCol="label").fit(train)
+    model = LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label").fit(train)
     scored = model.transform(data).withColumn("p_operating", vector_to_array(F.col("probability"))[1])
     predicted = F.when(F.col("p_operating") >= F.lit(threshold), F.lit("Y")).otherwise(F.lit("N"))
     disagrees = (
