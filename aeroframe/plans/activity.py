@@ -20,34 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.operators.tables import materialize
+from aeroframe.plans.network import carrier_route_stats
 
 FEATURES = ["log_routes", "log_pairs", "log_airports", "direct_share", "codeshare_share", "has_routes"]
 
 
 def carrier_route_features(airline: DataFrame, route: DataFrame) -> DataFrame:
     """Per carrier: route-activity features, zeros for carriers without routes."""
-    per_pair = (
-        route.where(F.col("airline_id").isNotNull())
-        .groupBy("airline_id", "src_airport", "dest_airport")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("stops") == 0).alias("direct"),
-            F.count_if(F.col("codeshare") == "Y").alias("codeshare"),
-        )
-    )
-    per_carrier = per_pair.groupBy("airline_id").agg(
-        F.sum("n").alias("routes"),
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum("direct").alias("direct"),
-        F.sum("codeshare").alias("codeshare"),
-    )
-    airports = (
-        per_pair.select("airline_id", F.explode(F.array("src_airport", "dest_airport")).alias("code"))
-        .distinct()
-        .groupBy("airline_id")
-        .agg(F.count("code").alias("airports"))
-    )
-    stats = per_carrier.join(airports, "airline_id", "left")
+    stats = carrier_route_stats(route)
     joined = airline.select("airline_id", "name", "active").join(stats, "airline_id", "left")
     routes = F.coalesce(F.col("routes"), F.lit(0)).cast("double")
     return joined.select(
@@ -58,8 +38,8 @@ def carrier_route_features(airline: DataFrame, route: DataFrame) -> DataFrame:
         F.log1p(routes).alias("log_routes"),
         F.log1p(F.coalesce(F.col("pairs"), F.lit(0)).cast("double")).alias("log_pairs"),
         F.log1p(F.coalesce(F.col("airports"), F.lit(0)).cast("double")).alias("log_airports"),
-        F.coalesce(F.try_divide(F.col("direct"), routes), F.lit(0.0)).alias("direct_share"),
-        F.coalesce(F.try_divide(F.col("codeshare"), routes), F.lit(0.0)).alias("codeshare_share"),
+        F.coalesce(F.try_divide(F.col("direct_routes"), routes), F.lit(0.0)).alias("direct_share"),
+        F.coalesce(F.try_divide(F.col("codeshare_routes"), routes), F.lit(0.0)).alias("codeshare_share"),
         (routes > 0).cast("double").alias("has_routes"),
     )
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.operators.tables import numbered_first_n
+from aeroframe.operators.tables import materialize, numbered_first_n
 from aeroframe.plans.network import airport_movements, route_lengths_km
 
 
@@ -54,12 +54,13 @@ def country_connectivity(route: DataFrame, airport: DataFrame) -> DataFrame:
 def hub_concentration(route: DataFrame, ks: Sequence[int] = (1, 5, 24)) -> DataFrame:
     """Share of route rows touching the k busiest codes (movements, ties broken by code), per k.
 
-    The top codes are at most max(ks) rows, so they are broadcast; each route
-    row is labelled with the better rank of its two ends and counted once.
+    The top codes are at most max(ks) rows; they are stored once and
+    broadcast to both end lookups, and each route row is labelled with the
+    better rank of its two ends and counted once.
     """
     top_n = max(ks)
     top = numbered_first_n(airport_movements(route), [F.col("movements").desc(), F.col("code")], top_n)
-    ranks = top.select("code", "position")
+    ranks = materialize(top.select("code", "position"), "hub-ranks")
     src = F.broadcast(ranks.select(F.col("code").alias("src_airport"), F.col("position").alias("_ps")))
     dest = F.broadcast(ranks.select(F.col("code").alias("dest_airport"), F.col("position").alias("_pd")))
     labelled = (

@@ -52,10 +52,21 @@ def airport_movements(route: DataFrame) -> DataFrame:
 
 
 def endpoint_counts_union(route: DataFrame) -> DataFrame:
-    """(code, n): per-source counts stacked on per-destination counts, repeated rows kept."""
-    src = departures_per_airport(route).withColumnRenamed("departures", "n")
-    dest = arrivals_per_airport(route).withColumnRenamed("arrivals", "n")
-    return src.unionByName(dest)
+    """(code, n): per-source counts stacked on per-destination counts, repeated rows kept.
+
+    Equal to stacking the two per-end counts with UNION ALL, computed from a
+    single scan: each route row yields its source tagged as a departure and
+    its destination tagged as an arrival, and the count is per (end, code).
+    """
+    ends = route.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("end"), F.col("src_airport").alias("code")),
+                F.struct(F.lit(1).alias("end"), F.col("dest_airport").alias("code")),
+            )
+        ).alias("e")
+    )
+    return ends.groupBy("e.end", "e.code").agg(F.count(F.lit(1)).alias("n")).select("code", "n")
 
 
 def quietest_airport_codes(route: DataFrame, n: int = 20) -> DataFrame:
@@ -171,12 +182,15 @@ def routes_with_airline(route: DataFrame, airline: DataFrame) -> DataFrame:
     return joined.select(*ROUTE_COLUMNS, *[f"airline_{c}" for c in carrier_cols])
 
 
-def carrier_network_summary(route: DataFrame, airline: DataFrame) -> DataFrame:
-    """Per carrier with routes: route rows, distinct pairs, airports served, direct and codeshare rows.
+def carrier_route_stats(route: DataFrame) -> DataFrame:
+    """Per carrier id: route rows, distinct pairs, distinct airports, direct rows and codeshare rows.
 
-    Routes are first reduced to one row per (carrier, source, destination);
-    every distinct count is then a count over that much smaller table, so no
-    distinct aggregate ever sees the raw rows of a big carrier.
+    One pipeline, no branch reads the routes twice: rows are reduced to one
+    row per (carrier, source, destination); each pair then yields its two
+    ends, the first end carrying the pair's totals; grouping by (carrier,
+    code) makes codes distinct; grouping by carrier sums the totals and
+    counts the codes. Every step is a partial aggregation, so a big carrier
+    is reduced inside each task before it is shuffled.
     """
     per_pair = (
         route.where(F.col("airline_id").isNotNull())
@@ -187,30 +201,34 @@ def carrier_network_summary(route: DataFrame, airline: DataFrame) -> DataFrame:
             F.count_if(F.col("codeshare") == "Y").alias("codeshare"),
         )
     )
-    totals = per_pair.groupBy("airline_id").agg(
-        F.sum("n").alias("routes"),
-        F.count_if(F.col("src_airport").isNotNull() & F.col("dest_airport").isNotNull()).alias("pairs"),
-        F.sum("direct").alias("direct_routes"),
-        F.sum("codeshare").alias("codeshare_routes"),
+    whole_pair = (F.col("src_airport").isNotNull() & F.col("dest_airport").isNotNull()).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    ends = per_pair.select(
+        "airline_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("src_airport").alias("code"), F.col("n"), F.col("direct"), F.col("codeshare"), whole_pair.alias("pairs")),
+                F.struct(F.col("dest_airport").alias("code"), zero.alias("n"), zero.alias("direct"), zero.alias("codeshare"), zero.alias("pairs")),
+            )
+        ).alias("e"),
+    ).select("airline_id", "e.*")
+    per_code = ends.groupBy("airline_id", "code").agg(
+        F.sum("n").alias("n"), F.sum("direct").alias("direct"), F.sum("codeshare").alias("codeshare"), F.sum("pairs").alias("pairs")
     )
-    airports = (
-        endpoint_codes(per_pair, "airline_id")
-        .where(F.col("code").isNotNull())
-        .distinct()
-        .groupBy("airline_id")
-        .agg(F.count(F.lit(1)).alias("airports"))
+    return per_code.groupBy("airline_id").agg(
+        F.sum("n").cast("bigint").alias("routes"),
+        F.sum("pairs").cast("bigint").alias("pairs"),
+        F.count("code").alias("airports"),
+        F.sum("direct").cast("bigint").alias("direct_routes"),
+        F.sum("codeshare").cast("bigint").alias("codeshare_routes"),
     )
-    stats = totals.join(airports, "airline_id", "left")
+
+
+def carrier_network_summary(route: DataFrame, airline: DataFrame) -> DataFrame:
+    """Per carrier with routes: route rows, distinct pairs, airports served, direct and codeshare rows."""
+    stats = carrier_route_stats(route)
     named = stats.join(airline.select("airline_id", "name"), "airline_id", "inner")
-    return named.select(
-        "airline_id",
-        "name",
-        F.col("routes").cast("bigint").alias("routes"),
-        "pairs",
-        F.coalesce(F.col("airports"), F.lit(0)).cast("bigint").alias("airports"),
-        F.col("direct_routes").cast("bigint").alias("direct_routes"),
-        F.col("codeshare_routes").cast("bigint").alias("codeshare_routes"),
-    )
+    return named.select("airline_id", "name", "routes", "pairs", "airports", "direct_routes", "codeshare_routes")
 
 
 # --------------------------------------------------------------------------
@@ -267,15 +285,21 @@ def airlines_on_popular_routes(route: DataFrame, airline: DataFrame) -> DataFram
 
 
 def round_trip_pairs(route: DataFrame) -> DataFrame:
-    """Code pairs a < b served in both directions, with the route rows each way."""
-    counts = pair_counts(route)
-    ab = counts.where(F.col("src_airport") < F.col("dest_airport")).select(
-        F.col("src_airport").alias("airport_a"), F.col("dest_airport").alias("airport_b"), F.col("trips").alias("routes_ab")
-    )
-    ba = counts.where(F.col("src_airport") > F.col("dest_airport")).select(
-        F.col("dest_airport").alias("airport_a"), F.col("src_airport").alias("airport_b"), F.col("trips").alias("routes_ba")
+    """Code pairs a < b served in both directions, with the route rows each way.
+
+    One aggregation over unordered pairs: each row is keyed by its smaller and
+    larger code and counted in the direction it flies, so no self-join of
+    the pair counts is needed. Self-loops never qualify.
+    """
+    a = F.least("src_airport", "dest_airport")
+    b = F.greatest("src_airport", "dest_airport")
+    forward = F.col("src_airport") < F.col("dest_airport")
+    counts = (
+        route.where(F.col("src_airport") != F.col("dest_airport"))
+        .groupBy(a.alias("airport_a"), b.alias("airport_b"))
+        .agg(F.count_if(forward).alias("routes_ab"), F.count_if(~forward).alias("routes_ba"))
     )
-    return ab.join(ba, ["airport_a", "airport_b"], "inner")
+    return counts.where((F.col("routes_ab") > 0) & (F.col("routes_ba") > 0))
 
 
 # --------------------------------------------------------------------------
