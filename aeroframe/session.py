@@ -43,25 +43,34 @@ def tuned_builder(master: str | None = None, shuffle_partitions: int | None = No
     return builder
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster the setting must be present, because executors have to read
-    what other executors wrote. Only a local-mode session without the setting
-    gets a private temporary folder, which is then recorded in the session and
-    in the SparkContext so that ``DataFrame.checkpoint`` uses it too.
+    It is the folder named by ``spark.checkpoint.dir`` (or set on the
+    SparkContext with ``setCheckpointDir``). On a cluster one of them must be
+    present, because executors read what other executors wrote. Only a
+    local-mode session without either gets a private temporary folder, kept
+    for the life of that application.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = (
+        spark.conf.get(CHECKPOINT_CONF, None)
+        or sc.getConf().get(CHECKPOINT_CONF, None)
+        or _LOCAL_ROOTS.get(sc.applicationId)
+        or sc.getCheckpointDir()
+    )
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for "
                 "checkpoints and intermediate tables"
             )
-        root = tempfile.mkdtemp(prefix="aeroframe-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="aeroframe-ckpt-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
