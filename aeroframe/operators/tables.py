@@ -61,6 +61,17 @@ def top_with_ties(df: DataFrame, measure: str, k: int = 1, reuse: bool = False)
     return df.where(F.col(measure) >= cutoff)
 
 
+def sort_by_measure(df: DataFrame, measure: str, ascending: bool = False, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Rows ordered by ``measure`` (busiest first by default), ties broken by ``tiebreak`` ascending.
+
+    A full sort is a range shuffle of the whole input; use it for final,
+    already aggregated results, and ``first_n_rows`` when only the top is
+    needed.
+    """
+    key = F.col(measure).asc() if ascending else F.col(measure).desc()
+    return df.orderBy(key, *[F.col(c).asc() for c in tiebreak])
+
+
 def first_n_rows(df: DataFrame, order: Sequence[str | Column], n: int = 20) -> DataFrame:
     """The first ``n`` rows in the given order (a distributed top-n, not a full sort)."""
     return df.orderBy(*_cols(order)).limit(n)

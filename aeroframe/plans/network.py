@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.functions.geo import haversine_km
-from aeroframe.operators.tables import materialize, numbered_first_n, top_with_ties
+from aeroframe.functions.text import split_to_array
+from aeroframe.operators.tables import materialize, numbered_first_n, sort_by_measure, top_with_ties
 from aeroframe.sources.schemas import AIRPORT_COLUMNS, ROUTE_COLUMNS
 
 # --------------------------------------------------------------------------
@@ -153,25 +154,23 @@ def rare_departures(route: DataFrame, airline: DataFrame, fewer_than: int = 2) -
 
 def destination_summary(route: DataFrame) -> DataFrame:
     """Per destination: greatest carrier code and route count, largest count first."""
-    return (
-        route.groupBy("dest_airport")
-        .agg(F.max("airline").alias("max_airline"), F.count("dest_airport").alias("routes"))
-        .orderBy(F.col("routes").desc())
+    summary = route.groupBy("dest_airport").agg(
+        F.max("airline").alias("max_airline"), F.count("dest_airport").alias("routes")
     )
+    return sort_by_measure(summary, "routes")
 
 
 def airline_summary(route: DataFrame) -> DataFrame:
     """Per carrier code: greatest destination code and non-NULL destination count, largest first."""
-    return (
-        route.groupBy("airline")
-        .agg(F.max("dest_airport").alias("max_dest"), F.count("dest_airport").alias("routes"))
-        .orderBy(F.col("routes").desc())
+    summary = route.groupBy("airline").agg(
+        F.max("dest_airport").alias("max_dest"), F.count("dest_airport").alias("routes")
     )
+    return sort_by_measure(summary, "routes")
 
 
 def routes_per_airline(route: DataFrame) -> DataFrame:
     """Per carrier code: route rows with a destination (not distinct), largest first."""
-    return route.groupBy("airline").agg(F.count("dest_airport").alias("routes")).orderBy(F.col("routes").desc())
+    return sort_by_measure(route.groupBy("airline").agg(F.count("dest_airport").alias("routes")), "routes")
 
 
 def routes_with_airline(route: DataFrame, airline: DataFrame) -> DataFrame:
@@ -429,10 +428,8 @@ def direct_routes(route: DataFrame) -> DataFrame:
 
 def equipment_lists(route: DataFrame) -> DataFrame:
     """Each route row with its equipment split on single spaces, empty pieces kept."""
-    return route.select(
-        "airline", "airline_id", "src_airport", "dest_airport", "equipment",
-        F.split(F.col("equipment"), " ", -1).alias("equipment_list"),
-    )
+    kept = route.select("airline", "airline_id", "src_airport", "dest_airport", "equipment")
+    return split_to_array(kept, "equipment", " ", out="equipment_list")
 
 
 def aircraft_type_usage(route: DataFrame, plane: DataFrame) -> DataFrame:

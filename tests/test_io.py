@@ -82,3 +82,18 @@ def test_parquet_columns_in_order_and_no_overwrite(spark, scratch_dir):
     assert spark.read.parquet(path).columns == ["airport_id", "country"]
     with pytest.raises(AnalysisException):
         write_parquet(df, path, ["name"])
+
+
+def test_text_lines_and_whole_texts(spark, scratch_dir):
+    from aeroframe.sources.readers import read_text_lines, read_whole_texts
+
+    os.makedirs(os.path.join(scratch_dir, "docs", "sub"))
+    # Made-up export files.
+    with open(os.path.join(scratch_dir, "docs", "a.txt"), "w", newline="") as fh:
+        fh.write("one\ntwo\n")
+    with open(os.path.join(scratch_dir, "docs", "sub", "b.txt"), "w", newline="") as fh:
+        fh.write("three\r\nfour")
+    lines = sorted(r["value"] for r in read_text_lines(spark, os.path.join(scratch_dir, "docs", "a.txt")).collect())
+    assert lines == ["one", "two"]
+    whole = {os.path.basename(r["file_path"]): r["text"] for r in read_whole_texts(spark, os.path.join(scratch_dir, "docs")).collect()}
+    assert whole == {"a.txt": "one\ntwo\n", "b.txt": "three\r\nfour"}

@@ -45,3 +45,22 @@ def test_top_with_ties_for_k_above_one(spark):
     assert sorted(r["id"] for r in top_with_ties(df, "v", 2).collect()) == [2, 3]
     assert sorted(r["id"] for r in top_with_ties(df, "v", 3).collect()) == [2, 3, 4]
     assert sorted(r["id"] for r in top_with_ties(df, "v", 1, reuse=True).collect()) == [2, 3]
+
+
+def test_sort_by_measure_orders_and_breaks_ties(spark):
+    from aeroframe.operators.tables import sort_by_measure
+
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "code string, n int")
+    assert [r["code"] for r in sort_by_measure(df, "n", tiebreak=["code"]).collect()] == ["c", "a", "b", "d"]
+    assert [r["code"] for r in sort_by_measure(df, "n", ascending=True, tiebreak=["code"]).collect()] == ["d", "a", "b", "c"]
+
+
+def test_summaries_come_largest_first(spark):
+    from aeroframe.plans import network
+    from aeroframe.sources.tables import AviationTables
+    from support import data_dir
+
+    t = AviationTables(spark, data_dir("odd"))
+    for df in (network.destination_summary(t.route), network.airline_summary(t.route), network.routes_per_airline(t.route)):
+        counts = [r["routes"] for r in df.collect()]
+        assert counts == sorted(counts, reverse=True)
