@@ -2,7 +2,9 @@
 
 The library never creates a session at import time; callers pass one in.
 `tuned_builder` gives the settings the jobs are designed around (adaptive
-execution with skew splitting, Arrow transfer, UTC), and `work_dir` hands out
+execution with skew splitting, conservative broadcast estimates, RocksDB
+streaming state, UTC), `scale_settings` sizes partitions for a given input,
+and `work_dir` hands out
 fresh folders under the cluster's shared checkpoint location for jobs that
 must write intermediate tables or checkpoints.
 """
@@ -25,13 +27,45 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Static broadcast decisions estimate a Parquet table by its compressed
+    # file size; decoded rows are several times larger, so the estimate is
+    # scaled up before it is compared with the broadcast threshold.
+    "spark.sql.sources.fileCompressionFactor": "4.0",
+    # Running counts per code or per (carrier, airport) can hold many keys;
+    # RocksDB keeps streaming state off the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
+MB = 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
 
-def tuned_builder(master: str | None = None, shuffle_partitions: int | None = None):
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * MB) -> dict[str, str]:
+    """Partition sizing for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    Scan splits stay near ``target_partition_bytes`` (smaller only when that
+    would leave cores idle), and the initial shuffle partition count is large
+    enough that each holds about that much, at least three waves of tasks;
+    adaptive execution then coalesces small partitions and splits skewed ones.
+    The count is capped at ``MAX_SHUFFLE_PARTITIONS``, beyond which map-output
+    bookkeeping on the driver costs more than larger partitions do.
+    """
+    per_core = max(input_bytes // max(total_cores, 1), 1)
+    split = max(16 * MB, min(target_partition_bytes, per_core))
+    shuffle = min(MAX_SHUFFLE_PARTITIONS, max(3 * total_cores, input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
+
+
+def tuned_builder(master: str | None = None, shuffle_partitions: int | None = None, extra: dict[str, str] | None = None):
     """A SparkSession builder carrying the library's recommended settings."""
     builder = SparkSession.builder.appName("aeroframe")
     if master:
@@ -40,6 +74,8 @@ def tuned_builder(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     return builder
 
 
