@@ -2,8 +2,7 @@
 
 The library never creates a session at import time; callers pass one in.
 `tuned_builder` gives the settings the jobs are designed around (adaptive
-execution with skew splitting, conservative broadcast estimates, RocksDB
-streaming state, UTC), `scale_settings` sizes partitions for a given input,
+execution with skew splitting, RocksDB streaming state, UTC), `scale_settings` sizes partitions for a given input,
 and `work_dir` hands out
 fresh folders under the cluster's shared checkpoint location for jobs that
 must write intermediate tables or checkpoints.
@@ -27,10 +26,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Static broadcast decisions estimate a Parquet table by its compressed
-    # file size; decoded rows are several times larger, so the estimate is
-    # scaled up before it is compared with the broadcast threshold.
-    "spark.sql.sources.fileCompressionFactor": "4.0",
     # Running counts per code or per (carrier, airport) can hold many keys;
     # RocksDB keeps streaming state off the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
