@@ -17,11 +17,15 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
 
 
+def with_normalised_tables(body: str) -> str:
+    """A complete statement: the normalised tables defined inline, then ``body``."""
+    prelude = _read("normalised")
+    return f"WITH {prelude},\n_report AS (\n{body.strip().rstrip(';')}\n)\nSELECT * FROM _report"
+
+
 def reference_sql(name: str) -> str:
     """The reference statement for report ``name``, normalised tables defined inline."""
-    prelude = _read("normalised")
-    body = _read(name)
-    return f"WITH {prelude},\n_report AS (\n{body}\n)\nSELECT * FROM _report"
+    return with_normalised_tables(_read(name))
 
 
 def has_reference_sql(name: str) -> bool:
