@@ -1,46 +1,50 @@
 """Which carriers are still operating, learned from route activity.
 
-The documented activity flag is unreliable. Route rows are evidence of
-operation, so each carrier gets features from its routes (route rows,
-distinct pairs, airports served, shares of direct and codeshare rows) and a
-logistic regression (Spark ML, trained with distributed gradient
-aggregation) learns the documented flag from them. Where the model's
-probability disagrees clearly with the documented flag, the record is
-flagged for review.
+The documented activity flag is unreliable, so it is not used as a training
+label. Route rows are the evidence: a carrier operating flights has route
+rows it operates itself (codeshare rows are flown by another carrier), over
+several pairs and airports. Each carrier gets log-scaled activity features
+and a two-component Gaussian mixture (Spark ML, fitted with distributed EM)
+separates the active population from the dormant one without labels; the
+component with more self-operated routes is "operating". A record is flagged
+for review where the documented flag contradicts a confident assignment.
 
-Features are computed with one aggregation over the routes, keyed by
-carrier id (partial aggregation absorbs the big carriers), joined to the
-carrier table and stored once, so fitting and scoring read the per-carrier
-table instead of the routes; the model itself has six coefficients.
+Features come from one pass over the routes (per-pair reduction, then per
+carrier; partial aggregation absorbs the big carriers) and are stored once,
+so fitting and scoring read the per-carrier table, not the routes.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.operators.tables import materialize
 from aeroframe.plans.network import carrier_route_stats
 
-FEATURES = ["log_routes", "log_pairs", "log_airports", "direct_share", "codeshare_share", "has_routes"]
+FEATURES = ["log_own_routes", "log_pairs", "log_airports"]
+# Below this many training carriers a three-feature mixture is not estimable;
+# the route evidence is used directly.
+MIN_TRAINING_CARRIERS = 10
 
 
 def carrier_route_features(airline: DataFrame, route: DataFrame) -> DataFrame:
-    """Per carrier: route-activity features, zeros for carriers without routes."""
+    """Per carrier: route counts and log-scaled activity features, zeros for carriers without routes."""
     stats = carrier_route_stats(route)
     joined = airline.select("airline_id", "name", "active").join(stats, "airline_id", "left")
-    routes = F.coalesce(F.col("routes"), F.lit(0)).cast("double")
+    routes = F.coalesce(F.col("routes"), F.lit(0))
+    own = routes - F.coalesce(F.col("codeshare_routes"), F.lit(0))
     return joined.select(
         "airline_id",
         "name",
         "active",
         routes.cast("bigint").alias("routes"),
-        F.log1p(routes).alias("log_routes"),
+        own.cast("bigint").alias("own_routes"),
+        F.log1p(own.cast("double")).alias("log_own_routes"),
         F.log1p(F.coalesce(F.col("pairs"), F.lit(0)).cast("double")).alias("log_pairs"),
         F.log1p(F.coalesce(F.col("airports"), F.lit(0)).cast("double")).alias("log_airports"),
-        F.coalesce(F.try_divide(F.col("direct_routes"), routes), F.lit(0.0)).alias("direct_share"),
-        F.coalesce(F.try_divide(F.col("codeshare_routes"), routes), F.lit(0.0)).alias("codeshare_share"),
-        (routes > 0).cast("double").alias("has_routes"),
     )
 
 
@@ -50,38 +54,55 @@ def holdout_split(key: str = "airline_id", test_share: float = 0.25) -> F.Column
     return F.when(bucket < F.lit(test_share), F.lit("test")).otherwise(F.lit("train"))
 
 
-def airline_activity_model(airline: DataFrame, route: DataFrame, threshold: float = 0.5, margin: float = 0.25) -> DataFrame:
-    """Per carrier: features, the learned probability of operating and a flag where it contradicts the record.
+def airline_activity_model(
+    airline: DataFrame, route: DataFrame, confidence: float = 0.9, seed: int = 7, dormant_routes: float = 1.0
+) -> DataFrame:
+    """Per carrier: activity, the learned probability of operating, the predicted flag and a review flag.
 
-    The model is fitted on the training share of carriers with a documented
-    Y or N; every carrier is scored. ``flag_review`` is true when the
-    documented flag and the probability disagree by more than ``margin``
-    beyond the decision threshold.
+    The mixture is fitted on the training share of carriers and scores every
+    carrier. A dormant component must sit at almost no self-operated routes
+    (mean of ``log1p(own routes)`` at most ``log1p(dormant_routes)``); when
+    the lower component is above that, every carrier flies and the mixture
+    would only split big from small carriers, so the probability falls back
+    to the route evidence itself (1 with own routes, 0 without).
+    ``flag_review`` is true where the documented flag is Y but the carrier is
+    dormant with probability at least ``confidence``, or the flag is N but it
+    operates with probability at least ``confidence``.
     """
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.clustering import GaussianMixture
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    features = materialize(carrier_route_features(airline, route).withColumn("split", holdout_split("airline_id")))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    data = assembler.transform(features).withColumn(
-        "label", F.when(F.col("active") == "Y", 1.0).when(F.col("active") == "N", 0.0)
+    features = materialize(
+        carrier_route_features(airline, route).withColumn("split", holdout_split("airline_id")), "carrier-activity"
     )
-    train = data.where(F.col("label").isNotNull() & (F.col("split") == "train"))
-    model = LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label").fit(train)
-    scored = model.transform(data).withColumn("p_operating", vector_to_array(F.col("probability"))[1])
-    predicted = F.when(F.col("p_operating") >= F.lit(threshold), F.lit("Y")).otherwise(F.lit("N"))
-    disagrees = (
-        ((F.col("active") == "Y") & (F.col("p_operating") < F.lit(threshold - margin)))
-        | ((F.col("active") == "N") & (F.col("p_operating") > F.lit(threshold + margin)))
+    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
+    train = data.where(F.col("split") == "train")
+    evidence = (F.col("own_routes") > 0).cast("double")
+    if train.count() < MIN_TRAINING_CARRIERS:
+        scored = data.withColumn("p_operating", evidence)
+    else:
+        model = GaussianMixture(k=2, seed=seed, maxIter=100, featuresCol="features").fit(train)
+        means = [g.mean[0] for g in model.gaussians]
+        operating = 0 if means[0] >= means[1] else 1
+        if min(means) <= math.log1p(dormant_routes):
+            learned = vector_to_array(F.col("probability"))[operating]
+        else:
+            learned = evidence
+        scored = model.transform(data).withColumn("p_operating", learned)
+    p = F.col("p_operating")
+    predicted = F.when(p >= F.lit(0.5), F.lit("Y")).otherwise(F.lit("N"))
+    contradicts = ((F.col("active") == "Y") & (p <= F.lit(1 - confidence))) | (
+        (F.col("active") == "N") & (p >= F.lit(confidence))
     )
     return scored.select(
         "airline_id",
         "name",
         "active",
         "routes",
+        "own_routes",
         "split",
-        F.col("p_operating").cast("double").alias("p_operating"),
+        p.cast("double").alias("p_operating"),
         predicted.alias("predicted_active"),
-        F.coalesce(disagrees, F.lit(False)).alias("flag_review"),
+        F.coalesce(contradicts, F.lit(False)).alias("flag_review"),
     )

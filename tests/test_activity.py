@@ -1,22 +1,40 @@
-"""The carrier activity model: features, scores and held-out accuracy."""
+"""The carrier activity model: scores, held-out agreement with route evidence, flags."""
 
 from pyspark.sql import functions as F
 
 from aeroframe.plans.activity import airline_activity_model
+from aeroframe.sources.normalize import normalize_airlines, normalize_routes
+from aeroframe.sources.schemas import AIRLINE_RAW_SCHEMA, ROUTE_RAW_SCHEMA
 from aeroframe.sources.tables import AviationTables
 from support import data_dir
 
 
-def test_model_scores_every_carrier_and_beats_majority_on_held_out_rows(spark):
+def test_model_agrees_with_route_evidence_on_held_out_carriers(spark):
     t = AviationTables(spark, data_dir("sf0.1"))
     out = airline_activity_model(t.airline, t.route).cache()
     assert out.count() == t.airline.count()
     assert out.where(F.col("p_operating").isNull() | (F.col("p_operating") < 0) | (F.col("p_operating") > 1)).count() == 0
-    test = out.where((F.col("split") == "test") & F.col("active").isin("Y", "N"))
-    n = test.count()
-    correct = test.where(F.col("predicted_active") == F.col("active")).count()
-    majority = max(test.where(F.col("active") == "Y").count(), test.where(F.col("active") == "N").count())
-    assert n > 0
-    assert correct >= majority
+    test = out.where(F.col("split") == "test")
+    evidence = F.when(F.col("own_routes") > 0, "Y").otherwise("N")
+    agree = test.where(F.col("predicted_active") == evidence).count()
+    assert agree >= 0.95 * test.count()
     flagged = out.where("flag_review").collect()
+    assert flagged
     assert all((r["active"] == "Y") != (r["p_operating"] > 0.5) for r in flagged)
+
+
+def test_flags_on_made_up_carriers(spark):
+    # Made-up carriers: 1-40 fly many own routes, 41-80 fly none; a few carry the wrong flag.
+    airlines = [(str(i), f"C{i}", None, None, None, None, "Land", "Y" if i <= 40 else "N") for i in range(1, 81)]
+    airlines[0] = ("1", "C1", None, None, None, None, "Land", "N")
+    airlines[79] = ("80", "C80", None, None, None, None, "Land", "Y")
+    routes = []
+    for i in range(1, 41):
+        for j in range(20 + i):
+            routes.append((f"A{i}", str(i), f"S{j % (5 + i % 7)}", "1", f"D{j}", "2", "", 0, "P1"))
+    airline = normalize_airlines(spark.createDataFrame(airlines, AIRLINE_RAW_SCHEMA))
+    route = normalize_routes(spark.createDataFrame(routes, ROUTE_RAW_SCHEMA))
+    out = {r["airline_id"]: r for r in airline_activity_model(airline, route).collect()}
+    assert out[1]["predicted_active"] == "Y" and out[1]["flag_review"]
+    assert out[80]["predicted_active"] == "N" and out[80]["flag_review"]
+    assert sum(1 for r in out.values() if r["flag_review"]) == 2
