@@ -15,6 +15,8 @@ the driver per iteration.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,27 +41,29 @@ def min_legs_from(edges: DataFrame, origin: int, max_legs: int | None = None) ->
 
     Breadth-first search, one join per level: the next frontier is the set of
     destinations of legs leaving the current frontier, minus ids already
-    reached. Work per level is proportional to the legs leaving the frontier.
+    reached. Each level is stored once; the reached set is the union of the
+    stored levels, so no level is rewritten. Work per level is proportional
+    to the legs leaving the frontier.
     """
     spark = edges.sparkSession
     edges = _checkpoint(edges)
-    reached = _checkpoint(spark.range(1).select(F.lit(origin).cast("bigint").alias("airport_id"), F.lit(0).alias("legs")))
-    frontier = reached.select("airport_id")
+    frontier = _checkpoint(spark.range(1).select(F.lit(origin).cast("bigint").alias("airport_id"), F.lit(0).alias("legs")))
+    levels = [frontier]
     level = 0
     while max_legs is None or level < max_legs:
         level += 1
+        reached = reduce(DataFrame.unionByName, levels).select("airport_id")
         step = (
             edges.join(frontier, edges["src"] == frontier["airport_id"], "left_semi")
             .select(F.col("dst").alias("airport_id"))
             .distinct()
             .join(reached, "airport_id", "left_anti")
         )
-        new = _checkpoint(step.select("airport_id", F.lit(level).alias("legs")))
-        if new.isEmpty():
+        frontier = _checkpoint(step.select("airport_id", F.lit(level).alias("legs")))
+        if frontier.isEmpty():
             break
-        reached = _checkpoint(reached.unionByName(new))
-        frontier = new.select("airport_id")
-    return reached
+        levels.append(frontier)
+    return reduce(DataFrame.unionByName, levels)
 
 
 def two_leg_destinations(edges: DataFrame, origin: int) -> DataFrame:
