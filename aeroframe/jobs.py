@@ -171,6 +171,14 @@ def hub_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     return geography.hub_concentration(_t(spark, base_dir).route, (1, 5, 24))
 
 
+def airport_timezone_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return geography.airport_timezone_conflicts(_t(spark, base_dir).airport)
+
+
+def carrier_shared_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return geography.carrier_shared_routes(_t(spark, base_dir).route)
+
+
 def unknown_equipment_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return network.unknown_equipment_codes(t.route, t.plane)

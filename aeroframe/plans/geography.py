@@ -81,3 +81,44 @@ def hub_concentration(route: DataFrame, ks: Sequence[int] = (1, 5, 24)) -> DataF
         F.col("routes_touching").cast("bigint").alias("routes_touching"),
         (F.col("routes_touching") / F.col("_total")).alias("share"),
     )
+
+
+def airport_timezone_conflicts(airport: DataFrame) -> DataFrame:
+    """Airports whose UTC offset differs from the usual offset of their time-zone name.
+
+    The usual offset of a zone is its most common offset among airports with
+    both fields present, ties broken by the smaller offset. Zone counts are a
+    partial aggregation per (zone, offset) followed by a ``max_by`` per zone,
+    so a zone shared by many airports is never gathered in one task.
+    """
+    located = airport.where(F.col("tz_name").isNotNull() & F.col("utc_offset").isNotNull())
+    per_offset = located.groupBy("tz_name", "utc_offset").agg(F.count(F.lit(1)).alias("n"))
+    usual = per_offset.groupBy("tz_name").agg(
+        F.max_by(F.col("utc_offset"), F.struct(F.col("n"), -F.col("utc_offset"))).alias("zone_offset"),
+        F.sum("n").alias("zone_airports"),
+    )
+    joined = located.join(usual, "tz_name", "inner").where(F.col("utc_offset") != F.col("zone_offset"))
+    return joined.select(
+        "airport_id", "name", "tz_name", "utc_offset", "zone_offset", F.col("zone_airports").cast("bigint").alias("zone_airports")
+    )
+
+
+def carrier_shared_routes(route: DataFrame) -> DataFrame:
+    """Per carrier id: directed pairs served, pairs also served by another carrier, and the most competitors on one pair.
+
+    Carriers per pair are counted once on the distinct (carrier, pair) table
+    and joined back by pair; carriers are never paired with each other.
+    """
+    served = (
+        route.where(F.col("airline_id").isNotNull())
+        .select("airline_id", "src_airport", "dest_airport")
+        .distinct()
+    )
+    per_pair = served.groupBy("src_airport", "dest_airport").agg(F.count(F.lit(1)).alias("_carriers"))
+    pair = [served[c].eqNullSafe(per_pair[c]) for c in ("src_airport", "dest_airport")]
+    joined = served.join(per_pair, pair, "inner").select(served["airline_id"], (F.col("_carriers") - 1).alias("_others"))
+    return joined.groupBy("airline_id").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("_others") > 0).alias("shared_pairs"),
+        F.max("_others").cast("bigint").alias("max_competitors"),
+    )
