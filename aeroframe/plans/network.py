@@ -90,6 +90,17 @@ def _iata_lookup(airport: DataFrame) -> DataFrame:
     return airport.where(F.col("iata").isNotNull())
 
 
+def lookup_airports(airport: DataFrame, codes: DataFrame, code_col: str = "code") -> DataFrame:
+    """Full airport records plus the columns of ``codes``, matched where IATA equals ``code_col``.
+
+    Matching is exact and case-sensitive; an ICAO-coded or unknown code finds
+    nothing, and a code shared by several airports yields one row per airport.
+    """
+    ap = _iata_lookup(airport)
+    joined = codes.join(ap, codes[code_col] == ap["iata"], "inner")
+    return joined.select(*[ap[c] for c in AIRPORT_COLUMNS], *[codes[c] for c in codes.columns])
+
+
 def busiest_airports(route: DataFrame, airport: DataFrame) -> DataFrame:
     """Airport records of the codes with the most movements, ties kept, plus ``movements``.
 
@@ -97,16 +108,13 @@ def busiest_airports(route: DataFrame, airport: DataFrame) -> DataFrame:
     matches no airport (an ICAO-coded endpoint) yields no row.
     """
     winners = top_with_ties(airport_movements(route), "movements", reuse=True)
-    ap = _iata_lookup(airport)
-    joined = winners.join(ap, winners["code"] == ap["iata"], "inner")
-    return joined.select(*[ap[c] for c in AIRPORT_COLUMNS], winners["movements"])
+    return lookup_airports(airport, winners).select(*AIRPORT_COLUMNS, "movements")
 
 
 def single_movement_airports(route: DataFrame, airport: DataFrame) -> DataFrame:
     """Airport records whose IATA code has exactly one departure or arrival."""
     once = airport_movements(route).where(F.col("movements") == 1).select("code")
-    ap = _iata_lookup(airport)
-    return ap.join(once, ap["iata"] == once["code"], "inner").select(*[ap[c] for c in AIRPORT_COLUMNS])
+    return lookup_airports(airport, once).select(*AIRPORT_COLUMNS)
 
 
 def airports_served_by_iata(airport: DataFrame, route: DataFrame) -> DataFrame:
