@@ -133,8 +133,9 @@ def rank_scores(
     w(u, v) counts such rows from u to v, self-loops excluded. Score mass of a
     node without outgoing weight is spread evenly over all nodes. Power
     iteration runs until the largest relative change of any score over one
-    iteration is below ``tolerance``; the change is stored with the scores,
-    so the stop test only reads the stored round. The routes are reduced once to weighted pairs; each
+    iteration is below ``tolerance``. The change and the score mass held by
+    nodes without outgoing weight (needed by the next iteration) come from
+    one small aggregate over the stored round. The routes are reduced once to weighted pairs; each
     iteration's scores, one row per node, are stored before the next one
     starts, so every iteration reads its input once.
     """
@@ -143,37 +144,43 @@ def rank_scores(
         .groupBy(F.col("src_airport_id").alias("src"), F.col("dest_airport_id").alias("dst"))
         .agg(F.count(F.lit(1)).alias("w"))
     )
-    nodes = _checkpoint(
-        pairs.select(F.col("src").alias("airport_id")).unionByName(pairs.select(F.col("dst").alias("airport_id"))).distinct()
-    )
+    nodes = pairs.select(F.col("src").alias("airport_id")).unionByName(pairs.select(F.col("dst").alias("airport_id"))).distinct()
     weights = pairs.where(F.col("src") != F.col("dst"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = _checkpoint(
         weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     )
-    sinks = _checkpoint(nodes.join(out_weight, nodes["airport_id"] == out_weight["src"], "left_anti"))
-    n = nodes.count()
+    nodes = _checkpoint(
+        nodes.join(out_weight.select(F.col("src").alias("airport_id"), F.lit(False).alias("_out")), "airport_id", "left")
+        .select("airport_id", F.col("_out").isNull().alias("_sink"))
+    )
+    counts = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_sink")).alias("sinks")).first()
+    n = counts["n"]
     if n == 0:
         return nodes.select("airport_id", F.lit(None).cast("double").alias("score"))
     base = (1.0 - damping) / n
-    scores = _checkpoint(nodes.select("airport_id", F.lit(1.0 / n).alias("score")))
+    scores = nodes.select("airport_id", F.lit(1.0 / n).alias("score"))
+    sink_mass = counts["sinks"] / n
 
     for _ in range(max_iterations):
         previous = scores
-        sink_mass = sinks.join(previous, "airport_id").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         incoming = (
             transitions.join(previous, transitions["src"] == previous["airport_id"])
             .groupBy(F.col("dst").alias("airport_id"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
         )
-        score = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + sink_mass / F.lit(n))
+        score = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(sink_mass / n))
         step = _checkpoint(
             nodes.join(incoming, "airport_id", "left")
             .join(previous.select("airport_id", F.col("score").alias("_prev")), "airport_id", "left")
-            .select("airport_id", score.alias("score"), F.col("_prev"))
+            .select("airport_id", "_sink", score.alias("score"), F.col("_prev"))
         )
         scores = step.select("airport_id", "score")
-        change = step.agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score"))).first()[0]
-        if change is not None and change < tolerance:
+        summary = step.agg(
+            F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score")).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("_sink"), F.col("score"))), F.lit(0.0)).alias("sink_mass"),
+        ).first()
+        sink_mass = summary["sink_mass"]
+        if summary["change"] is not None and summary["change"] < tolerance:
             break
     return scores
