@@ -10,6 +10,8 @@ processes what has arrived and stops, which suits scheduled runs;
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,23 @@ def _trigger(writer, trigger: str, interval: str):
     return writer.trigger(processingTime=interval)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions (default: the cluster's parallelism).
+
+    A streaming query copies the session's settings when it starts and its
+    first start fixes the number of state partitions in the checkpoint, so
+    the setting is changed only around ``start()`` and restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def start_route_ingest(
     spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str,
     trigger: str = "available", interval: str = "1 minute",
@@ -50,7 +69,7 @@ def start_route_ingest(
 
 def start_airport_movements(
     spark: SparkSession, input_path: str, log_path: str, checkpoint_path: str,
-    trigger: str = "available", interval: str = "1 minute",
+    trigger: str = "available", interval: str = "1 minute", state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running departures-plus-arrivals per code; per-code counts live in the state store."""
     counts = endpoint_codes(route_stream(spark, input_path)).groupBy("code").agg(F.count(F.lit(1)).alias("movements"))
@@ -59,7 +78,8 @@ def start_airport_movements(
         .foreachBatch(BatchLog(log_path))
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, trigger, interval).start()
+    with _state_partitions(spark, state_partitions):
+        return _trigger(writer, trigger, interval).start()
 
 
 def airport_movements_table(spark: SparkSession, log_path: str) -> DataFrame:
@@ -69,7 +89,7 @@ def airport_movements_table(spark: SparkSession, log_path: str) -> DataFrame:
 
 def start_frequent_departures(
     spark: SparkSession, input_path: str, log_path: str, checkpoint_path: str,
-    more_than: int = 3, trigger: str = "available", interval: str = "1 minute",
+    more_than: int = 3, trigger: str = "available", interval: str = "1 minute", state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running route counts per (carrier id, source); groups are reported once above ``more_than``."""
     counts = departures_by_carrier_and_source(route_stream(spark, input_path))
@@ -79,7 +99,8 @@ def start_frequent_departures(
         .foreachBatch(BatchLog(log_path))
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, trigger, interval).start()
+    with _state_partitions(spark, state_partitions):
+        return _trigger(writer, trigger, interval).start()
 
 
 def frequent_departures_table(spark: SparkSession, log_path: str) -> DataFrame:
