@@ -470,17 +470,31 @@ def unknown_equipment_codes(route: DataFrame, plane: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def approx_distinct_destinations(route: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per carrier code, a HyperLogLog++ estimate of distinct destination codes."""
-    return route.groupBy("airline").agg(F.approx_count_distinct("dest_airport", rsd).alias("destinations"))
+# Size of the HyperLogLog sketches: 2^12 registers, about 1.6 percent
+# relative standard error. The sketches (Apache DataSketches, built into
+# Spark) keep an exact list of hashed values while a group is small and
+# switch to a register array of at most 4 KiB when it grows, so small groups
+# are counted exactly and memory per group stays bounded. Sketches merge, so
+# partial aggregation works and stored sketches can be combined later.
+SKETCH_LG_K = 12
 
 
-def approx_distinct_carriers_per_airport(route: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per endpoint code, a HyperLogLog++ estimate of distinct carrier ids touching it."""
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Approximate count of distinct non-NULL values of ``col`` as an aggregate expression."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def approx_distinct_destinations(route: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per carrier code, a HyperLogLog estimate of distinct destination codes."""
+    return route.groupBy("airline").agg(distinct_estimate("dest_airport", lg_k).alias("destinations"))
+
+
+def approx_distinct_carriers_per_airport(route: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per endpoint code, a HyperLogLog estimate of distinct carrier ids touching it."""
     return (
         endpoint_codes(route, "airline_id")
         .groupBy("code")
-        .agg(F.approx_count_distinct("airline_id", rsd).alias("carriers"))
+        .agg(distinct_estimate("airline_id", lg_k).alias("carriers"))
     )
 
 

@@ -60,3 +60,17 @@ def test_sample_is_repeatable_and_sized(tables):
     share_in = raw.where(F.col("src_airport") == "QHX").count() / n
     share_out = sum(1 for r in rows_a if r["src_airport"] == "QHX") / k
     assert abs(share_in - share_out) <= 0.03
+
+
+def test_distinct_estimates_on_every_scale(spark):
+    for sf in ("sf0.001", "sf0.01", "sf0.1"):
+        r = AviationTables(spark, data_dir(sf)).route
+        exact = {x["airline"]: x["n"] for x in r.groupBy("airline").agg(F.count_distinct("dest_airport").alias("n")).collect()}
+        est = {x["airline"]: x["destinations"] for x in network.approx_distinct_destinations(r).collect()}
+        assert all(_within(est[k], exact[k], 0.15) for k in exact), sf
+        assert sum(_within(est[k], exact[k], 0.10) for k in exact) >= 0.95 * len(exact), sf
+        ends = network.endpoint_codes(r, "airline_id")
+        exact = {x["code"]: x["n"] for x in ends.groupBy("code").agg(F.count_distinct("airline_id").alias("n")).collect()}
+        est = {x["code"]: x["carriers"] for x in network.approx_distinct_carriers_per_airport(r).collect()}
+        assert all(_within(est[k], exact[k], 0.15) for k in exact), sf
+        assert sum(_within(est[k], exact[k], 0.10) for k in exact) >= 0.95 * len(exact), sf
