@@ -19,8 +19,8 @@ from aeroframe.sources.schemas import MISSING_MARKER
 
 UNKNOWN = "unknown"
 
-# Per-column markers of the carrier table, as the source's own cleaning step
-# treats them. None stands for SQL NULL.
+# Per-column markers of the carrier table: the values each column uses for a
+# missing entry. None stands for SQL NULL.
 AIRLINE_MARKER_RULES: dict[str, tuple] = {
     "alias": (MISSING_MARKER, "null"),
     "iata": ("-", None),

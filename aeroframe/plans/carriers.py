@@ -34,7 +34,7 @@ from aeroframe.sources.schemas import AIRLINE_COLUMNS, MISSING_MARKER
 
 
 def clean_airline_markers(raw_airline: DataFrame) -> DataFrame:
-    """Per-column markers of raw carrier records become ``unknown`` (the source's own rules)."""
+    """Per-column markers of raw carrier records become ``unknown``, each column with its own marker set."""
     return replace_sentinels(raw_airline, AIRLINE_MARKER_RULES, UNKNOWN)
 
 
@@ -66,7 +66,7 @@ def regex_replace_codes(raw_airline: DataFrame) -> DataFrame:
 
 
 def alias_suffix_replace(raw_airline: DataFrame) -> DataFrame:
-    """Where an alias ends in capital N, every capital N in it becomes ``null`` (the source's live rule)."""
+    """Where an alias ends in capital N, every capital N in it becomes ``null``."""
     return replace_if_suffix(raw_airline, "alias", "N", "N", "null")
 
 

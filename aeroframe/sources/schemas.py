@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The source's missing-value marker: the two characters backslash and N.
+# The missing-value marker of the aviation files: the two characters backslash and N.
 MISSING_MARKER = "\\N"
 
 AIRLINE_COLUMNS = ["airline_id", "name", "alias", "iata", "icao", "callsign", "country", "active"]
