@@ -59,3 +59,26 @@ def test_fields_are_first_five_comma_pieces(spark):
         (1, 2, "A", "B", "", "D", "E"),
         (1, 3, "A", "B", None, None, None),
     ]
+
+
+def test_dump_files_are_read_whole_and_keyed_by_index(spark, scratch_dir):
+    import os
+
+    from aeroframe.plans.dumps import marked_block_fields, read_dump_files
+
+    root = os.path.join(scratch_dir, "exports")
+    # Made-up export files in nested folders; one has no block, one is not in the index.
+    files = {
+        "2019/a.txt": "# note\ndata\nAL,AAA,BBB,0,P1\r\n#--------------------\n",
+        "2020/b.txt": "no block here\n",
+        "2020/c.txt": "data\nx\n",
+    }
+    for rel, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w", newline="") as fh:
+            fh.write(text)
+    index = spark.createDataFrame([(1, "2019/a.txt"), (2, "2020/b.txt")], "dump_id long, path string")
+    docs = read_dump_files(spark, root, index)
+    assert sorted((r["dump_id"], r["text"]) for r in docs.collect()) == [(1, files["2019/a.txt"]), (2, files["2020/b.txt"])]
+    fields = sorted(tuple(r) for r in marked_block_fields(docs).collect())
+    assert fields == [(1, 2, "data", None, None, None, None), (1, 3, "AL", "AAA", "BBB", "0", "P1")]
