@@ -179,6 +179,15 @@ def carrier_shared_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     return geography.carrier_shared_routes(_t(spark, base_dir).route)
 
 
+def dst_rule_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return geography.dst_rule_mismatch(_t(spark, base_dir).airport)
+
+
+def long_haul_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return geography.long_haul_outliers(t.route, t.airport)
+
+
 def unknown_equipment_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return network.unknown_equipment_codes(t.route, t.plane)

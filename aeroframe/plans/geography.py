@@ -122,3 +122,33 @@ def carrier_shared_routes(route: DataFrame) -> DataFrame:
         F.count_if(F.col("_others") > 0).alias("shared_pairs"),
         F.max("_others").cast("bigint").alias("max_competitors"),
     )
+
+
+def dst_rule_mismatch(airport: DataFrame) -> DataFrame:
+    """Airports whose daylight-saving code differs from the usual code of their time-zone name.
+
+    The usual code of a zone is its most common code among airports with
+    both fields present, ties broken by the smaller code; computed like the
+    usual offset in ``airport_timezone_conflicts``.
+    """
+    located = airport.where(F.col("tz_name").isNotNull() & F.col("dst").isNotNull())
+    per_code = located.groupBy("tz_name", "dst").agg(F.count(F.lit(1)).alias("n"))
+    usual = per_code.groupBy("tz_name").agg(
+        F.min_by(F.col("dst"), F.struct(-F.col("n"), F.col("dst"))).alias("zone_dst"),
+    )
+    joined = located.join(usual, "tz_name", "inner").where(F.col("dst") != F.col("zone_dst"))
+    return joined.select("airport_id", "name", "tz_name", "dst", "zone_dst")
+
+
+def long_haul_outliers(route: DataFrame, airport: DataFrame, quantile: float = 0.99, factor: float = 1.0, accuracy: int = 10000) -> DataFrame:
+    """Route rows longer than ``factor`` times their carrier's ``quantile`` route length.
+
+    The per-carrier quantile is approximate (``percentile_approx`` keeps a
+    bounded summary per carrier, so a carrier with a large share of all rows
+    never gathers its lengths in one buffer); it is within 1/``accuracy`` of
+    the exact rank. Rows with a NULL carrier id are left out.
+    """
+    lengths = route_lengths_km(route, airport).where(F.col("airline_id").isNotNull())
+    cut = lengths.groupBy("airline_id").agg(F.percentile_approx("distance_km", quantile, accuracy).alias("carrier_p"))
+    joined = lengths.join(cut, "airline_id", "inner").where(F.col("distance_km") > F.lit(factor) * F.col("carrier_p"))
+    return joined.select("airline", "airline_id", "src_airport_id", "dest_airport_id", "distance_km", "carrier_p")

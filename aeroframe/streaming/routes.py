@@ -84,7 +84,7 @@ def start_airport_movements(
 
 def airport_movements_table(spark: SparkSession, log_path: str) -> DataFrame:
     """Current movements per code from the update log."""
-    return BatchLog(log_path).latest(spark, ["code"], ["movements"])
+    return BatchLog(log_path).latest(spark, ["code"], ["movements"], "code string, movements bigint")
 
 
 def start_frequent_departures(
@@ -105,4 +105,6 @@ def start_frequent_departures(
 
 def frequent_departures_table(spark: SparkSession, log_path: str) -> DataFrame:
     """Current (airline_id, src_airport, departures) above the threshold from the update log."""
-    return BatchLog(log_path).latest(spark, ["airline_id", "src_airport"], ["departures"])
+    return BatchLog(log_path).latest(
+        spark, ["airline_id", "src_airport"], ["departures"], "airline_id bigint, src_airport string, departures bigint"
+    )

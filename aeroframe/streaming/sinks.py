@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,21 @@ class BatchLog:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def latest(self, spark: SparkSession, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-        """One row per key with the values written by the latest batch that updated it."""
-        log = spark.read.parquet(self.path)
+    def latest(
+        self, spark: SparkSession, keys: Sequence[str], values: Sequence[str], schema: str | None = None
+    ) -> DataFrame:
+        """One row per key with the values written by the latest batch that updated it.
+
+        Before the first batch has run there is no log yet; with ``schema``
+        (a DDL string of the key and value columns) that reads as an empty
+        table instead of an error.
+        """
+        try:
+            log = spark.read.parquet(self.path)
+        except AnalysisException:
+            if schema is None:
+                raise
+            return spark.createDataFrame([], schema).select(*keys, *values)
         packed = F.struct(*[F.col(v) for v in values])
         picked = log.groupBy(*keys).agg(F.max_by(packed, F.col("batch_id")).alias("_v"))
         return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

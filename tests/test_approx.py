@@ -74,3 +74,21 @@ def test_distinct_estimates_on_every_scale(spark):
         est = {x["code"]: x["carriers"] for x in network.approx_distinct_carriers_per_airport(r).collect()}
         assert all(_within(est[k], exact[k], 0.15) for k in exact), sf
         assert sum(_within(est[k], exact[k], 0.10) for k in exact) >= 0.95 * len(exact), sf
+
+
+def test_long_haul_outliers_against_exact_quantiles(tables):
+    import numpy as np
+
+    from aeroframe.plans import geography
+
+    rows = network.route_lengths_km(tables.route, tables.airport).where("airline_id IS NOT NULL").collect()
+    by_carrier = {}
+    for r in rows:
+        by_carrier.setdefault(r["airline_id"], []).append(r["distance_km"])
+    got = geography.long_haul_outliers(tables.route, tables.airport, quantile=0.99, factor=1.0).collect()
+    lo = {k: np.quantile(v, 0.989, method="inverted_cdf") for k, v in by_carrier.items()}
+    hi = {k: np.quantile(v, 0.991, method="inverted_cdf") for k, v in by_carrier.items()}
+    assert got
+    assert all(r["distance_km"] > lo[r["airline_id"]] for r in got)
+    must = sum(1 for r in rows if r["distance_km"] > hi[r["airline_id"]])
+    assert len(got) >= must

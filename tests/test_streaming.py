@@ -78,3 +78,10 @@ def test_marked_blocks_stream_processes_each_file_once(spark, scratch_dir):
     docs = spark.createDataFrame([(i, texts[n]) for i, n in enumerate(texts)], "dump_id long, text string")
     want = sorted(tuple(r) for r in extract_marked_blocks(docs, "dump_id", "text").collect())
     assert got == want == [(0, 2, "data"), (0, 3, "A,B"), (1, 1, "data 1"), (1, 2, "C")]
+
+
+def test_update_log_reads_empty_before_the_first_batch(spark, scratch_dir):
+    import os
+
+    empty = route_streams.airport_movements_table(spark, os.path.join(scratch_dir, "never-written"))
+    assert empty.count() == 0 and empty.columns == ["code", "movements"]
