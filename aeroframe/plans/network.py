@@ -409,10 +409,13 @@ def route_lengths_km(route: DataFrame, airport: DataFrame) -> DataFrame:
 def unresolved_route_endpoints(route: DataFrame, airport: DataFrame) -> DataFrame:
     """Route rows whose source or destination id resolves to no airport, labelled src, dest or both.
 
-    Airport ids are unique, so the two left joins against the id list never
-    repeat a route row.
+    Airport ids are unique, so the two left joins against the id column never
+    repeat a route row. The id column is joined as it is (no de-duplicating
+    aggregate in between), which keeps both join inputs plain shuffles: when
+    the airport table is too large to broadcast, adaptive execution can then
+    split the hub airport's partition of the route rows.
     """
-    ids = airport.select("airport_id").where(F.col("airport_id").isNotNull()).distinct()
+    ids = airport.select("airport_id").where(F.col("airport_id").isNotNull())
     src_ids = ids.select(F.col("airport_id").alias("_src_known"))
     dest_ids = ids.select(F.col("airport_id").alias("_dest_known"))
     checked = route.join(src_ids, route["src_airport_id"] == src_ids["_src_known"], "left").join(

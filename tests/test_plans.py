@@ -8,6 +8,7 @@ import re
 import pytest
 
 from aeroframe import jobs
+from aeroframe.plans import network
 from support import data_dir
 
 # Reports that write files when called or iterate; their plans are checked elsewhere.
@@ -56,3 +57,44 @@ def test_top_result_uses_no_single_partition_window(spark):
 def test_block_extraction_needs_no_shuffle(spark):
     text = plan(jobs.marked_block_lines(spark, data_dir("sf0.001")))
     assert "Exchange" not in text
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
+
+SKEWED_JOINS = {
+    "route_lengths_km": lambda t, r: network.route_lengths_km(r, t.airport),
+    "unresolved_route_endpoints": lambda t, r: network.unresolved_route_endpoints(r, t.airport),
+    "routes_with_airline": lambda t, r: network.routes_with_airline(r, t.airline),
+    "direct_flight_details": lambda t, r: network.direct_flight_details(r, t.airline, t.airport),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SKEWED_JOINS))
+def test_hub_rows_are_split_when_dimensions_are_not_broadcast(spark, name):
+    from aeroframe.sources.tables import AviationTables
+
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        t = AviationTables(spark, data_dir("sf0.1"))
+        # Several map tasks, as files with many row groups give; the hub airport's rows then form a skewed partition.
+        df = SKEWED_JOINS[name](t, t.route.repartition(8))
+        df.collect()
+        text = plan(df)
+        assert "isFinalPlan=true" in text
+        assert "skew=true" in text
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
