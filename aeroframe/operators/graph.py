@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroframe.operators.tables import materialize
+from aeroframe.session import work_dir
 
 
 def route_edges(route: DataFrame) -> DataFrame:
@@ -36,6 +37,26 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return materialize(df, "graph-state")
 
 
+class _AlternatingState:
+    """Stores each round's state in one of two folders made for this run, in turn.
+
+    A round reads only the previous round's folder, so writing the next round
+    over the folder of the round before is safe; disk use stays at two copies
+    of the state however many rounds run.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.paths = [work_dir(spark, f"{label}-a"), work_dir(spark, f"{label}-b")]
+        self.rounds = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = self.paths[self.rounds % 2]
+        self.rounds += 1
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+
 def min_legs_from(edges: DataFrame, origin: int, max_legs: int | None = None) -> DataFrame:
     """(airport_id, legs): fewest legs from ``origin`` to every reachable id; the origin has 0.
 
@@ -102,7 +123,8 @@ def connected_groups(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = _checkpoint(undirected.where(F.col("src") != F.col("dst")).distinct())
     nodes = edges.select(F.col("src").alias("airport_id")).unionByName(edges.select(F.col("dst").alias("airport_id"))).distinct()
-    labels = _checkpoint(nodes.select("airport_id", F.col("airport_id").alias("group_id")))
+    state = _AlternatingState(edges.sparkSession, "group-labels")
+    labels = state.store(nodes.select("airport_id", F.col("airport_id").alias("group_id")))
     for _ in range(max_iterations):
         offered = (
             undirected.join(labels, undirected["src"] == labels["airport_id"], "inner")
@@ -114,7 +136,7 @@ def connected_groups(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
             F.least(F.col("group_id"), F.coalesce(F.col("_offered"), F.col("group_id"))).alias("group_id"),
             (F.col("_offered") < F.col("group_id")).alias("_changed"),
         )
-        step = _checkpoint(step)
+        step = state.store(step)
         labels = step.select("airport_id", "group_id")
         if step.where(F.col("_changed")).isEmpty():
             break
@@ -161,6 +183,7 @@ def rank_scores(
     base = (1.0 - damping) / n
     scores = nodes.select("airport_id", F.lit(1.0 / n).alias("score"))
     sink_mass = counts["sinks"] / n
+    state = _AlternatingState(route.sparkSession, "rank-scores")
 
     for _ in range(max_iterations):
         previous = scores
@@ -170,7 +193,7 @@ def rank_scores(
             .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
         )
         score = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(sink_mass / n))
-        step = _checkpoint(
+        step = state.store(
             nodes.join(incoming, "airport_id", "left")
             .join(previous.select("airport_id", F.col("score").alias("_prev")), "airport_id", "left")
             .select("airport_id", "_sink", score.alias("score"), F.col("_prev"))

@@ -9,9 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from aeroframe.operators.blocks import extract_marked_blocks
 
 
-def dump_file_stream(spark: SparkSession, input_path: str, index: DataFrame) -> DataFrame:
+def dump_file_stream(
+    spark: SparkSession, input_path: str, index: DataFrame, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """(dump_id, text): one row per arriving file, read whole, keyed through the index of file names."""
-    files = spark.readStream.format("text").option("wholetext", "true").load(input_path)
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(input_path)
     named = files.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
         F.col("value").alias("text"),
@@ -21,10 +26,15 @@ def dump_file_stream(spark: SparkSession, input_path: str, index: DataFrame) ->
 
 def start_marked_blocks(
     spark: SparkSession, input_path: str, index: DataFrame, output_path: str, checkpoint_path: str,
-    trigger: str = "available", interval: str = "1 minute",
+    trigger: str = "available", interval: str = "1 minute", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append the lines of each arriving file's last record block to a Parquet table."""
-    lines = extract_marked_blocks(dump_file_stream(spark, input_path, index), "dump_id", "text", which="last")
+    """Append the lines of each arriving file's last record block to a Parquet table.
+
+    Each file is read whole and processed once; the Parquet file sink and the
+    checkpoint make every batch's output appear exactly once across restarts.
+    """
+    files = dump_file_stream(spark, input_path, index, max_files_per_trigger)
+    lines = extract_marked_blocks(files, "dump_id", "text", which="last")
     writer = (
         lines.writeStream.format("parquet")
         .outputMode("append")
