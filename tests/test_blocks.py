@@ -82,3 +82,50 @@ def test_dump_files_are_read_whole_and_keyed_by_index(spark, scratch_dir):
     assert sorted((r["dump_id"], r["text"]) for r in docs.collect()) == [(1, files["2019/a.txt"]), (2, files["2020/b.txt"])]
     fields = sorted(tuple(r) for r in marked_block_fields(docs).collect())
     assert fields == [(1, 2, "data", None, None, None, None), (1, 3, "AL", "AAA", "BBB", "0", "P1")]
+
+
+def _python_blocks(text, start="data", end="#" + "-" * 20):
+    """Line-by-line state machine: every block as a list of (line_no, trimmed value)."""
+    pieces = text.replace("\r\n", "\n").split("\n")
+    if pieces and pieces[-1] == "":
+        pieces = pieces[:-1]
+    blocks, current = [], None
+    for no, line in enumerate(pieces, start=1):
+        if current is None:
+            if line.startswith(start):
+                current = [(no, line.strip(" \t\r"))]
+        elif line.rstrip(" \t\r\x0b\x0c") == end:
+            blocks.append(current)
+            current = None
+        else:
+            current.append((no, line.strip(" \t\r")))
+    if current is not None:
+        blocks.append(current)
+    return blocks
+
+
+def test_fold_matches_a_line_by_line_scan_on_random_texts(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up export lines: markers with and without padding, lookalikes, blanks and records.
+    tokens = ["data", "data 2", " data", "Data", "#--------------------", "#-------------------- \t", "#-------------------",
+              "AL,AAA,BBB,0,P1", " x ,y\t", "", "\t", "# note", "datum"]
+    docs = []
+    for i in range(600):
+        lines = [rng.choice(tokens) for _ in range(rng.randint(0, 12))]
+        sep = rng.choice(["\n", "\r\n"])
+        text = sep.join(lines) + (sep if rng.random() < 0.5 else "")
+        docs.append((i, text))
+    df = spark.createDataFrame(docs, "id long, text string")
+    got_all = {}
+    for r in extract_marked_blocks(df, "id", "text", which="all").collect():
+        got_all.setdefault(r["id"], {}).setdefault(r["block_no"], []).append((r["line_no"], r["value"]))
+    got_last = {}
+    for r in extract_marked_blocks(df, "id", "text", which="last").collect():
+        got_last.setdefault(r["id"], []).append((r["line_no"], r["value"]))
+    for i, text in docs:
+        want = _python_blocks(text)
+        got = [sorted(got_all[i][b]) for b in sorted(got_all.get(i, {}))]
+        assert got == want, (i, text)
+        assert sorted(got_last.get(i, [])) == (want[-1] if want else []), (i, text)
