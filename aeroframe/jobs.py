@@ -254,6 +254,11 @@ def airport_rank_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 # Filters and row-level transforms ---------------------------------------------------------
 
 
+def route_duplicates_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier id: route rows, rows repeating an identical row, and pairs flown in several variants."""
+    return network.route_duplicates_report(_t(spark, base_dir).route)
+
+
 def direct_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routes with no stops, all columns, repeats kept (the filter reaches the Parquet scan)."""
     return network.direct_routes(_t(spark, base_dir).route)

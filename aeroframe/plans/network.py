@@ -427,6 +427,26 @@ def unresolved_route_endpoints(route: DataFrame, airport: DataFrame) -> DataFram
     return checked.where(src_bad | dest_bad).select(*ROUTE_COLUMNS, label.alias("unresolved"))
 
 
+def route_duplicates_report(route: DataFrame) -> DataFrame:
+    """Per carrier id: route rows, rows that repeat an identical row, and pairs flown in several variants.
+
+    Rows are compared after normalisation (all nine columns, NULL equal to
+    NULL). A pair has variants when the carrier's rows on it differ in any
+    other column (codeshare, stops, equipment, carrier code). One pipeline of
+    partial aggregations: distinct rows with their counts, then per
+    (carrier, pair), then per carrier; NULL carrier ids form one group.
+    """
+    per_row = route.groupBy(*ROUTE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_pair = per_row.groupBy("airline_id", "src_airport", "dest_airport").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("variants")
+    )
+    return per_pair.groupBy("airline_id").agg(
+        F.sum("rows").cast("bigint").alias("routes"),
+        (F.sum("rows") - F.sum("variants")).cast("bigint").alias("exact_repeats"),
+        F.count_if(F.col("variants") > 1).alias("pairs_with_variants"),
+    )
+
+
 def direct_routes(route: DataFrame) -> DataFrame:
     """Routes with no stops, all columns, repeats kept (the filter reaches the Parquet scan)."""
     return route.where(F.col("stops") == 0)
