@@ -211,6 +211,11 @@ def carrier_shared_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     return geography.carrier_shared_routes(_t(spark, base_dir).route)
 
 
+def carrier_hub_dependence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier id: its busiest airport code, and how many of its route rows touch it."""
+    return geography.carrier_hub_dependence(_t(spark, base_dir).route)
+
+
 def dst_rule_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Airports whose daylight-saving code differs from the usual code of their time-zone name."""
     return geography.dst_rule_mismatch(_t(spark, base_dir).airport)

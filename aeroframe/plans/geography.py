@@ -152,3 +152,37 @@ def long_haul_outliers(route: DataFrame, airport: DataFrame, quantile: float = 0
     cut = lengths.groupBy("airline_id").agg(F.percentile_approx("distance_km", quantile, accuracy).alias("carrier_p"))
     joined = lengths.join(cut, "airline_id", "inner").where(F.col("distance_km") > F.lit(factor) * F.col("carrier_p"))
     return joined.select("airline", "airline_id", "src_airport_id", "dest_airport_id", "distance_km", "carrier_p")
+
+
+def carrier_hub_dependence(route: DataFrame) -> DataFrame:
+    """Per carrier id: its busiest airport code, and how many of its route rows touch it.
+
+    The busiest airport of a carrier has the most of its movements
+    (departures plus arrivals, a self-loop counting twice), ties broken by
+    the smaller code. Routes are reduced once to (carrier, source,
+    destination) counts and stored; the per-carrier hub is an arg-max by
+    ``min_by`` over (carrier, code) totals, and the touching rows are summed
+    from the stored pairs, so neither step gathers a carrier in one task.
+    """
+    pairs = materialize(
+        route.where(F.col("airline_id").isNotNull())
+        .groupBy("airline_id", "src_airport", "dest_airport")
+        .agg(F.count(F.lit(1)).alias("n")),
+        "carrier-pairs",
+    )
+    ends = pairs.select("airline_id", F.explode(F.array("src_airport", "dest_airport")).alias("code"), "n")
+    per_code = ends.where(F.col("code").isNotNull()).groupBy("airline_id", "code").agg(F.sum("n").alias("movements"))
+    hubs = per_code.groupBy("airline_id").agg(
+        F.min_by(F.col("code"), F.struct(-F.col("movements"), F.col("code"))).alias("hub"),
+        F.max("movements").alias("hub_movements"),
+    )
+    touches = (F.col("src_airport") == F.col("hub")) | (F.col("dest_airport") == F.col("hub"))
+    joined = pairs.join(hubs, "airline_id", "inner")
+    out = joined.groupBy("airline_id", "hub", "hub_movements").agg(
+        F.sum("n").cast("bigint").alias("routes"),
+        F.sum(F.when(touches, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("hub_routes"),
+    )
+    return out.select(
+        "airline_id", "hub", F.col("hub_movements").cast("bigint").alias("hub_movements"), "routes", "hub_routes",
+        (F.col("hub_routes") / F.col("routes")).alias("hub_share"),
+    )
