@@ -98,3 +98,21 @@ def test_hub_rows_are_split_when_dimensions_are_not_broadcast(spark, name):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_group_numbering_windows_are_partitioned_by_chunk(spark):
+    from aeroframe.operators.tables import number_within_groups
+    from aeroframe.sources.tables import AviationTables
+
+    airline = AviationTables(spark, data_dir("sf0.001")).airline
+    text = plan(number_within_groups(airline, ["name", "country"], "airline_id"))
+    windows = re.findall(r"^\(\d+\) Window\nInput \[\d+\]: \[([^\n]*)\]\nArguments: ([^\n]*)", text, re.M)
+    assert len(windows) == 2
+    for inputs, arguments in windows:
+        partition = re.search(r"\], \[([^\]]*)\], \[", arguments).group(1)
+        if "row_number()" in arguments:
+            # Rows are numbered inside range chunks, never across a whole group.
+            assert "_chunk" in partition
+        else:
+            # The only window over whole groups runs on the per-chunk counts.
+            assert "_n" in inputs and "_chunk" not in partition
