@@ -116,3 +116,31 @@ def test_group_numbering_windows_are_partitioned_by_chunk(spark):
         else:
             # The only window over whole groups runs on the per-chunk counts.
             assert "_n" in inputs and "_chunk" not in partition
+
+
+def test_group_sizes_split_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from aeroframe.operators.tables import with_group_size
+    from aeroframe.sources.tables import AviationTables
+
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+        airport = AviationTables(spark, data_dir("sf0.1")).airport.select("airport_id", "name", "country")
+        # Made-up skew: half of the airports moved into one country.
+        hot = F.when(F.col("airport_id") % 2 == 0, F.lit("Hotland")).otherwise(F.col("country"))
+        df = with_group_size(airport.withColumn("country", hot).repartition(8), "country", "n")
+        rows = df.collect()
+        hot_rows = [r for r in rows if r["country"] == "Hotland"]
+        assert hot_rows and all(r["n"] == sum(1 for x in rows if x["airport_id"] % 2 == 0) for r in hot_rows)
+        assert "skew=true" in plan(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
