@@ -34,7 +34,11 @@ def aviation_views(tables: AviationTables) -> dict[str, DataFrame]:
 
 
 def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], query: str) -> DataFrame:
-    """Register each DataFrame as a session temporary view and run ``query`` over them."""
+    """Register each DataFrame as a session temporary view and run ``query`` over them.
+
+    Views are session-scoped and replace any temporary view of the same name
+    in the caller's session; the returned DataFrame is lazy like any other.
+    """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)
