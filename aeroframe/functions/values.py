@@ -25,13 +25,13 @@ def marker_to_null(col: Column | str, marker: str = MISSING_MARKER) -> Column:
 def integer_or_null(col: Column | str, source_type: T.DataType, target: str = "bigint") -> Column:
     """Type a column as an integer whatever its physical type.
 
-    Integer columns are widened; text is converted only when it is a decimal
-    integer (so the marker, words and fractions give NULL rather than an error
-    under ANSI mode).
+    Integer columns are widened (or narrowed, a value out of range giving
+    NULL); text is converted only when it is a decimal integer, so the marker,
+    words and fractions give NULL rather than an error under ANSI mode.
     """
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(source_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return c.cast(target)
+        return c.try_cast(target)
     if isinstance(source_type, T.StringType):
         return F.when(c.rlike(_DECIMAL_INTEGER), c.try_cast(target))
     if isinstance(source_type, T.DecimalType) and source_type.scale == 0:

@@ -43,3 +43,10 @@ def test_airport_markers_and_fractional_offsets(spark):
     r = normalize_airports(raw).collect()[0]
     assert r["name"] == '"Dale, North"' and r["city"] is None and r["country"] == "" and r["iata"] is None
     assert r["utc_offset"] == 5.75 and r["tz_name"] is None and r["longitude"] is None
+
+
+def test_out_of_range_stops_become_null(spark):
+    df = spark.createDataFrame([("AL", 1, "AAA", 1, "BBB", 2, "", 5_000_000_000, "P1")],
+                               "airline string, airline_id long, src_airport string, src_airport_id long, dest_airport string, "
+                               "dest_airport_id long, codeshare string, stops long, equipment string")
+    assert normalize_routes(df).collect()[0]["stops"] is None
