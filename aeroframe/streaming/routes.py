@@ -22,6 +22,9 @@ from aeroframe.sources.normalize import normalize_routes
 from aeroframe.sources.schemas import ROUTE_RAW_SCHEMA
 from aeroframe.streaming.sinks import BatchLog
 
+MOVEMENT_KEYS, MOVEMENT_VALUES = ["code"], ["movements"]
+DEPARTURE_KEYS, DEPARTURE_VALUES = ["airline_id", "src_airport"], ["departures"]
+
 
 def route_stream(spark: SparkSession, input_path: str, schema: T.StructType = ROUTE_RAW_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
     """Normalised route rows from Parquet files as they arrive under ``input_path`` (a folder or glob)."""
@@ -75,7 +78,7 @@ def start_airport_movements(
     counts = endpoint_codes(route_stream(spark, input_path)).groupBy("code").agg(F.count(F.lit(1)).alias("movements"))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(BatchLog(log_path))
+        .foreachBatch(BatchLog(log_path, MOVEMENT_KEYS, MOVEMENT_VALUES))
         .option("checkpointLocation", checkpoint_path)
     )
     with _state_partitions(spark, state_partitions):
@@ -84,7 +87,7 @@ def start_airport_movements(
 
 def airport_movements_table(spark: SparkSession, log_path: str) -> DataFrame:
     """Current movements per code from the update log."""
-    return BatchLog(log_path).latest(spark, ["code"], ["movements"], "code string, movements bigint")
+    return BatchLog(log_path, MOVEMENT_KEYS, MOVEMENT_VALUES).latest(spark, "code string, movements bigint")
 
 
 def start_frequent_departures(
@@ -96,7 +99,7 @@ def start_frequent_departures(
     writer = (
         counts.where(F.col("departures") > more_than)
         .writeStream.outputMode("update")
-        .foreachBatch(BatchLog(log_path))
+        .foreachBatch(BatchLog(log_path, DEPARTURE_KEYS, DEPARTURE_VALUES))
         .option("checkpointLocation", checkpoint_path)
     )
     with _state_partitions(spark, state_partitions):
@@ -105,6 +108,6 @@ def start_frequent_departures(
 
 def frequent_departures_table(spark: SparkSession, log_path: str) -> DataFrame:
     """Current (airline_id, src_airport, departures) above the threshold from the update log."""
-    return BatchLog(log_path).latest(
-        spark, ["airline_id", "src_airport"], ["departures"], "airline_id bigint, src_airport string, departures bigint"
+    return BatchLog(log_path, DEPARTURE_KEYS, DEPARTURE_VALUES).latest(
+        spark, "airline_id bigint, src_airport string, departures bigint"
     )

@@ -18,27 +18,75 @@ from pyspark.sql import functions as F
 
 
 class BatchLog:
-    def __init__(self, path: str):
+    """Per-batch update folders plus periodic snapshots of the current table.
+
+    ``batches/batch_id=<n>`` holds the rows batch ``n`` updated. Every
+    ``compact_every`` batches the sink also writes
+    ``snapshots/snapshot_id=<n>``: the current table as of batch ``n``, built
+    from the previous snapshot and the batches since. Reading the current
+    table takes the newest snapshot and only the batches after it (partition
+    pruning on ``batch_id``), so reads stay bounded however long the stream
+    runs. Every write overwrites its own folder, so a replayed batch rewrites
+    the same data.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], values: Sequence[str], compact_every: int = 20):
         self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.values = list(values)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = batch.sparkSession
+            current = self._current(spark, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{self.path}/snapshots/snapshot_id={batch_id}")
+
+    def _read(self, spark: SparkSession, folder: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{self.path}/{folder}")
+        except AnalysisException:
+            return None
+
+    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        snapshots = self._read(spark, "snapshots")
+        base, since = None, -1
+        if snapshots is not None:
+            ids = snapshots.select("snapshot_id")
+            if upto is not None:
+                ids = ids.where(F.col("snapshot_id") < upto)
+            since = ids.agg(F.max("snapshot_id")).first()[0]
+            if since is None:
+                since = -1
+            else:
+                base = snapshots.where(F.col("snapshot_id") == since).select(
+                    *self.keys, *self.values, F.col("snapshot_id").alias("batch_id")
+                )
+        batches = self._read(spark, "batches")
+        if batches is not None:
+            batches = batches.where(F.col("batch_id") > since)
+            if upto is not None:
+                batches = batches.where(F.col("batch_id") <= upto)
+            batches = batches.select(*self.keys, *self.values, "batch_id")
+        parts = [df for df in (base, batches) if df is not None]
+        if not parts:
+            return None
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        packed = F.struct(*[F.col(v) for v in self.values])
+        picked = log.groupBy(*self.keys).agg(F.max_by(packed, F.col("batch_id")).alias("_v"))
+        return picked.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
 
-    def latest(
-        self, spark: SparkSession, keys: Sequence[str], values: Sequence[str], schema: str | None = None
-    ) -> DataFrame:
+    def latest(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """One row per key with the values written by the latest batch that updated it.
 
         Before the first batch has run there is no log yet; with ``schema``
         (a DDL string of the key and value columns) that reads as an empty
         table instead of an error.
         """
-        try:
-            log = spark.read.parquet(self.path)
-        except AnalysisException:
+        current = self._current(spark)
+        if current is None:
             if schema is None:
-                raise
-            return spark.createDataFrame([], schema).select(*keys, *values)
-        packed = F.struct(*[F.col(v) for v in values])
-        picked = log.groupBy(*keys).agg(F.max_by(packed, F.col("batch_id")).alias("_v"))
-        return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+                raise FileNotFoundError(f"no batches written under {self.path}")
+            return spark.createDataFrame([], schema).select(*self.keys, *self.values)
+        return current

@@ -85,3 +85,20 @@ def test_update_log_reads_empty_before_the_first_batch(spark, scratch_dir):
 
     empty = route_streams.airport_movements_table(spark, os.path.join(scratch_dir, "never-written"))
     assert empty.count() == 0 and empty.columns == ["code", "movements"]
+
+
+def test_update_log_snapshots_keep_reads_bounded(spark, scratch_dir):
+    import os
+
+    from aeroframe.streaming.sinks import BatchLog
+
+    log = BatchLog(os.path.join(scratch_dir, "log"), ["code"], ["n"], compact_every=2)
+    updates = [[("A", 1), ("B", 1)], [("A", 2)], [("C", 5)], [("B", 3)], [("A", 4)]]
+    for batch_id, rows in enumerate(updates):
+        log(spark.createDataFrame(rows, "code string, n bigint"), batch_id)
+    # Replaying a batch rewrites the same folders.
+    log(spark.createDataFrame(updates[3], "code string, n bigint"), 3)
+    assert sorted(tuple(r) for r in log.latest(spark).collect()) == [("A", 4), ("B", 3), ("C", 5)]
+    snapshots = spark.read.parquet(os.path.join(scratch_dir, "log", "snapshots"))
+    assert sorted(r[0] for r in snapshots.select("snapshot_id").distinct().collect()) == [1, 3]
+    assert sorted(tuple(r) for r in snapshots.where("snapshot_id = 1").select("code", "n").collect()) == [("A", 2), ("B", 1)]
