@@ -95,3 +95,13 @@ def test_rank_scores_within_tenth_of_a_percent_of_exact(routes):
     rel = max(abs(got[x] - exact[pos[x]]) / exact[pos[x]] for x in nodes)
     assert rel < 1e-3
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_many_rounds_on_a_chain(spark):
+    # Made-up legs: a chain 1 -> 2 -> ... -> 12, plus a separate pair 20 <-> 21.
+    legs = [(i, i + 1) for i in range(1, 12)] + [(20, 21), (21, 20)]
+    edges = spark.createDataFrame(legs, "src long, dst long")
+    levels = {r["airport_id"]: r["legs"] for r in graph.min_legs_from(edges, 1).collect()}
+    assert levels == {i: i - 1 for i in range(1, 13)}
+    groups = {r["airport_id"]: r["group_id"] for r in graph.connected_groups(edges).collect()}
+    assert groups == {**{i: 1 for i in range(1, 13)}, 20: 20, 21: 20}
