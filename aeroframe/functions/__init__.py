@@ -1,0 +1 @@
+"""Column expressions: cleaning rules, typing, text lines and fields, great-circle distance."""

@@ -1,0 +1 @@
+"""Table operators: top-k with ties, group numbering and sizes, record blocks, graph iteration."""
