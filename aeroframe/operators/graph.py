@@ -110,44 +110,80 @@ def two_leg_destinations(edges: DataFrame, origin: int) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """(airport_id, group_id): connected components ignoring direction, labelled by their smallest id.
-
-    Minimum-label propagation: each round every node takes the smallest label
-    among itself and its neighbours. The round that computes the new labels
-    also marks the nodes whose label dropped, so the stop test reads the
-    stored round instead of comparing two tables. Rounds needed: the longest
-    shortest path inside a component, small for route networks.
+class _Rounds:
+    """Counts the rounds of an iteration and raises once a caller's limit is passed."""
+
+    def __init__(self, what: str, limit: int | None):
+        self.what, self.limit, self.done = what, limit, 0
+
+    def next(self) -> None:
+        if self.limit is not None and self.done >= self.limit:
+            raise RuntimeError(f"{self.what} did not finish within {self.limit} rounds")
+        self.done += 1
+
+
+def component_labels(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(node, label): the connected components of undirected ``links`` (src, dst), labelled by their smallest node.
+
+    Nodes may be of any type that can be ordered. Each pass points every node
+    at its smallest neighbour, lets the pointers jump to their target's target
+    until all reach a local minimum, and contracts the links to those minima.
+    The jumps and the passes both grow with the logarithm of a component's
+    longest path. A node with many links is reduced by partial minima; in the
+    joins it stands on one side only, where adaptive execution can split it.
+
+    It runs until no link is left. ``max_rounds`` limits the number of stored
+    rounds; passing it raises RuntimeError.
     """
-    edges = _checkpoint(edges)
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = _checkpoint(undirected.where(F.col("src") != F.col("dst")).distinct())
-    nodes = edges.select(F.col("src").alias("airport_id")).unionByName(edges.select(F.col("dst").alias("airport_id"))).distinct()
-    state = _AlternatingState(edges.sparkSession, "group-labels")
-    labels = state.store(nodes.select("airport_id", F.col("airport_id").alias("group_id")))
-    for _ in range(max_iterations):
-        offered = (
-            undirected.join(labels, undirected["src"] == labels["airport_id"], "inner")
-            .groupBy(F.col("dst").alias("airport_id"))
-            .agg(F.min("group_id").alias("_offered"))
+    rounds = _Rounds("component labelling", max_rounds)
+    links = _checkpoint(links.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
+    labels = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("label", F.col("node"))
+    links = links.where(F.col("src") != F.col("dst"))
+    while not links.isEmpty():
+        ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+        pointers = _checkpoint(
+            links.select(ends.alias("end"))
+            .groupBy(F.col("end.src").alias("node"))
+            .agg(F.min("end.dst").alias("target"))
+            .select("node", F.least("node", "target").alias("target"), F.lit(True).alias("moved"))
         )
-        step = labels.join(offered, "airport_id", "left").select(
-            "airport_id",
-            F.least(F.col("group_id"), F.coalesce(F.col("_offered"), F.col("group_id"))).alias("group_id"),
-            (F.col("_offered") < F.col("group_id")).alias("_changed"),
+        while not pointers.where("moved").isEmpty():
+            rounds.next()
+            further = pointers.select(F.col("node").alias("target"), F.col("target").alias("further"))
+            pointers = _checkpoint(
+                pointers.join(further, "target").select(
+                    "node", F.col("further").alias("target"), (F.col("further") != F.col("target")).alias("moved")
+                )
+            )
+        pointers = pointers.drop("moved")
+        labels = _checkpoint(
+            labels.join(pointers.withColumnRenamed("node", "label"), "label", "left").select(
+                "node", F.coalesce("target", "label").alias("label")
+            )
+        )
+        links = _checkpoint(
+            links.join(pointers.withColumnRenamed("node", "src"), "src")
+            .select(F.col("target").alias("src"), "dst")
+            .join(pointers.withColumnRenamed("node", "dst"), "dst")
+            .where(F.col("src") != F.col("target"))
+            .select("src", F.col("target").alias("dst"))
+            .distinct()
         )
-        step = state.store(step)
-        labels = step.select("airport_id", "group_id")
-        if step.where(F.col("_changed")).isEmpty():
-            break
     return labels
 
 
+def connected_groups(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(airport_id, group_id): airports connected in either direction, labelled by the smallest id of their group."""
+    return component_labels(edges, max_rounds).select(
+        F.col("node").alias("airport_id"), F.col("label").alias("group_id")
+    )
+
+
 def rank_scores(
     route: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-5,
-    max_iterations: int = 500,
+    max_iterations: int | None = None,
 ) -> DataFrame:
     """(airport_id, score): stationary ranking of the directed, weighted route network.
 
@@ -159,8 +195,13 @@ def rank_scores(
     nodes without outgoing weight (needed by the next iteration) come from
     one small aggregate over the stored round. The routes are reduced once to weighted pairs; each
     iteration's scores, one row per node, are stored before the next one
-    starts, so every iteration reads its input once.
+    starts, so every iteration reads its input once. The iteration converges
+    for any damping below one; a caller's ``max_iterations`` raises
+    RuntimeError when it is reached first.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    rounds = _Rounds("ranking", max_iterations)
     pairs = _checkpoint(
         route.where(F.col("src_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull())
         .groupBy(F.col("src_airport_id").alias("src"), F.col("dest_airport_id").alias("dst"))
@@ -185,7 +226,8 @@ def rank_scores(
     sink_mass = counts["sinks"] / n
     state = _AlternatingState(route.sparkSession, "rank-scores")
 
-    for _ in range(max_iterations):
+    while True:
+        rounds.next()
         previous = scores
         incoming = (
             transitions.join(previous, transitions["src"] == previous["airport_id"])
@@ -204,6 +246,5 @@ def rank_scores(
             F.coalesce(F.sum(F.when(F.col("_sink"), F.col("score"))), F.lit(0.0)).alias("sink_mass"),
         ).first()
         sink_mass = summary["sink_mass"]
-        if summary["change"] is not None and summary["change"] < tolerance:
-            break
-    return scores
+        if summary["change"] < tolerance:
+            return scores

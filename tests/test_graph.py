@@ -1,5 +1,6 @@
 """Graph reports against plain-Python brute force on the route tables."""
 
+import random
 from collections import defaultdict, deque
 
 import numpy as np
@@ -105,3 +106,28 @@ def test_many_rounds_on_a_chain(spark):
     assert levels == {i: i - 1 for i in range(1, 13)}
     groups = {r["airport_id"]: r["group_id"] for r in graph.connected_groups(edges).collect()}
     assert groups == {**{i: 1 for i in range(1, 13)}, 20: 20, 21: 20}
+
+
+def test_a_long_chain_with_shuffled_ids_is_one_group_after_few_rounds(spark):
+    ids = list(range(1, 1501))
+    random.Random(5).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    groups = graph.connected_groups(edges, max_rounds=30).collect()
+    assert len(groups) == 1500
+    assert {r["group_id"] for r in groups} == {1}
+
+
+def test_an_unfinished_iteration_raises_instead_of_returning(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        graph.connected_groups(edges, max_rounds=2)
+    routes = spark.createDataFrame([(1, 2), (2, 3), (3, 2)], "src_airport_id long, dest_airport_id long")
+    with pytest.raises(RuntimeError):
+        graph.rank_scores(routes, max_iterations=2)
+
+
+def test_component_labels_of_text_nodes_and_an_empty_table(spark):
+    links = spark.createDataFrame([("b", "a"), ("c", "b"), ("x", "x"), (None, "q")], "src string, dst string")
+    got = {r["node"]: r["label"] for r in graph.component_labels(links).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "x": "x"}
+    assert graph.component_labels(links.limit(0)).count() == 0
