@@ -1,6 +1,6 @@
 """Toxicity scores from a linear classifier over character runs.
 
-A text's features are the character runs of four and five that it holds, letter
+A text's features are the character runs of five and seven that it holds, letter
 case folded. Each feature is scaled by its naive Bayes log-count ratio (how much
 more often toxic texts have it than others), and a logistic regression is fitted
 on the scaled features. Nothing but the text enters a score.
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from aeroframe.llm.tokenizer_spec import sums
 
-RUNS = (4, 5)
-FEATURE_BITS = 18
-SAMPLE_PER_CLASS = 1500
+RUNS = (5, 7)
+FEATURE_BITS = 20
+SAMPLE_PER_CLASS = 1000
+FEWEST_TEXTS = 5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_SPACE = np.uint64(32)
 
 
 def features(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -30,7 +32,9 @@ def features(texts: pa.Array) -> Iterator[np.ndarray]:
     place = np.zeros(1 << FEATURE_BITS, np.int64)
     for text in pc.utf8_lower(pc.fill_null(texts, "")).to_pylist():
         letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        hashed, found = letters, []
+        # Every kind of white space marks the edge of a word alike, also at the ends.
+        letters = np.concatenate([[_SPACE], np.where(letters < _SPACE, _SPACE, letters), [_SPACE]])
+        hashed, found = letters, [letters[:0]]
         for length in range(2, max(RUNS) + 1):
             hashed = hashed[:-1] * _ODD + letters[length - 1 :]
             if length in RUNS:
@@ -54,32 +58,29 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total + self.intercept, -500, 500)))
 
 
-def _fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 150, penalty: float = 1e-3) -> ToxicityModel:
-    """Fits the scaled logistic regression; ``share`` is the share of toxic texts outside the sample."""
+def _fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 60, penalty: float = 1e-4) -> ToxicityModel:
+    """Fits the scaled logistic regression by Adam; ``share`` is the share of toxic texts outside the sample."""
     size = 1 << FEATURE_BITS
     lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-    flat = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-    counts = [np.bincount(flat[np.repeat(toxic == side, lengths)], minlength=size) + 1.0 for side in (False, True)]
-    ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    # Runs that one or two texts hold say nothing about others.
-    ratio[counts[0] + counts[1] < 5] = 0
+    flat = np.concatenate(rows)
+    held = [np.bincount(flat[np.repeat(toxic == side, lengths)], minlength=size) for side in (False, True)]
+    ratio = np.log((held[1] + 1) / (toxic.sum() + 2)) - np.log((held[0] + 1) / ((~toxic).sum() + 2))
+    # A run that only a few texts hold says nothing about others.
+    ratio[held[0] + held[1] < FEWEST_TEXTS] = 0
     keep = ratio[flat] != 0
     lengths, flat = sums(keep, lengths), flat[keep]
-    scale = ratio[flat]
-    importance = np.where(toxic, share / max(toxic.mean(), 1e-9), (1 - share) / max(1 - toxic.mean(), 1e-9)) / len(toxic)
-    weights, intercept = np.zeros(size), float(np.log(share / (1 - share)))
-    # The curvature is at most a quarter of the weighted squared lengths of the rows.
-    rate = 1 / (0.25 * (importance * (sums(scale**2, lengths) + 1)).sum() + penalty)
-    ahead, ahead_intercept = weights, intercept
-    for step in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(sums(ahead[flat] * scale, lengths) + ahead_intercept, -500, 500)))
-        error = importance * (chance - toxic)
-        slope = np.bincount(flat, np.repeat(error, lengths) * scale, size) + penalty * ahead
-        new, new_intercept = ahead - rate * slope, ahead_intercept - rate * error.sum()
-        momentum = step / (step + 3)
-        ahead, ahead_intercept = new + momentum * (new - weights), new_intercept + momentum * (new_intercept - intercept)
-        weights, intercept = new, new_intercept
-    return ToxicityModel((weights * ratio).astype(np.float32), float(intercept))
+    scale = ratio[flat].astype(np.float32)
+    importance = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / len(toxic)
+    # The last place holds the intercept.
+    weights = np.append(np.zeros(size), np.log(share / (1 - share)))
+    mean, square = np.zeros(size + 1), np.zeros(size + 1)
+    for step in range(1, steps + 1):
+        total = sums(weights[flat] * scale, lengths) + weights[-1]
+        error = importance * (1 / (1 + np.exp(-np.clip(total, -500, 500))) - toxic)
+        slope = np.append(np.bincount(flat, np.repeat(error, lengths) * scale, size) + penalty * weights[:-1], error.sum())
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        weights -= 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+    return ToxicityModel((weights[:-1] * ratio).astype(np.float32), float(weights[-1]))
 
 
 def train_toxicity(
@@ -115,7 +116,7 @@ def train_toxicity(
     if not toxic.any() or toxic.all():
         odds = np.log(share / (1 - share)) if 0 < share < 1 else (500.0 if share else -500.0)
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), float(odds))
-    return _fit([np.frombuffer(row["found"], "<i4").astype(np.int64) for row in rows], toxic, share)
+    return _fit([np.frombuffer(row["found"], "<i4") for row in rows], toxic, share)
 
 
 def toxicity_score(docs: DataFrame, text: Column | str, model: ToxicityModel) -> Column:
