@@ -131,6 +131,7 @@ def find_leaks(
     passes = max(1, -(-items.count() // items_per_pass))
     part = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(passes))
     out = []
+    item_kind = items.select("item_id").limit(0).toArrow().schema.field(0).type
     kinds = f"id {docs.schema[id_col].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
     for number in range(passes):
         rows = items.where(part == number).select("item_id", "question", "answer").distinct().collect()
@@ -152,7 +153,7 @@ def find_leaks(
                             key = (block.first + text, item)
                             best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, *shares))
                 texts = pa.array([text for text, _ in best], pa.int64())
-                columns = [batch.column(0).take(texts), pa.array([names[item] for _, item in best])]
+                columns = [batch.column(0).take(texts), pa.array([names[item] for _, item in best], item_kind)]
                 columns += [pa.array([values[i] for values in best.values()], pa.float64()) for i in range(3)]
                 if best:
                     yield pa.RecordBatch.from_arrays(columns, ["id", "item_id", "score", "question_overlap", "answer_overlap"])

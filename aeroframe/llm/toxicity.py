@@ -73,13 +73,14 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 6
     importance = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / len(toxic)
     # The last place holds the intercept.
     weights = np.append(np.zeros(size), np.log(share / (1 - share)))
+    rate = np.append(np.full(size, 0.01), 0.1)
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         total = sums(weights[flat] * scale, lengths) + weights[-1]
         error = importance * (1 / (1 + np.exp(-np.clip(total, -500, 500))) - toxic)
         slope = np.append(np.bincount(flat, np.repeat(error, lengths) * scale, size) + penalty * weights[:-1], error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        weights -= 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+        weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return ToxicityModel((weights[:-1] * ratio).astype(np.float32), float(weights[-1]))
 
 
