@@ -361,6 +361,16 @@ def known_country_airlines(spark: SparkSession, base_dir: str) -> DataFrame:
     return carriers.known_country_airlines(_t(spark, base_dir).raw_airline)
 
 
+def known_name_country_airlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carriers whose country and name, after the marker cleaning, are both known."""
+    return carriers.known_name_country_airlines(_t(spark, base_dir).raw_airline)
+
+
+def renamed_carrier_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All carriers from the SQL view whose id column is named as in the routes."""
+    return views.sql_over_views(spark, views.aviation_views(_t(spark, base_dir)), "SELECT * FROM aline")
+
+
 def active_airlines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Carriers whose activity flag is exactly ``Y``."""
     return carriers.active_airlines(_t(spark, base_dir).airline)

@@ -98,6 +98,12 @@ def known_country_airlines(raw_airline: DataFrame) -> DataFrame:
     return filter_known(cleaned, ["country"]).select("airline_id", "name", "country")
 
 
+def known_name_country_airlines(raw_airline: DataFrame) -> DataFrame:
+    """Carriers whose country and name, after the marker cleaning, are both known."""
+    cleaned = clean_airline_markers(raw_airline)
+    return filter_known(cleaned, ["country", "name"]).select("airline_id", "name", "country")
+
+
 # --------------------------------------------------------------------------
 # Filters and grouping on normalised tables
 # --------------------------------------------------------------------------

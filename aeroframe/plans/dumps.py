@@ -19,16 +19,24 @@ FIELD_NAMES = ["col1", "col2", "col3", "col4", "col5"]
 
 
 def read_dump_files(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:
-    """(dump_id, text) for every file under ``root`` listed in ``index`` by its path relative to ``root``."""
+    """(dump_id, text) for every file under ``root``, matched to ``index`` by its path relative to ``root``.
+
+    A file that the index does not list raises an error when it is read.
+    """
     files = read_whole_texts(spark, root)
     anchor = root.rstrip("/").split("://", 1)[-1]
     if anchor.startswith("file:"):
         anchor = anchor[len("file:"):]
     anchor += "/"
     start = F.locate(anchor, F.col("file_path"))
-    relative = F.substr(F.col("file_path"), start + F.lit(len(anchor)))
+    # Spark reports paths URL-encoded, with a plus sign standing for itself.
+    encoded = F.substr(F.col("file_path"), start + F.lit(len(anchor)))
+    relative = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     keyed = files.where(start > 0).select(relative.alias("path"), "text")
-    return keyed.join(index.select("dump_id", "path"), "path", "inner").select("dump_id", "text")
+    unlisted = F.raise_error(F.concat(F.lit("exported file missing from the index: "), F.col("path")))
+    return keyed.join(index.select("dump_id", "path"), "path", "left").select(
+        F.coalesce("dump_id", unlisted).alias("dump_id"), "text"
+    )
 
 
 def block_fields(block_lines: DataFrame, id_col: str = "dump_id") -> DataFrame:

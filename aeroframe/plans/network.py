@@ -466,8 +466,7 @@ def equipment_lists(route: DataFrame) -> DataFrame:
 def aircraft_type_usage(route: DataFrame, plane: DataFrame) -> DataFrame:
     """Per aircraft code in route equipment: route rows listing it and the matching type names.
 
-    The aircraft-type list is a fixed reference table (a few hundred rows),
-    so its per-code name lists are broadcast to the per-code counts.
+    Both sides have one row per aircraft code when they meet.
     """
     codes = F.array_distinct(F.filter(F.split(F.col("equipment"), " ", -1), lambda x: x != F.lit("")))
     usage = route.select(F.explode(codes).alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("routes"))
@@ -476,7 +475,7 @@ def aircraft_type_usage(route: DataFrame, plane: DataFrame) -> DataFrame:
         .groupBy(F.col("iata").alias("code"))
         .agg(F.array_sort(F.collect_set("name")).alias("type_names"))
     )
-    joined = usage.join(F.broadcast(names), "code", "left")
+    joined = usage.join(names, "code", "left")
     return joined.select(
         "code", "routes", F.coalesce(F.col("type_names"), F.array().cast("array<string>")).alias("type_names")
     )
@@ -536,5 +535,11 @@ def approx_movement_percentiles(route: DataFrame, percentiles=(0.5, 0.9, 0.99),
 
 
 def route_sample(route: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``; repeatable by seed."""
-    return route.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each row of a route table read from files is kept independently with probability ``fraction``.
+
+    The draw is a hash of the seed and the row's place in its file, so the same
+    files and seed give the same rows however the scan is split, and copies of a
+    row are drawn independently.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return route.where(F.pmod(draw, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53))))

@@ -1,3 +1,5 @@
-SELECT a.airline_id, a.name, r.src_airport, COUNT(*) AS departures
-FROM n_airline a JOIN n_route r ON a.airline_id = r.airline_id
-GROUP BY a.airline_id, a.name, r.src_airport HAVING COUNT(*) > 3
+WITH busy AS (
+  SELECT airline_id, src_airport, COUNT(*) AS departures FROM n_route WHERE airline_id IS NOT NULL GROUP BY ALL
+)
+SELECT airline_id, n_airline.name, busy.src_airport, busy.departures
+FROM busy INNER JOIN n_airline USING (airline_id) WHERE busy.departures >= 4

@@ -28,6 +28,10 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A quoted field may hold line breaks of any kind; records end with a line feed.
+# Each file is then read by one task.
+_LINE_BREAKS = {"multiLine": "true", "lineSep": "\n"}
+
 # Source files written by this library or the source system keep NULL as an
 # unquoted empty field and an empty string as a quoted one (""). Spark maps an
 # unquoted empty field to ``nullValue`` and a quoted one to ``emptyValue``;
@@ -49,14 +53,14 @@ def read_airlines(spark: SparkSession, path: str, raw: bool = False) -> DataFram
     ``raw=True`` keeps markers and the id as text; otherwise the records are
     normalised (``\\N`` to NULL, id as bigint).
     """
-    df = spark.read.options(**_SOURCE_OPTIONS).schema(AIRLINE_RAW_SCHEMA).csv(path, header=False)
+    df = spark.read.options(**_SOURCE_OPTIONS, **_LINE_BREAKS).schema(AIRLINE_RAW_SCHEMA).csv(path, header=False)
     return df if raw else normalize_airlines(df)
 
 
 def read_airports(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
     """Headerless airport CSV with a typed schema; unparsable numbers become NULL."""
     df = (
-        spark.read.options(**_SOURCE_OPTIONS)
+        spark.read.options(**_SOURCE_OPTIONS, **_LINE_BREAKS)
         .schema(AIRPORT_SCHEMA)
         .csv(path, header=False, mode="PERMISSIVE")
     )
@@ -77,7 +81,7 @@ def read_planes(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
 
 def read_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Column names from the first line, every column text, no marker turned into NULL."""
-    return _csv(spark, path, header=True, inferSchema=False, sep=sep)
+    return _csv(spark, path, header=True, inferSchema=False, sep=sep, **_LINE_BREAKS)
 
 
 def read_csv_positional(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -8,24 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.sources.tables import AviationTables
 
-# Frequent departures per carrier and source airport, written against the
-# registered views (the carrier view ``aline`` joins routes by airline_id).
+# Who flies often out of where: routes are counted first, so only the busy
+# (carrier, airport) pairs meet the carrier names.
 FREQUENT_DEPARTURES_SQL = """
-SELECT a.airline_id, a.name, r.src_airport, COUNT(*) AS departures
-FROM aline a JOIN route r ON a.airline_id = r.airline_id
-GROUP BY a.airline_id, a.name, r.src_airport
-HAVING COUNT(*) > 3
+WITH busy AS (
+  SELECT airline_id, src_airport, COUNT(*) AS departures
+  FROM route
+  WHERE airline_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT airline_id, aline.name, busy.src_airport, busy.departures
+FROM busy
+INNER JOIN aline USING (airline_id)
+WHERE busy.departures >= 4
 """
 
 
 def aviation_views(tables: AviationTables) -> dict[str, DataFrame]:
     """The normalised tables under their view names.
 
-    ``aline`` is the carrier table under the name SQL written for route
-    joins uses for it; its id column is ``airline_id``, the name routes use.
+    Carriers are offered twice: as ``airline``, whose id column is ``id``, and
+    as ``aline``, where it is ``airline_id`` as in ``route``, so that the two
+    join by column name.
     """
     return {
-        "airline": tables.airline,
+        "airline": tables.airline.withColumnRenamed("airline_id", "id"),
         "airport": tables.airport,
         "route": tables.route,
         "plane": tables.plane,

@@ -48,6 +48,16 @@ def test_movement_percentiles_are_near_rank(tables):
         assert positions and min(abs(i - target) for i in positions) <= 0.01 * n
 
 
+def test_sample_does_not_depend_on_file_splits(spark, tables, scratch_dir):
+    tables.raw_route.repartition(6).write.parquet(f"{scratch_dir}/route")
+    before, found = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    for size in ("20000", "10000000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(sorted(network.route_sample(spark.read.parquet(f"{scratch_dir}/route"), 0.1, 42).collect(), key=repr))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found[0] == found[1] != []
+
+
 def test_sample_is_repeatable_and_sized(tables):
     raw = tables.raw_route
     n = raw.count()
