@@ -122,44 +122,54 @@ class _Rounds:
         self.done += 1
 
 
+def _lowest_near(links: DataFrame, steps: int = 3) -> DataFrame:
+    """(node, target): the smallest node within ``steps`` links of every node of ``links`` (src, dst)."""
+    ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    links = links.select(ends.alias("end")).select(F.col("end.src").alias("node"), F.col("end.dst").alias("other"))
+    near = links.groupBy("node").agg(F.min(F.least("node", "other")).alias("target"))
+    for _ in range(steps - 1):
+        near = links.join(near.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("target").alias("target"))
+    return near
+
+
+def _jump(pointers: DataFrame, steps: int = 3) -> DataFrame:
+    """Moves every pointer ``steps`` pointers further; ``moved`` tells whether the last step still led on."""
+    out = pointers.select("node", "target")
+    for _ in range(steps):
+        further = pointers.select(F.col("node").alias("target"), F.col("target").alias("further"))
+        moved = (F.col("further") != F.col("target")).alias("moved")
+        out = out.join(further, "target").select("node", F.col("further").alias("target"), moved)
+    return out
+
+
 def component_labels(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, label): the connected components of undirected ``links`` (src, dst), labelled by their smallest node.
 
     Nodes may be of any type that can be ordered. Each pass points every node
-    at its smallest neighbour, lets the pointers jump to their target's target
-    until all reach a local minimum, and contracts the links to those minima.
-    The jumps and the passes both grow with the logarithm of a component's
-    longest path. A node with many links is reduced by partial minima; in the
-    joins it stands on one side only, where adaptive execution can split it.
+    at the smallest node a few links away, lets the pointers jump to their
+    target's target until all reach a local minimum, and contracts the links to
+    those minima. The jumps and the passes both grow with the logarithm of a
+    component's longest path, and a star takes one pass. A node with many links
+    is reduced by partial minima; in the joins it stands on one side only,
+    where adaptive execution can split it.
 
     It runs until no link is left. ``max_rounds`` limits the number of stored
-    rounds; passing it raises RuntimeError.
+    jumps; passing it raises RuntimeError.
     """
     rounds = _Rounds("component labelling", max_rounds)
     links = _checkpoint(links.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     labels = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("label", F.col("node"))
     links = links.where(F.col("src") != F.col("dst"))
     while not links.isEmpty():
-        ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-        pointers = _checkpoint(
-            links.select(ends.alias("end"))
-            .groupBy(F.col("end.src").alias("node"))
-            .agg(F.min("end.dst").alias("target"))
-            .select("node", F.least("node", "target").alias("target"), F.lit(True).alias("moved"))
-        )
-        while not pointers.where("moved").isEmpty():
+        pointers = _checkpoint(_lowest_near(links))
+        while True:
             rounds.next()
-            further = pointers.select(F.col("node").alias("target"), F.col("target").alias("further"))
-            pointers = _checkpoint(
-                pointers.join(further, "target").select(
-                    "node", F.col("further").alias("target"), (F.col("further") != F.col("target")).alias("moved")
-                )
-            )
+            pointers = _checkpoint(_jump(pointers))
+            if pointers.where("moved").isEmpty():
+                break
         pointers = pointers.drop("moved")
-        labels = _checkpoint(
-            labels.join(pointers.withColumnRenamed("node", "label"), "label", "left").select(
-                "node", F.coalesce("target", "label").alias("label")
-            )
+        labels = labels.join(pointers.withColumnRenamed("node", "label"), "label", "left").select(
+            "node", F.coalesce("target", "label").alias("label")
         )
         links = _checkpoint(
             links.join(pointers.withColumnRenamed("node", "src"), "src")
@@ -169,7 +179,7 @@ def component_labels(links: DataFrame, max_rounds: int | None = None) -> DataFra
             .select("src", F.col("target").alias("dst"))
             .distinct()
         )
-    return labels
+    return _checkpoint(labels)
 
 
 def connected_groups(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
