@@ -34,7 +34,9 @@ from aeroframe.operators.tables import materialize
 SHINGLE_WORDS = 5
 BANDS = 16
 BAND_ROWS = 4
+# Leaders of a band in the first pass, and how many more in every pass after it.
 LEADERS = 2
+MORE_LEADERS = 8
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[words.Block, np.ndarray, np.ndarray]]:
@@ -79,18 +81,15 @@ def _band_keys(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).view(np.int64)))
 
 
-def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingles of each pair of texts, computed exactly."""
-    keys, owners, totals = [], [], []
-    for side in (left, right):
-        found = [(elements, text + block.first) for block, elements, text in shingles(side)]
-        elements, text = (np.concatenate(x) for x in zip(*found, strict=True))
-        once, text = occurrences(elements, text)
-        keys.append(words.mix(once + words.mix(text.astype(np.uint64))))
-        owners.append(text)
-        totals.append(np.bincount(text, minlength=len(side)))
-    shared = np.bincount(owners[0][np.isin(keys[0], keys[1], assume_unique=True)], minlength=len(left))
-    return shared / np.maximum(totals[0] + totals[1] - shared, 1)
+def _occurrence_hashes(texts: pa.Array) -> pa.Array:
+    """Per text, one number for every occurrence of a shingle; equal texts have equal sets of numbers."""
+    out, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for block, elements, owner in shingles(texts):
+        once, owner = occurrences(elements, owner)
+        out.append(once[np.argsort(owner, kind="stable")])
+        sizes.append(np.bincount(owner, minlength=block.texts))
+    offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(out).view(np.int64)))
 
 
 def _text_key(text: Column) -> Column:
@@ -109,20 +108,25 @@ def _signed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, f"id {kind}, key binary, bands array<bigint>")
 
 
-def _linked(pairs: DataFrame, pool: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (src, dst) whose texts in ``pool`` (key, text) reach the threshold."""
+def _with_shingles(texts: DataFrame) -> DataFrame:
+    """(key, shingles) of every row of ``texts`` (key, text)."""
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                alike = similarity(batch.column("left"), batch.column("right")) >= threshold
-                yield batch.select(["src", "dst"]).filter(pa.array(alike))
+            columns = [batch.column("key"), _occurrence_hashes(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "shingles"])
+
+    return texts.select("key", "text").mapInArrow(extract, "key binary, shingles array<bigint>")
+
 
+def _compared(pairs: DataFrame, pool: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (src, dst), with ``alike`` telling whether their texts' ``shingles`` in ``pool`` reach the threshold."""
+    shared = F.size(F.array_intersect("left", "right"))
     return (
-        pairs.join(pool.select(F.col("key").alias("src"), F.col("text").alias("left")), "src")
-        .join(pool.select(F.col("key").alias("dst"), F.col("text").alias("right")), "dst")
-        .select("src", "dst", "left", "right")
-        .mapInArrow(check, "src binary, dst binary")
+        pairs.join(pool.select(F.col("key").alias("src"), F.col("shingles").alias("left")), "src")
+        .join(pool.select(F.col("key").alias("dst"), F.col("shingles").alias("right")), "dst")
+        .withColumn("shared", shared)
+        .select("src", "dst", (F.col("shared") / (F.size("left") + F.size("right") - F.col("shared")) >= threshold).alias("alike"))
     )
 
 
@@ -144,24 +148,18 @@ def near_duplicate_groups(
     )
     bands = distinct.select("key", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = materialize(bands.join(shared, "band"), "band-members")
-    central = members.groupBy("key").agg(F.sum("members").alias("weight"))
-    members = materialize(
-        members.drop("members").join(central, "key").withColumn("group", F.col("key")), "band-members"
-    )
+    central = bands.join(shared, "band").groupBy("key").agg(F.sum("members").alias("weight"), F.collect_list("band").alias("bands"))
+    central = materialize(central, "band-members")
+    members = central.select(F.explode("bands").alias("band"), "key", "weight", F.col("key").alias("group"))
     chosen = distinct.join(central, "key", "left_semi")
-    pool = materialize(
-        texts.join(chosen, texts["id"].eqNullSafe(chosen["id"]) & (texts["key"] == chosen["key"]), "left_semi")
-        .select("key", "text")
-        .dropDuplicates(["key"]),
-        "candidate-texts",
-    )
+    candidates = texts.join(chosen, texts["id"].eqNullSafe(chosen["id"]) & (texts["key"] == chosen["key"]), "left_semi")
+    pool = materialize(_with_shingles(candidates.dropDuplicates(["key"])), "candidate-shingles")
 
     labels = None
-    links: list[DataFrame] = []
-    checked: list[DataFrame] = []
+    compared: list[DataFrame] = []
     while True:
-        place = F.pmod(F.xxhash64("key", F.lit(len(checked))), F.lit(LEADERS * (1 + len(checked))))
+        places = LEADERS + MORE_LEADERS * len(compared)
+        place = F.pmod(F.xxhash64("key", F.lit(len(compared))), F.lit(places))
         leaders = members.groupBy("band", place.alias("place")).agg(
             F.max_by(F.struct(F.col("key").alias("leader"), F.col("group").alias("led")), F.struct("weight", "key")).alias("top")
         )
@@ -171,14 +169,12 @@ def near_duplicate_groups(
             .select(F.least("key", "leader").alias("src"), F.greatest("key", "leader").alias("dst"))
             .distinct()
         )
-        for earlier in checked:
-            pairs = pairs.join(earlier, ["src", "dst"], "left_anti")
-        checked.append(materialize(pairs, "candidate-pairs"))
-        found = materialize(_linked(checked[-1], pool, threshold), "links")
-        if found.isEmpty():
+        if compared:
+            pairs = pairs.join(reduce(DataFrame.unionByName, compared), ["src", "dst"], "left_anti")
+        compared.append(materialize(_compared(pairs, pool, threshold), "compared-pairs"))
+        if compared[-1].where("alike").isEmpty():
             break
-        links.append(found)
-        labels = component_labels(reduce(DataFrame.unionByName, links))
+        labels = component_labels(reduce(DataFrame.unionByName, compared).where("alike"))
         members = members.drop("group").join(labels.select(F.col("node").alias("key"), "label"), "key", "left")
         members = members.select("band", "key", "weight", F.coalesce("label", "key").alias("group"))
         open_bands = members.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -91,12 +92,13 @@ def test_near_duplicates_match_brute_force(spark):
                 copy[at] = "changed"
             texts.append(" ".join(copy))
     texts += ODD_TEXTS
-    arrow = pa.array([text or "" for text in texts])
+    words = [(text or "").split() for text in texts]
+    shingles = [Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) for w in words]
     group = list(range(len(texts)))
     for i in range(len(texts)):
-        alike = near_duplicates.similarity(pa.array([arrow[i].as_py()] * len(texts)), arrow)
         for j in range(len(texts)):
-            if alike[j] >= 0.8 or (texts[i] or "") == (texts[j] or ""):
+            alike = words[i] and words[j] and (shingles[i] & shingles[j]).total() >= 0.8 * (shingles[i] | shingles[j]).total()
+            if alike or (texts[i] or "") == (texts[j] or ""):
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
     found = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
     assert {row["id"]: row["group_id"] for row in found} == dict(enumerate(group))
