@@ -160,12 +160,16 @@ def near_duplicate_groups(
     while True:
         places = LEADERS + MORE_LEADERS * len(compared)
         place = F.pmod(F.xxhash64("key", F.lit(len(compared))), F.lit(places))
-        leaders = members.groupBy("band", place.alias("place")).agg(
-            F.max_by(F.struct(F.col("key").alias("leader"), F.col("group").alias("led")), F.struct("weight", "key")).alias("top")
-        )
+        top = F.max_by(F.struct(F.col("key").alias("leader"), F.col("group").alias("led")), F.struct("weight", "key"))
+        leaders = members.groupBy("band", place.alias("place")).agg(top.alias("top"))
+        leaders = leaders.groupBy("band").agg(F.collect_list("top").alias("leaders"))
+        # A member meets the same leaders in many bands; each of them is listed once before pairs are formed.
+        others = F.filter("leaders", lambda leader: leader["led"] != F.col("group"))["leader"]
         pairs = (
-            members.join(leaders.select("band", "top.*"), "band")
-            .where(F.col("group") != F.col("led"))
+            members.join(leaders, "band")
+            .groupBy("key")
+            .agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("leaders"))
+            .select("key", F.explode("leaders").alias("leader"))
             .select(F.least("key", "leader").alias("src"), F.greatest("key", "leader").alias("dst"))
             .distinct()
         )
