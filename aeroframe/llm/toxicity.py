@@ -23,6 +23,7 @@ RUNS = (5, 7)
 FEATURE_BITS = 20
 SAMPLE_PER_CLASS = 1000
 FEWEST_TEXTS = 5
+BLOCK_TEXTS = 250
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.uint64(32)
 
@@ -61,27 +62,39 @@ class ToxicityModel:
 def _fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 60, penalty: float = 1e-4) -> ToxicityModel:
     """Fits the scaled logistic regression by Adam; ``share`` is the share of toxic texts outside the sample."""
     size = 1 << FEATURE_BITS
-    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-    flat = np.concatenate(rows)
-    held = [np.bincount(flat[np.repeat(toxic == side, lengths)], minlength=size) for side in (False, True)]
+    held = np.zeros((2, size))
+    for row, side in zip(rows, toxic.astype(int), strict=True):
+        held[side, row] += 1
     ratio = np.log((held[1] + 1) / (toxic.sum() + 2)) - np.log((held[0] + 1) / ((~toxic).sum() + 2))
     # A run that only a few texts hold says nothing about others.
     ratio[held[0] + held[1] < FEWEST_TEXTS] = 0
-    keep = ratio[flat] != 0
-    lengths, flat = sums(keep, lengths), flat[keep]
-    scale = ratio[flat].astype(np.float32)
+    kept = np.flatnonzero(ratio)
+    number = np.zeros(size, np.int32)
+    number[kept] = np.arange(len(kept))
+    # Texts are taken in blocks, so that no step holds a value for every feature of every text.
+    blocks = []
+    for begin in range(0, len(rows), BLOCK_TEXTS):
+        used = [number[row[ratio[row] != 0]] for row in rows[begin : begin + BLOCK_TEXTS]]
+        blocks.append((slice(begin, begin + len(used)), np.concatenate(used), np.fromiter(map(len, used), np.int64, len(used))))
+    ratio, size = ratio[kept], len(kept)
     importance = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / len(toxic)
     # The last place holds the intercept.
     weights = np.append(np.zeros(size), np.log(share / (1 - share)))
     rate = np.append(np.full(size, 0.01), 0.1)
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        total = sums(weights[flat] * scale, lengths) + weights[-1]
-        error = importance * (1 / (1 + np.exp(-np.clip(total, -500, 500))) - toxic)
-        slope = np.append(np.bincount(flat, np.repeat(error, lengths) * scale, size) + penalty * weights[:-1], error.sum())
+        slope = np.append(penalty * weights[:-1], 0.0)
+        for texts, flat, lengths in blocks:
+            scale = ratio[flat]
+            total = sums(weights[flat] * scale, lengths) + weights[-1]
+            error = importance[texts] * (1 / (1 + np.exp(-np.clip(total, -500, 500))) - toxic[texts])
+            slope[:-1] += np.bincount(flat, np.repeat(error, lengths) * scale, size)
+            slope[-1] += error.sum()
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-    return ToxicityModel((weights[:-1] * ratio).astype(np.float32), float(weights[-1]))
+    scaled = np.zeros(1 << FEATURE_BITS, np.float32)
+    scaled[kept] = weights[:-1] * ratio
+    return ToxicityModel(scaled, float(weights[-1]))
 
 
 def train_toxicity(
