@@ -37,7 +37,6 @@ RECOMMENDED_CONF = {
 }
 
 MB = 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * MB) -> dict[str, str]:
@@ -47,12 +46,10 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
     would leave cores idle), and the initial shuffle partition count is large
     enough that each holds about that much, at least three waves of tasks;
     adaptive execution then coalesces small partitions and splits skewed ones.
-    The count is capped at ``MAX_SHUFFLE_PARTITIONS``, beyond which map-output
-    bookkeeping on the driver costs more than larger partitions do.
     """
     per_core = max(input_bytes // max(total_cores, 1), 1)
     split = max(16 * MB, min(target_partition_bytes, per_core))
-    shuffle = min(MAX_SHUFFLE_PARTITIONS, max(3 * total_cores, input_bytes // target_partition_bytes))
+    shuffle = max(3 * total_cores, input_bytes // target_partition_bytes)
     return {
         "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.shuffle.partitions": str(shuffle),

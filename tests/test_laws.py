@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aeroframe.operators.tables import drop_duplicate_rows
 from aeroframe.plans import carriers, network
 from aeroframe.sources.tables import AviationTables
 from support import data_dir
@@ -37,9 +38,8 @@ def test_pairs_per_country_sum_to_pairing_rows(t):
 
 
 def test_distinct_routes_cover_every_row(t):
-    d = t.raw_route.dropDuplicates()
-    assert d.count() == t.raw_route.distinct().count()
-    assert t.raw_route.exceptAll(t.raw_route).count() == 0
+    d = drop_duplicate_rows(t.raw_route)
+    assert d.count() == t.raw_route.distinct().count() < t.raw_route.count()
     assert t.raw_route.subtract(d).count() == 0
 
 

@@ -1,15 +1,15 @@
 """Session helpers: partition sizing and the shared work folder."""
 
-from aeroframe.session import MAX_SHUFFLE_PARTITIONS, MB, checkpoint_root, scale_settings, work_dir
+from aeroframe.session import MB, checkpoint_root, scale_settings, work_dir
 
 
-def test_scale_settings_grow_with_input_and_stay_bounded():
+def test_scale_settings_keep_partitions_near_their_target_size():
     small = scale_settings(5 * MB, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(small["spark.sql.files.maxPartitionBytes"]) == 16 * MB
     large = scale_settings(100 * 1024**4, 8000)
     assert int(large["spark.sql.files.maxPartitionBytes"]) == 128 * MB
-    assert int(large["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert int(large["spark.sql.shuffle.partitions"]) == 819_200
     mid = scale_settings(1024**4, 800)
     assert int(mid["spark.sql.shuffle.partitions"]) == 8192
 
