@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.operators.tables import materialize, numbered_first_n
@@ -159,28 +159,28 @@ def carrier_hub_dependence(route: DataFrame) -> DataFrame:
 
     The busiest airport of a carrier has the most of its movements
     (departures plus arrivals, a self-loop counting twice), ties broken by
-    the smaller code. Routes are reduced once to (carrier, source,
-    destination) counts and stored; the per-carrier hub is an arg-max by
-    ``min_by`` over (carrier, code) totals, and the touching rows are summed
-    from the stored pairs, so neither step gathers a carrier in one task.
+    the smaller code. Routes are reduced once to totals per carrier and code,
+    and a carrier's totals to partial results before they meet, so no step
+    gathers a carrier's routes in one task.
     """
-    pairs = materialize(
+
+    def end(code: str, movements: int, rows: int) -> Column:
+        return F.struct(F.col(code).alias("code"), F.lit(movements).alias("movements"), F.lit(rows).alias("rows"))
+
+    both = F.array(end("src_airport", 1, 1), end("dest_airport", 1, 0))
+    ends = F.when(F.col("src_airport") == F.col("dest_airport"), F.array(end("src_airport", 2, 1))).otherwise(both)
+    per_code = (
         route.where(F.col("airline_id").isNotNull())
-        .groupBy("airline_id", "src_airport", "dest_airport")
-        .agg(F.count(F.lit(1)).alias("n")),
-        "carrier-pairs",
+        .select("airline_id", F.explode(ends).alias("end"))
+        .groupBy("airline_id", F.col("end.code").alias("hub"))
+        .agg(F.sum("end.movements").alias("hub_movements"), F.count(F.lit(1)).alias("hub_routes"), F.sum("end.rows").alias("rows"))
     )
-    ends = pairs.select("airline_id", F.explode(F.array("src_airport", "dest_airport")).alias("code"), "n")
-    per_code = ends.where(F.col("code").isNotNull()).groupBy("airline_id", "code").agg(F.sum("n").alias("movements"))
-    hubs = per_code.groupBy("airline_id").agg(
-        F.min_by(F.col("code"), F.struct(-F.col("movements"), F.col("code"))).alias("hub"),
-        F.max("movements").alias("hub_movements"),
-    )
-    touches = (F.col("src_airport") == F.col("hub")) | (F.col("dest_airport") == F.col("hub"))
-    joined = pairs.join(hubs, "airline_id", "inner")
-    out = joined.groupBy("airline_id", "hub", "hub_movements").agg(
-        F.sum("n").cast("bigint").alias("routes"),
-        F.sum(F.when(touches, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("hub_routes"),
+    order = F.when(F.col("hub").isNotNull(), F.struct(-F.col("hub_movements"), F.col("hub")))
+    out = (
+        per_code.groupBy("airline_id")
+        .agg(F.min_by(F.struct("hub", "hub_movements", "hub_routes"), order).alias("top"), F.sum("rows").alias("routes"))
+        .where(F.col("top").isNotNull())
+        .select("airline_id", "top.*", "routes")
     )
     return out.select(
         "airline_id", "hub", F.col("hub_movements").cast("bigint").alias("hub_movements"), "routes", "hub_routes",
