@@ -14,6 +14,9 @@ steps, each a distributed table:
 4. Pairs are checked exactly on the shingles of the whole texts, and links are
    joined into groups. Passes with new leaders follow, over the bands whose
    members are still in different groups, until a pass finds no new link.
+5. Leaders join most of a family, but not two texts that are only like each
+   other. So the texts of the bands that still hold different groups are joined
+   on their rarest shingles, which finds every link left between the groups.
 """
 
 from __future__ import annotations
@@ -130,6 +133,39 @@ def _compared(pairs: DataFrame, pool: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _pairs_between_groups(members: DataFrame, pool: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (src, dst) of ``members`` in different groups whose texts can reach the threshold, each once.
+
+    The shingles of every text are put in the same order, those of the fewest
+    texts first. Behind the first shingle that two texts share, both need as
+    many more as the threshold asks them to share, so only a text's first
+    shingles have to be joined. Shingles found in one group only are left out,
+    as no pair between groups shares them.
+    """
+    texts = pool.join(members.select("key", "group").distinct(), "key")
+    listed = texts.select("key", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    spread = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("group").alias("a"), F.max("group").alias("b"))
+    ordered = (
+        listed.join(spread.where("a != b").select("shingle", "texts"), "shingle")
+        .groupBy("key", "group", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+        .select("key", "group", "size", F.size("common").alias("count"), F.posexplode("common").alias("place", "entry"))
+        .select("key", "group", "size", F.col("entry.shingle").alias("shingle"), (F.col("count") - F.col("place")).alias("left"))
+    )
+    # Texts of sizes a and b reach the threshold if they share this part of a + b; the margin is for rounding.
+    part, margin = threshold / (1 + threshold), 1e-6
+    first = materialize(ordered.where(F.col("left") >= threshold * F.col("size") - margin), "rarest-shingles")
+    a, b = first.alias("a"), first.where(F.col("left") >= 2 * part * F.col("size") - margin).alias("b")
+    # The second text is the smaller one, which has to share more of its shingles.
+    close = (
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.group") != F.col("b.group"))
+        & (F.struct("a.size", "a.key") > F.struct("b.size", "b.key"))
+        & (F.least("a.left", "b.left") >= part * (F.col("a.size") + F.col("b.size")) - margin)
+    )
+    return a.join(b, close).select(F.col("a.key").alias("src"), F.col("b.key").alias("dst")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8
 ) -> DataFrame:
@@ -184,6 +220,10 @@ def near_duplicate_groups(
         open_bands = members.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
         members = materialize(members.join(open_bands, "band", "left_semi"), "band-members")
 
+    compared.append(materialize(_compared(_pairs_between_groups(members, pool, threshold), pool, threshold), "compared-pairs"))
+    if not compared[-1].where("alike").isEmpty():
+        labels = component_labels(reduce(DataFrame.unionByName, compared).where("alike"))
+
     if labels is None:
         groups = distinct.select("key", "id", F.col("key").alias("group"))
     else:

@@ -105,6 +105,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert sum(row["first"] for row in found) == len(set(group))
 
 
+def test_near_duplicates_in_a_large_band_of_other_texts(spark):
+    # Made-up texts with 176 common words and 24 others; each of the last pairs shares 4 of those, which makes it alike.
+    common = [f"common{i}" for i in range(176)]
+    texts = [" ".join([*common, *(f"own{i}x{j}" for j in range(24))]) for i in range(400)]
+    pairs = [" ".join([*common, *(f"pair{i // 2}x{j}" for j in range(4)), *(f"half{i}x{j}" for j in range(20))]) for i in range(40)]
+    found = near_duplicates.near_duplicate_groups(documents(spark, [*texts, *pairs])).collect()
+    assert {row["id"]: row["group_id"] for row in found} == {i: i - i % 2 if i >= 400 else i for i in range(440)}
+
+
 def test_leaked_items_are_found_and_shared_phrases_are_not(spark):
     words = [f"word{i}" for i in range(400)]
     items = [(i, " ".join(words[i * 20 : i * 20 + 18]), f"answer{i} word1 word2") for i in range(20)]
