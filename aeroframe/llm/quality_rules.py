@@ -2,7 +2,9 @@
 
 Fixed lower limits (``base_failed``) catch texts that are too short or mostly
 repeated. All other limits come from quantile sketches of each group: a text is
-kept if its measures lie within the usual range of its language and source.
+kept if its measures lie within the usual range of its language and source. As
+a source may hold much junk, a range is measured from the half of the texts on the
+other side of the median, and is never wider than that of the whole language.
 """
 
 from __future__ import annotations
@@ -21,14 +23,16 @@ SYMBOLS = words.byte_set(b"#*$%&|<>")
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # Measure: (expression over the counts, lower side checked, slack). The slack is
-# what a measure may differ from its group's quartiles in any case, so that a
+# what a measure may differ from its group's median in any case, so that a
 # group of very uniform texts does not reject a text for one odd character.
+# Measures without a lower side are shares, which are comparable across languages.
 MEASURES = {
     "word_length": ("word_chars / n_words", True, 1.5),
     "symbol_share": ("n_symbols / n_words", False, 0.1),
     "repeat_share": ("n_repeat_words / n_words", False, 0.3),
 }
-SPREADS = 4.0
+# How many times the distance from the median to a quartile a measure may lie beyond the median.
+SPREADS = 9.0
 
 
 def count_measures(texts: pa.Array) -> list[np.ndarray]:
@@ -81,19 +85,43 @@ def text_measures(text: Column | str) -> Column:
 
 
 def _limits(measured: DataFrame, groups: list[str]) -> DataFrame:
-    """Per group, the lowest and highest value allowed of each measure, from mergeable quantile sketches."""
+    """Per group, the lowest and highest value allowed of each measure, from mergeable quantile sketches.
+
+    The sketches of the groups are merged into those of wider groups, by all but
+    the last column and so on up to the whole corpus, whose limits hold too.
+    """
     sketches = measured.where("NOT base_failed").groupBy(*groups).agg(
         *[F.kll_sketch_agg_double(F.expr(f"CAST({value} AS DOUBLE)")).alias(name) for name, (value, _, _) in MEASURES.items()]
     )
-    columns = []
-    for name, (_, lower, slack) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.lit(SPREADS) * (high - low) + F.lit(slack)
-        columns += [
-            (low - reach if lower else F.lit(float("-inf"))).alias(f"{name}_min"),
-            (high + reach).alias(f"{name}_max"),
-        ]
-    return sketches.select(*groups, *columns)
+    sketches = materialize(sketches, "quality-sketches")
+    limits = sketches.select(*groups)
+    allowed = {name: (F.lit(float("-inf")), F.lit(float("inf"))) for name in MEASURES}
+    for depth in range(len(groups) + 1):
+        keys = [f"wide_{depth}_{group}" for group in groups[:depth]]
+        wide = sketches.groupBy(*[F.col(group).alias(key) for group, key in zip(groups[:depth], keys, strict=True)])
+        wide = wide.agg(*[F.kll_merge_agg_double(name).alias(name) for name in MEASURES])
+        ranges = []
+        for name, (_, lower, slack) in MEASURES.items():
+            # The length of words differs too much between languages for a limit of the whole corpus.
+            if lower and groups and not depth:
+                continue
+            low, middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5, 0.75))
+            least = middle - SPREADS * (high - middle) - slack if lower else F.lit(float("-inf"))
+            most = middle + SPREADS * (middle - low) + slack
+            ranges.append(F.struct(least.alias("least"), middle.alias("middle"), most.alias("most")).alias(f"{name}_{depth}"))
+            own, (bottom, top) = F.col(f"{name}_{depth}"), allowed[name]
+            # A group that is itself unusual, as one of mostly junk, says nothing about its better texts.
+            usual = own["middle"].between(bottom, top)
+            allowed[name] = (
+                F.when(usual, F.greatest(bottom, own["least"])).otherwise(bottom),
+                F.when(usual, F.least(top, own["most"])).otherwise(top),
+            )
+        same = F.lit(True)
+        for group, key in zip(groups[:depth], keys, strict=True):
+            same = same & F.col(group).eqNullSafe(F.col(key))
+        limits = limits.join(wide.select(*keys, *ranges), same)
+    columns = [side.alias(f"{name}_{end}") for name, sides in allowed.items() for side, end in zip(sides, ("min", "max"), strict=True)]
+    return limits.select(*groups, *columns)
 
 
 def quality_verdicts(
@@ -103,8 +131,9 @@ def quality_verdicts(
 
     ``base_failed`` marks texts of fewer than 50 words and texts with more than
     half of their words in repeated three-word runs. The other texts set the
-    limits of their group and are kept within them. NULL counts as an empty
-    text, and NULL group values form a group.
+    limits of their group and are kept within them. ``groups`` goes from the
+    widest column to the narrowest. NULL counts as an empty text, and NULL group
+    values form a group.
     """
     keys = [f"group_{i}" for i in range(len(groups))]
     named = [F.col(group).alias(key) for group, key in zip(groups, keys, strict=True)]

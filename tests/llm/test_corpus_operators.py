@@ -167,6 +167,19 @@ def test_quality_verdicts_follow_the_group(spark):
     assert found[41]["n_repeat_words"] == 90 and found[41]["base_failed"]
 
 
+def test_quality_limits_hold_in_sources_with_much_junk(spark):
+    # Made-up texts: junk with a symbol after every word is 40 % of one source and 70 % of another.
+    draw = random.Random(1)
+    rows = []
+    for source, junk in (("clean", 0), ("mixed", 40), ("mostly junk", 70)):
+        for i in range(100):
+            words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(80)]
+            rows.append((len(rows), (" # " if i < junk else " ").join(words), "en", source, i >= junk))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, good boolean")
+    found = quality_rules.quality_verdicts(docs).collect()
+    assert {row["id"]: row["kept"] for row in found} == {row[0]: row[4] for row in rows}
+
+
 def test_shards_hold_every_row_once_and_repeat_with_the_seed(spark, scratch_dir):
     docs = documents(spark, [*mixed_texts(200), *ODD_TEXTS])
     runs = []
