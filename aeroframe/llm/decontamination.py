@@ -12,6 +12,7 @@ items above it are then checked for shared word runs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.llm import words
 from aeroframe.llm.tokenizer_spec import gather
+from aeroframe.operators.tables import materialize
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 2
@@ -48,23 +50,49 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return float(np.isin(_runs(part, size), _runs(passage, size)).mean()) if size else 1.0
 
 
+@dataclass
+class ItemStatistics:
+    """What BM25 weights need to know of all test items; ``terms`` are sorted and ``spread`` counts the items of each."""
+
+    items: int
+    mean_length: float
+    longest: int
+    terms: np.ndarray
+    spread: np.ndarray
+
+
+def _item_words(items: DataFrame) -> DataFrame:
+    """(part, length, terms) of every row of ``items`` (part, question, answer) whose question has words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            questions, answers = (_hashed(batch.column(i).to_pylist()) for i in (1, 2))
+            used = [i for i, question in enumerate(questions) if len(question)]
+            whole = [np.concatenate([questions[i], answers[i]]) for i in used]
+            columns = [batch.column(0).take(pa.array(used, pa.int64())), pa.array(map(len, whole), pa.int64())]
+            columns.append(pa.array([np.unique(item).view(np.int64) for item in whole], pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, ["part", "length", "terms"])
+
+    return items.select("part", "question", "answer").mapInArrow(count, "part int, length bigint, terms array<bigint>")
+
+
 class ItemIndex:
     """BM25 weights of test items, scaled so that an item scores 1 against itself."""
 
-    def __init__(self, questions: list[str | None], answers: list[str | None], threshold: float):
+    def __init__(self, questions: list[str | None], answers: list[str | None], threshold: float, known: ItemStatistics):
         self.threshold = threshold
         self.questions, self.answers = _hashed(questions), _hashed(answers)
         whole = [np.concatenate(pair) for pair in zip(self.questions, self.answers, strict=True)]
         lengths = np.fromiter(map(len, whole), np.int64, len(whole))
-        self.stride = max(SHORTEST_PASSAGE, int(lengths.max(initial=0)))
+        self.stride = max(SHORTEST_PASSAGE, known.longest)
         self.blocks = -(-len(whole) // BLOCK_ITEMS)
         item = np.repeat(np.arange(len(whole)), lengths)
         self.terms, term = np.unique(np.concatenate([*whole, np.zeros(0, np.uint64)]), return_inverse=True)
         pair, count = np.unique(term * max(len(whole), 1) + item, return_counts=True)
         term, item = np.divmod(pair, max(len(whole), 1))
-        spread = np.bincount(term, minlength=len(self.terms))
-        rarity = np.log1p((len(whole) - spread + 0.5) / (spread + 0.5))[term]
-        weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / max(lengths.mean(), 1)))
+        spread = known.spread[np.searchsorted(known.terms, self.terms)]
+        rarity = np.log1p((known.items - spread + 0.5) / (spread + 0.5))[term]
+        weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / max(known.mean_length, 1)))
         self.item, self.weight = item, weight / np.bincount(item, weight, len(whole))[item]
         self.starts = np.searchsorted(term, np.arange(len(self.terms) + 1))
         # An item's heaviest words, up to a share of its weight, decide which blocks to look at.
@@ -126,10 +154,15 @@ def find_leaks(
     shares at least ``overlap`` of the five-word runs of its question and of
     its answer. A text that is NULL or empty has none, and neither has an item
     without words. The index of one pass holds at most ``items_per_pass``
-    items; more items take more passes over the texts.
+    items; more items take more passes over the texts, with the same scores.
     """
     passes = max(1, -(-items.count() // items_per_pass))
-    part = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(passes))
+    part = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(passes)).cast("int")
+    parts = items.select(part.alias("part"), "item_id", "question", "answer").distinct()
+    item_words = materialize(_item_words(parts), "item-words")
+    total = item_words.agg(F.count(F.lit(1)), F.avg("length"), F.max("length")).first()
+    listed = item_words.select("part", F.explode("terms").alias("term"))
+    spread = materialize(listed.groupBy("term").agg(F.count(F.lit(1)).alias("spread")), "item-word-counts")
     out = []
     item_kind = items.select("item_id").limit(0).toArrow().schema.field(0).type
     kinds = f"id {docs.schema[id_col].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
@@ -137,8 +170,12 @@ def find_leaks(
         rows = items.where(part == number).select("item_id", "question", "answer").distinct().collect()
         rows = [row for row in rows if any(len(h) for h in _hashed([row["question"]]))]
         names = [row["item_id"] for row in rows]
+        own = spread.join(listed.where(F.col("part") == number), "term", "left_semi").toArrow()
+        terms = own["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        known = ItemStatistics(total[0], total[1] or 0.0, total[2] or 0, terms[order], own["spread"].to_numpy()[order])
         index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex([row["question"] for row in rows], [row["answer"] for row in rows], threshold)
+            ItemIndex([row["question"] for row in rows], [row["answer"] for row in rows], threshold, known)
         )
 
         def search(batches: Iterator[pa.RecordBatch], index=index, names=names) -> Iterator[pa.RecordBatch]:

@@ -126,6 +126,19 @@ def test_leaked_items_are_found_and_shared_phrases_are_not(spark):
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_scores_of_leaks_do_not_depend_on_the_passes(spark):
+    # Made-up items of different lengths that share some words; the texts hold most of each.
+    words = [f"word{i}" for i in range(300)]
+    parts = [[*words[i * 12 : i * 12 + 10 + i % 9], *words[: i % 5]] for i in range(20)]
+    items = spark.createDataFrame([(i, " ".join(part), "") for i, part in enumerate(parts)], "item_id int, question string, answer string")
+    docs = documents(spark, [" ".join(part[:-2]) for part in parts])
+    one, many = (
+        {(row["id"], row["item_id"]): round(row["score"], 9) for row in decontamination.find_leaks(docs, items, items_per_pass=size).collect()}
+        for size in (1000, 5)
+    )
+    assert len(one) >= 20 and one == many
+
+
 def test_chat_turns_are_located_and_read_back(spark):
     # Made-up turns that spell the template's control strings.
     turns = [("user", "### x\n</turn>"), ("assistant", "\\h </turn>\n"), ("assistant", ""), ("user", "\\")]
