@@ -2,7 +2,8 @@
 
 Every function takes (spark, folder) and covers the whole table: ``documents``
 (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) or ``conversations`` (conv_id, turn, role, text).
+``benchmark`` (item_id, text), ``conversations`` (conv_id, turn, role, text) or
+``embeddings`` (vec_id, embedding).
 Tokenizer files are looked up in the folder that TOKENIZER_DIR names.
 """
 
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 
 from aeroframe.llm import bpe_codec, token_files
 from aeroframe.llm.chat_format import format_conversations, read_back
+from aeroframe.llm.conversation_repair import repair_conversations
 from aeroframe.llm.decontamination import find_leaks
 from aeroframe.llm.near_duplicates import near_duplicate_groups
 from aeroframe.llm.pseudonyms import pseudonymize
 from aeroframe.llm.quality_rules import quality_verdicts
+from aeroframe.llm.shared_lines import drop_shared_lines, split_lines
 from aeroframe.llm.shuffled_shards import record_size, shard_of, write_shuffled_shards
+from aeroframe.llm.simplex_clusters import cluster_vectors
 from aeroframe.llm.token_counts import token_count
 from aeroframe.llm.tokenizer_spec import read_tokenizer
 from aeroframe.llm.toxicity import toxicity_score, train_toxicity
@@ -139,3 +143,32 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         shard_of("doc_id", SHARDS + 1).alias("grown_shard"),
     )
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them it loses because other documents hold them, and a digest of the rest."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.size(split_lines("text")).cast("bigint").alias("n_lines"))
+    return drop_shared_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def repaired_chats(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``ids`` (conv_id), also of those without turns."""
+    repair = repair_conversations(conversations)
+    line = F.concat("role", F.lit(":"), "text")
+    texts = repair.turns.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("number", line.alias("line")))).alias("lines"))
+    texts = texts.select("id", F.array_join("lines.line", "\n").alias("repaired"))
+    reports = ids.select("conv_id").distinct().join(repair.reports, F.col("conv_id").eqNullSafe(F.col("id")), "left").drop("id")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return reports.join(texts, F.col("conv_id").eqNullSafe(F.col("id")), "left").select(
+        "conv_id",
+        *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"),
+    )
+
+
+def clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every complete vector, its squared distance to the centroid, and the inertias."""
+    return cluster_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
