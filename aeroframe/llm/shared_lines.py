@@ -15,7 +15,6 @@ compressed bitmap for each document that loses lines, from which
 
 from __future__ import annotations
 
-import string
 import zlib
 from collections.abc import Iterator
 from itertools import chain, compress, repeat
@@ -27,11 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aeroframe.llm import words
 from aeroframe.operators.tables import materialize
 
-SPACES = "\t\n\v\f\r "
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
+SEEDS = (np.uint64(1), np.uint64(2))
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 
 
 def split_lines(text: Column | str) -> Column:
@@ -43,18 +44,40 @@ def _text_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def _long_lines(texts: pa.Array, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """(number of the text, number of the line in it, two hashes of its content) of all long lines, block by block."""
+    for block in words.blocks(texts):
+        found = words.lines(block)
+        # Lines without the white space at both ends; a blank line ends where it begins.
+        solid = np.flatnonzero(~words.SPACES[block.data])
+        first, last = np.searchsorted(solid, found.starts), np.searchsorted(solid, found.ends)
+        filled = np.flatnonzero(first < last)
+        starts, ends = solid[first[filled]], solid[last[filled] - 1] + 1
+        characters = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
+        long = characters[ends] - characters[starts] >= min_chars
+        at = filled[long]
+        spans = words.Pieces(starts[long], ends[long], found.bounds)
+        lowered = words.Block(block.first, LOWER_CASE[block.data], block.begins, block.ends)
+        text = found.text_of()[at]
+        yield block.first + text, at - found.bounds[text], [words.hashes(lowered, spans, seed) for seed in SEEDS]
+
+
 def long_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
     """(hash_a, hash_b, id, text_hash, line) of every line with at least ``min_chars`` characters.
 
-    Two independent 64-bit hashes stand for the line's content, so that
+    Two unrelated 64-bit hashes stand for the line's content, so that
     different lines do not meet even among trillions.
     """
-    rows = docs.select(
-        F.col(id_col).alias("id"), _text_hash(F.col(text_col)).alias("text_hash"), F.posexplode(split_lines(text_col)).alias("line", "value")
-    )
-    rows = rows.withColumn("value", F.btrim("value", F.lit(SPACES))).where(F.char_length("value") >= min_chars)
-    key = F.translate("value", string.ascii_uppercase, string.ascii_lowercase)
-    return rows.select(F.xxhash64(key).alias("hash_a"), F.xxhash64(F.lit(1), key).alias("hash_b"), "id", "text_hash", "line")
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, line, hashed in _long_lines(batch.column("text"), min_chars):
+                columns = [*(pa.array(h.view(np.int64)) for h in hashed), *(batch.column(c).take(pa.array(text)) for c in ("id", "text_hash"))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(line.astype(np.int32))], ["hash_a", "hash_b", "id", "text_hash", "line"])
+
+    rows = docs.select(F.col(id_col).alias("id"), _text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(extract, f"hash_a bigint, hash_b bigint, id {kind}, text_hash bigint, line int")
 
 
 def _changes(*columns: pa.Array) -> np.ndarray:

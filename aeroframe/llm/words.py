@@ -118,12 +118,12 @@ def lines(block: Block) -> Pieces:
     return Pieces(starts, ends, np.append(np.searchsorted(starts, block.begins), len(starts)))
 
 
-def hashes(block: Block, spans: Pieces) -> np.ndarray:
-    """A 64-bit hash of every piece's bytes, eight bytes at a time."""
+def hashes(block: Block, spans: Pieces, seed: np.uint64 = _MIX) -> np.ndarray:
+    """A 64-bit hash of every piece's bytes, eight bytes at a time; other seeds give unrelated hashes."""
     padded = np.concatenate([block.data, np.zeros(8, np.uint8)])
     eight = np.ndarray(len(block.data), dtype="<u8", buffer=padded, strides=(1,))
     lengths = spans.ends - spans.starts
-    out = mix(lengths.astype(np.uint64) + _MIX)
+    out = mix(lengths.astype(np.uint64) + seed)
     left = np.flatnonzero(lengths > 0)
     at = 0
     while len(left):
