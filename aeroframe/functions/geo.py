@@ -15,4 +15,5 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     half_dlat = (F.radians(lat2) - F.radians(lat1)) / 2
     half_dlon = (F.radians(lon2) - F.radians(lon1)) / 2
     a = F.pow(F.sin(half_dlat), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(half_dlon), 2)
-    return F.lit(2 * radius) * F.asin(F.sqrt(a))
+    # Rounding can lift the value for opposite points above 1.
+    return F.lit(2 * radius) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))

@@ -2,7 +2,8 @@
 
 ``base_dir`` is a folder of aviation tables stored as Parquet
 (``airline.parquet``, ``airport.parquet``, ``route.parquet``,
-``plane.parquet``, ``route_dumps.parquet``). Each function reads what it
+``plane.parquet``, ``plane_specs.parquet``, ``route_snapshots.parquet``,
+``route_dumps.parquet``). Each function reads what it
 needs, lazily, and returns the report as a DataFrame without running it.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators import graph
 from aeroframe.operators.blocks import extract_marked_blocks, split_lines
-from aeroframe.plans import activity, carriers, geography, network
+from aeroframe.plans import activity, aircraft, carriers, curation, geography, network, snapshots
 from aeroframe.sources import ingest, views, writers
 from aeroframe.sources.tables import AviationTables
 from aeroframe.session import work_dir
@@ -441,6 +442,64 @@ def airline_airports_matched(spark: SparkSession, base_dir: str) -> DataFrame:
     return carriers.airline_airports_matched(t.raw_airline, t.raw_airport)
 
 
+# Snapshots of the route table --------------------------------------------------------------------
+
+
+def route_service_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the periods in which each carrier served each airport pair as a new table, and reads it back."""
+    out = work_dir(spark, "service-periods")
+    writers.write_table(snapshots.route_service_periods(_t(spark, base_dir).route_snapshots), out)
+    return spark.read.parquet(out)
+
+
+def seasonal_route_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routes that each carrier added or dropped from one snapshot to the next."""
+    return snapshots.seasonal_route_changes(_t(spark, base_dir).route_snapshots)
+
+
+def carrier_seat_kilometres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each carrier's own capacity in seat-kilometres per snapshot, beside that of the same day a year before."""
+    t = _t(spark, base_dir)
+    return aircraft.carrier_seat_kilometres(t.route_snapshots, t.airport, t.plane, t.plane_specs)
+
+
+# Aircraft on routes ------------------------------------------------------------------------------
+
+
+def airport_seat_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seats departing from and arriving at each airport code, and rows of unknown capacity."""
+    t = _t(spark, base_dir)
+    return aircraft.airport_seat_capacity(t.route, t.plane, t.plane_specs)
+
+
+def routes_beyond_aircraft_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-stop routes longer than the range of every aircraft type listed for them."""
+    t = _t(spark, base_dir)
+    return aircraft.routes_beyond_aircraft_range(t.route, t.airport, t.plane, t.plane_specs)
+
+
+def nearest_alternate_airport(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest other airport of every airport, as the alternate for a diversion."""
+    return geography.nearest_alternate_airport(_t(spark, base_dir).airport)
+
+
+# Curated tables ----------------------------------------------------------------------------------
+
+
+def curated_route_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the distinct routes with known carriers and airports, and apart from them the others; returns the former."""
+    t = _t(spark, base_dir)
+    curated, _ = curation.curate_routes(t.route, t.airline, t.airport, work_dir(spark, "curated-routes"))
+    return curated
+
+
+def exported_route_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the records of the exported files and their malformed lines, and compares the services with the routes."""
+    t = _t(spark, base_dir)
+    records, _ = curation.load_exported_records(t.route_dumps, work_dir(spark, "exported-records"))
+    return curation.reconcile_exported_services(records, t.route)
+
+
 # Exported text files ---------------------------------------------------------------------------
 
 

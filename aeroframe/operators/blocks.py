@@ -71,6 +71,7 @@ def extract_marked_blocks(
     start: str = DUMP_BLOCK_START,
     end: str = DUMP_BLOCK_END,
     which: str = "last",
+    opening_line: bool = True,
 ) -> DataFrame:
     """Lines of the marked blocks of each document.
 
@@ -78,6 +79,7 @@ def extract_marked_blocks(
     document; ``which="all"`` gives ``(id, block_no, line_no, value)`` for
     every block, numbered from 1 in file order. Values are trimmed of spaces,
     tabs and carriage returns; line numbers are positions in the file.
+    ``opening_line=False`` leaves out the line that opens each block.
     """
     if which not in ("last", "all"):
         raise ValueError("which must be 'last' or 'all'")
@@ -97,7 +99,7 @@ def extract_marked_blocks(
         ).withColumn("block_no", (F.col("_block_pos") + 1).cast("int"))
         keep = [id_col, "block_no"]
 
-    first = F.col("_span.start")
+    first = F.col("_span.start") + F.lit(0 if opening_line else 1)
     count = F.col("_span.stop") - first + 1
     exploded = spans.select(
         *keep, first.alias("_first"), F.posexplode(F.slice("_lines", first, count)).alias("_pos", "_value")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeroframe.operators.nearest import nearest_on_sphere
 from aeroframe.operators.tables import materialize, numbered_first_n
 from aeroframe.plans.network import airport_movements, route_lengths_km
 
@@ -186,3 +187,12 @@ def carrier_hub_dependence(route: DataFrame) -> DataFrame:
         "airline_id", "hub", F.col("hub_movements").cast("bigint").alias("hub_movements"), "routes", "hub_routes",
         (F.col("hub_routes") / F.col("routes")).alias("hub_share"),
     )
+
+
+def nearest_alternate_airport(airport: DataFrame) -> DataFrame:
+    """(airport_id, alternate_id, distance_km): the nearest other airport of each, to divert to.
+
+    Only records of type ``airport`` with coordinates take part; ties go to the smaller id.
+    """
+    usable = airport.where(F.col("type") == "airport").select(F.col("airport_id").alias("id"), "latitude", "longitude")
+    return nearest_on_sphere(usable).select(F.col("id").alias("airport_id"), F.col("other_id").alias("alternate_id"), "distance_km")

@@ -19,6 +19,8 @@ and a few hub airports and big carriers hold a large share of it:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -386,20 +388,19 @@ def country_route_matrix(route: DataFrame, airport: DataFrame) -> DataFrame:
     )
 
 
-def route_lengths_km(route: DataFrame, airport: DataFrame) -> DataFrame:
-    """Great-circle length of every route row whose ends resolve to airports with coordinates."""
+def route_lengths_km(route: DataFrame, airport: DataFrame, keep: Sequence[str] = ("airline", "airline_id")) -> DataFrame:
+    """Great-circle length of every route row whose ends resolve to airports with coordinates, with the columns ``keep``."""
     coords = airport.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "airport_id", "latitude", "longitude"
     )
     src = coords.select(F.col("airport_id").alias("src_airport_id"), F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1"))
     dest = coords.select(F.col("airport_id").alias("dest_airport_id"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"))
-    legs = route.select("airline", "airline_id", "src_airport_id", "dest_airport_id").where(
+    legs = route.select(*keep, "src_airport_id", "dest_airport_id").where(
         F.col("src_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull()
     )
     joined = legs.join(src, "src_airport_id", "inner").join(dest, "dest_airport_id", "inner")
     return joined.select(
-        "airline",
-        "airline_id",
+        *keep,
         "src_airport_id",
         "dest_airport_id",
         haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("distance_km"),

@@ -38,6 +38,19 @@ n_route AS (
          NULLIF(equipment, chr(92) || 'N') AS equipment
   FROM route
 ),
+n_snapshot AS (
+  SELECT snapshot_date,
+         NULLIF(airline, chr(92) || 'N') AS airline,
+         CASE WHEN regexp_matches(CAST(airline_id AS VARCHAR), '^[+-]?[0-9]+$') THEN TRY_CAST(airline_id AS BIGINT) END AS airline_id,
+         NULLIF(src_airport, chr(92) || 'N') AS src_airport,
+         CASE WHEN regexp_matches(CAST(src_airport_id AS VARCHAR), '^[+-]?[0-9]+$') THEN TRY_CAST(src_airport_id AS BIGINT) END AS src_airport_id,
+         NULLIF(dest_airport, chr(92) || 'N') AS dest_airport,
+         CASE WHEN regexp_matches(CAST(dest_airport_id AS VARCHAR), '^[+-]?[0-9]+$') THEN TRY_CAST(dest_airport_id AS BIGINT) END AS dest_airport_id,
+         NULLIF(codeshare, chr(92) || 'N') AS codeshare,
+         CASE WHEN regexp_matches(CAST(stops AS VARCHAR), '^[+-]?[0-9]+$') THEN TRY_CAST(stops AS INTEGER) END AS stops,
+         NULLIF(equipment, chr(92) || 'N') AS equipment
+  FROM route_snapshots
+),
 n_plane AS (
   SELECT NULLIF(name, chr(92) || 'N') AS name,
          NULLIF(iata, chr(92) || 'N') AS iata,

@@ -62,8 +62,7 @@ def normalize_airports(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def normalize_routes(raw: DataFrame) -> DataFrame:
-    """Route rows: ids as bigint and stops as int from text or integers, ``\\N`` as NULL."""
+def _route_columns(raw: DataFrame) -> list[F.Column]:
     types = _types(raw)
     cols = []
     for name in ROUTE_COLUMNS:
@@ -73,7 +72,17 @@ def normalize_routes(raw: DataFrame) -> DataFrame:
             cols.append(integer_or_null(name, types[name], "int").alias(name))
         else:
             cols.append(_text(raw, name))
-    return raw.select(*cols)
+    return cols
+
+
+def normalize_routes(raw: DataFrame) -> DataFrame:
+    """Route rows: ids as bigint and stops as int from text or integers, ``\\N`` as NULL."""
+    return raw.select(*_route_columns(raw))
+
+
+def normalize_route_snapshots(raw: DataFrame) -> DataFrame:
+    """Dated route rows: the date of their snapshot, then the route's columns as in ``normalize_routes``."""
+    return raw.select("snapshot_date", *_route_columns(raw))
 
 
 def normalize_planes(raw: DataFrame) -> DataFrame:

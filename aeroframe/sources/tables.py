@@ -16,6 +16,7 @@ from aeroframe.sources.normalize import (
     normalize_airlines,
     normalize_airports,
     normalize_planes,
+    normalize_route_snapshots,
     normalize_routes,
 )
 
@@ -51,6 +52,10 @@ class AviationTables:
     def route_dumps(self) -> DataFrame:
         return self.read("route_dumps")
 
+    @cached_property
+    def plane_specs(self) -> DataFrame:
+        return self.read("plane_specs")
+
     @cached_property
     def airline(self) -> DataFrame:
         return normalize_airlines(self.raw_airline)
@@ -66,3 +71,7 @@ class AviationTables:
     @cached_property
     def plane(self) -> DataFrame:
         return normalize_planes(self.raw_plane)
+
+    @cached_property
+    def route_snapshots(self) -> DataFrame:
+        return normalize_route_snapshots(self.read("route_snapshots"))

@@ -24,6 +24,18 @@ def write_parquet(df: DataFrame, path: str, cols: Sequence[str]) -> None:
     df.select(*cols).write.mode("errorifexists").parquet(path)
 
 
+def write_divided(df: DataFrame, path: str, flag: str) -> tuple[DataFrame, DataFrame]:
+    """Write the rows in one pass as two tables under a new folder, divided by the boolean column ``flag``.
+
+    Returns the rows where it is true and the rows where it is false, read back
+    without that column from ``<path>/<flag>=true`` and ``<path>/<flag>=false``.
+    """
+    df.write.mode("errorifexists").partitionBy(flag).parquet(path)
+    # The schema is given, so that a table without rows can be read too.
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.where(F.col(flag)).drop(flag), stored.where(~F.col(flag)).drop(flag)
+
+
 def delimited_line(df: DataFrame, sep: str = ",", null_as: str = MISSING_MARKER) -> F.Column:
     """All columns joined by ``sep``, NULL written as ``null_as``, no quoting.
 

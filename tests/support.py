@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("airline", "airport", "route", "plane", "route_dumps")
+TABLES = ("airline", "airport", "route", "plane", "route_dumps", "route_snapshots", "plane_specs")
 
 
 def data_dir(sf: str) -> str:

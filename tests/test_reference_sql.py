@@ -17,6 +17,8 @@ REPORTS = [
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_") and has_reference_sql(name)
 ]
+# Sums of fractions depend on their order; the others are compared to nine decimals.
+DECIMALS = {"airport_seat_capacity": 5, "carrier_seat_kilometres": 2}
 
 
 def test_most_reports_have_reference_sql():
@@ -30,4 +32,4 @@ def test_report_matches_reference_sql(spark, name, sf):
     df = getattr(jobs, name)(spark, base)
     cols, ref = duckdb_rows(base, reference_sql(name))
     assert df.columns == cols
-    assert_same_rows(df.collect(), ref)
+    assert_same_rows(df.collect(), ref, DECIMALS.get(name, 9))
