@@ -18,12 +18,11 @@ from aeroframe.sources.readers import read_whole_texts
 FIELD_NAMES = ["col1", "col2", "col3", "col4", "col5"]
 
 
-def read_dump_files(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:
-    """(dump_id, text) for every file under ``root``, matched to ``index`` by its path relative to ``root``.
+def keyed_by_index(files: DataFrame, root: str, index: DataFrame) -> DataFrame:
+    """(dump_id, text) of ``files`` (file_path, text) below ``root``, matched to ``index`` by their path relative to it.
 
     A file that the index does not list raises an error when it is read.
     """
-    files = read_whole_texts(spark, root)
     anchor = root.rstrip("/").split("://", 1)[-1]
     if anchor.startswith("file:"):
         anchor = anchor[len("file:"):]
@@ -39,6 +38,11 @@ def read_dump_files(spark: SparkSession, root: str, index: DataFrame) -> DataFra
     )
 
 
+def read_dump_files(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:
+    """(dump_id, text) for every file under ``root``, matched to ``index`` as in ``keyed_by_index``."""
+    return keyed_by_index(read_whole_texts(spark, root), root, index)
+
+
 def block_fields(block_lines: DataFrame, id_col: str = "dump_id") -> DataFrame:
     """Each block line split at every comma into its first five fields (missing ones NULL)."""
     return split_to_columns(block_lines, "value", FIELD_NAMES, ",", keep=[id_col, "line_no"])

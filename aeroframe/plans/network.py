@@ -163,18 +163,20 @@ def rare_departures(route: DataFrame, airline: DataFrame, fewer_than: int = 2) -
 
 
 def destination_summary(route: DataFrame) -> DataFrame:
-    """Per destination: greatest carrier code and route count, largest count first."""
-    summary = route.groupBy("dest_airport").agg(
-        F.max("airline").alias("max_airline"), F.count("dest_airport").alias("routes")
-    )
+    """Per destination: greatest carrier code and route count, largest count first.
+
+    Spark sorts its input to take the maximum of a text, so the routes are
+    counted per pair of codes first, which needs no sort.
+    """
+    counts = route.groupBy("dest_airport", "airline").agg(F.count("dest_airport").alias("n"))
+    summary = counts.groupBy("dest_airport").agg(F.max("airline").alias("max_airline"), F.sum("n").alias("routes"))
     return sort_by_measure(summary, "routes")
 
 
 def airline_summary(route: DataFrame) -> DataFrame:
-    """Per carrier code: greatest destination code and non-NULL destination count, largest first."""
-    summary = route.groupBy("airline").agg(
-        F.max("dest_airport").alias("max_dest"), F.count("dest_airport").alias("routes")
-    )
+    """Per carrier code: greatest destination code and non-NULL destination count, largest first; counted as in ``destination_summary``."""
+    counts = route.groupBy("airline", "dest_airport").agg(F.count("dest_airport").alias("n"))
+    summary = counts.groupBy("airline").agg(F.max("dest_airport").alias("max_dest"), F.sum("n").alias("routes"))
     return sort_by_measure(summary, "routes")
 
 

@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeroframe.operators.blocks import extract_marked_blocks
+from aeroframe.plans.dumps import keyed_by_index
 
 
 def dump_file_stream(
-    spark: SparkSession, input_path: str, index: DataFrame, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, index: DataFrame, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """(dump_id, text): one row per arriving file, read whole, keyed through the index of file names."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    """(dump_id, text): one row per file arriving anywhere below ``root``, read whole, keyed through ``index`` by its relative path."""
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(input_path)
-    named = files.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-        F.col("value").alias("text"),
-    )
-    return named.join(index.select("file_name", "dump_id"), "file_name", "inner").select("dump_id", "text")
+    files = reader.load(root).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
+    return keyed_by_index(files, root, index)
 
 
 def start_marked_blocks(

@@ -1,6 +1,7 @@
 """Record blocks, lines and fields of exported text files."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from aeroframe.operators.blocks import extract_marked_blocks, split_lines
 from aeroframe.plans.dumps import block_fields
@@ -67,21 +68,24 @@ def test_dump_files_are_read_whole_and_keyed_by_index(spark, scratch_dir):
     from aeroframe.plans.dumps import marked_block_fields, read_dump_files
 
     root = os.path.join(scratch_dir, "exports")
-    # Made-up export files in nested folders; one has no block, one is not in the index.
+    # Made-up export files in nested folders, two of them with the same name; one has no block.
     files = {
         "2019/a.txt": "# note\ndata\nAL,AAA,BBB,0,P1\r\n#--------------------\n",
         "2020/b.txt": "no block here\n",
-        "2020/c.txt": "data\nx\n",
+        "2020/a.txt": "data\nx\n",
+        "2020 + 1/100 % über.txt": "data\ny\n",
     }
     for rel, text in files.items():
         os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
         with open(os.path.join(root, rel), "w", newline="") as fh:
             fh.write(text)
-    index = spark.createDataFrame([(1, "2019/a.txt"), (2, "2020/b.txt")], "dump_id long, path string")
+    index = spark.createDataFrame(list(enumerate(files)), "dump_id long, path string")
     docs = read_dump_files(spark, root, index)
-    assert sorted((r["dump_id"], r["text"]) for r in docs.collect()) == [(1, files["2019/a.txt"]), (2, files["2020/b.txt"])]
-    fields = sorted(tuple(r) for r in marked_block_fields(docs).collect())
-    assert fields == [(1, 2, "data", None, None, None, None), (1, 3, "AL", "AAA", "BBB", "0", "P1")]
+    assert sorted((r["dump_id"], r["text"]) for r in docs.collect()) == list(enumerate(files.values()))
+    fields = sorted(tuple(r) for r in marked_block_fields(docs).where("dump_id = 0").collect())
+    assert fields == [(0, 2, "data", None, None, None, None), (0, 3, "AL", "AAA", "BBB", "0", "P1")]
+    with pytest.raises(SparkRuntimeException, match="missing from the index: 2020/a.txt"):
+        read_dump_files(spark, root, index.where("dump_id != 2")).collect()
 
 
 def _python_blocks(text, start="data", end="#" + "-" * 20):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from aeroframe.plans import carriers, network
+from aeroframe.plans import carriers, geography, network
 from fixtures import Golden
 
 
@@ -166,3 +166,81 @@ def test_cleaning_is_idempotent(g, fn):
 def test_fill_defaults_is_idempotent(g):
     once = carriers.fill_unknown_defaults(g.raw_airport)
     assert sorted(carriers.fill_unknown_defaults(once).collect()) == sorted(once.collect())
+
+
+def test_counts_per_end(g):
+    assert rows(network.departures_per_airport(g.route), "code", "departures") == [("AAA", 4), ("BBB", 3), ("XXX", 1)]
+    arrivals = [("AAA", 2), ("BBB", 3), ("CCC", 1), ("KDDD", 1), ("XXX", 1)]
+    assert rows(network.arrivals_per_airport(g.route), "code", "arrivals") == arrivals
+
+
+def test_served_airports_match_by_iata_only(g):
+    assert rows(network.airports_served_by_iata(g.airport, g.route), "airport_id") == [(1,), (2,), (3,)]
+
+
+def test_active_and_known_carriers(g):
+    assert rows(carriers.active_airlines(g.airline), "airline_id") == [(1,), (2,), (4,), (5,)]
+    assert rows(carriers.known_country_airlines(g.raw_airline), "airline_id") == [(i,) for i in "1235678"]
+
+
+def test_distinct_airport_names_drop_repeats(g):
+    out = rows(carriers.distinct_airport_names(g.airport.union(g.airport)), "name", "country")
+    want = [('"Dale, North"', "Ostia"), ("Ash Intl", "Norland"), ("Bay Field", "Norland"), ("Cove Strip", "Sudria"), ("Edge Pad", "Ostia")]
+    assert out == want
+
+
+def test_regex_rules_replace_inside_their_own_column(g):
+    out = {r["airline_id"]: r for r in carriers.regex_replace_codes(g.raw_airline).collect()}
+    assert (out["2"]["icao_na"], out["2"]["iata_dash"], out["2"]["iata_null"]) == ("unknown", "unknown", "-")
+    assert (out["1"]["icao_na"], out["1"]["iata_dash"], out["1"]["iata_null"]) == ("ALD", "AL", "AL")
+
+
+def test_callsign_fill_rates(g):
+    out = {r["country"]: (r["filled"], r["with_country"], r["pct"]) for r in carriers.callsign_fill_rate_by_country(g.airline).collect()}
+    assert out == {"Norland": (2, 2, 100.0), "Sudria": (0, 1, 0.0), "Westmark": (4, 4, 100.0), None: (1, 0, None)}
+
+
+def test_carrier_network_summary_counts_pairs_and_airports(g):
+    columns = ["airline_id", "routes", "pairs", "airports", "direct_routes", "codeshare_routes"]
+    assert rows(network.carrier_network_summary(g.route, g.airline), *columns) == [(1, 4, 3, 4, 3, 1), (2, 1, 1, 2, 1, 0), (3, 1, 1, 2, 1, 0)]
+
+
+def test_competitors_per_pair_ignore_unknown_carriers(g):
+    out = rows(network.competing_carriers_per_pair(g.route), "src_airport", "dest_airport", "routes", "carriers")
+    assert out == [
+        ("AAA", "BBB", 2, 1), ("AAA", "CCC", 1, 1), ("AAA", "KDDD", 1, 1), ("BBB", "AAA", 2, 2), ("BBB", "XXX", 1, 0), ("XXX", "BBB", 1, 0),
+    ]
+
+
+def test_routes_between_countries(g):
+    out = rows(network.country_route_matrix(g.route, g.airport), "src_country", "dest_country", "routes", "carriers")
+    assert out == [("Norland", "Norland", 4, 3), ("Norland", "Ostia", 1, 1), ("Norland", "Sudria", 1, 1)]
+    reach = rows(geography.country_connectivity(g.route, g.airport), "country", "countries_reached", "routes", "international_routes")
+    assert reach == [("Norland", 2, 6, 2)]
+
+
+def test_codes_shared_by_carriers_and_by_aircraft(g):
+    assert carriers.shared_airline_codes(g.airline).count() == 0
+    twice = g.airline.unionAll(g.airline.where("airline_id = 1"))
+    assert rows(carriers.shared_airline_codes(twice), "iata", "carriers", "active_carriers") == [("AL", 2, 2)]
+    assert rows(carriers.shared_plane_codes(g.plane), "iata", "types", "names") == [("P01", 2, ["Heron 100", "Heron 100 (long wing)"])]
+
+
+def test_carrier_route_lengths_along_the_equator(spark):
+    # A degree of the equator is 111.195 km to the metre.
+    airport = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 0.0, -1.0)], "airport_id long, latitude double, longitude double")
+    route = spark.createDataFrame(
+        [("AA", 7, 1, 2), ("AA", 7, 2, 1), ("AA", 7, 1, 3), ("AA", 7, 1, 9)], "airline string, airline_id long, src_airport_id long, dest_airport_id long"
+    )
+    out = geography.carrier_route_lengths(route, airport).first()
+    assert (out["airline_id"], out["routes"]) == (7, 3)
+    assert (out["total_km"], out["mean_km"]) == (pytest.approx(333.585), pytest.approx(111.195))
+
+
+def test_summaries_keep_null_codes(g, spark):
+    # A made-up route row without a destination.
+    lone = spark.createDataFrame([("AL", 1, "AAA", 1, None, None, "", 0, "P01")], g.route.schema)
+    route = g.route.unionAll(lone)
+    by_destination = rows(network.destination_summary(route).where("dest_airport is null"), "max_airline", "routes")
+    assert by_destination == [("AL", 0)]
+    assert rows(network.airline_summary(route).where("airline = 'AL'"), "max_dest", "routes") == [("KDDD", 4)]

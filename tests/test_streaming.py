@@ -64,10 +64,11 @@ def test_marked_blocks_stream_processes_each_file_once(spark, scratch_dir):
     os.makedirs(src)
     out = os.path.join(scratch_dir, "out")
     ckpt = os.path.join(scratch_dir, "ckpt")
-    # Made-up export files.
-    texts = {"a.txt": "x\ndata\nA,B\n#--------------------\n", "b.txt": "data 1\r\nC\r\n", "c.txt": "no block\n"}
-    index = spark.createDataFrame([(i, name) for i, name in enumerate(texts)], "dump_id long, file_name string")
-    for name in ("a.txt", "b.txt"):
+    # Made-up export files, two of them with the same name in different folders.
+    texts = {"1/a +%é.txt": "x\ndata\nA,B\n#--------------------\n", "2/a +%é.txt": "data 1\r\nC\r\n", "c.txt": "no block\n"}
+    index = spark.createDataFrame([(i, name) for i, name in enumerate(texts)], "dump_id long, path string")
+    for name in list(texts)[:2]:
+        os.makedirs(os.path.dirname(os.path.join(src, name)))
         with open(os.path.join(src, name), "w", newline="") as fh:
             fh.write(texts[name])
     dump_streams.start_marked_blocks(spark, src, index, out, ckpt).awaitTermination()
