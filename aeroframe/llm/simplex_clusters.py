@@ -94,7 +94,10 @@ def nearest(rows: np.ndarray, apexes: np.ndarray, centroids: np.ndarray, centroi
     heights = 2 * np.outer(apexes[:, -1], centroid_apexes[:, -1])
     closest, farthest = flat - heights, flat + heights
     room = MARGIN * (lengths + 1)
-    possible = closest - room <= (farthest + room).min(axis=1, keepdims=True)
+    # One full comparison, with the centroid that promises most, tightens the limit set by the upper bounds.
+    promising = ((rows - centroids[closest.argmin(axis=1)]) ** 2).sum(axis=1)
+    limit = np.minimum((farthest + room).min(axis=1), promising)
+    possible = closest - room <= limit[:, None]
     row, centroid = np.nonzero(possible)
     exact = ((rows[row] - centroids[centroid]) ** 2).sum(axis=1)
     starts = np.flatnonzero(np.diff(row, prepend=-1))
