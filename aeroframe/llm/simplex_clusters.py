@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.operators.tables import materialize
 
-PIVOTS = 12
+PIVOTS = 40
 # Components are limited to this, so that squared distances fit 64 bits.
 LARGEST = 1 << 24
 # A pivot must lie this far, as a share of the widest distance, outside the span of the pivots before it.
