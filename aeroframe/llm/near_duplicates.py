@@ -7,14 +7,12 @@ steps, each a distributed table:
 1. Equal texts become one entry, so thousands of copies cost no more than one.
 2. Each entry gets a signature of 64 coordinates, cut into 16 bands of 4. Two
    texts with similarity 0.8 share at least one band with a chance of 0.9998.
-3. Within a band, members are compared with a few leaders: the texts that
-   share the most bands with others, which in a family of edited copies are the
-   ones that the rest was copied from. So pairs grow with the members of a
-   band, not with their square.
-4. Pairs are checked exactly on the shingles of the whole texts, and links are
-   joined into groups. Passes with new leaders follow, over the bands whose
-   members are still in different groups, until a pass finds no new link.
-5. Leaders join most of a family, but not two texts that are only like each
+3. Within a band, members are compared with one leader: the text that shares
+   the most bands with others, which in a family of edited copies is the one
+   that the rest was copied from. So pairs grow with the members of a band, not
+   with their square. They are checked exactly on the shingles of the whole
+   texts, and links are joined into groups.
+4. Leaders join most of a family, but not two texts that are only like each
    other. So the texts of the bands that still hold different groups are joined
    on their rarest shingles, which finds every link left between the groups.
 """
@@ -22,7 +20,6 @@ steps, each a distributed table:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +34,6 @@ from aeroframe.operators.tables import materialize
 SHINGLE_WORDS = 5
 BANDS = 16
 BAND_ROWS = 4
-# Leaders of a band in the first pass, and how many more in every pass after it.
-LEADERS = 2
-MORE_LEADERS = 8
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[words.Block, np.ndarray, np.ndarray]]:
@@ -122,19 +116,30 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInArrow(extract, "key binary, shingles array<bigint>")
 
 
-def _compared(pairs: DataFrame, pool: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (src, dst), with ``alike`` telling whether their texts' ``shingles`` in ``pool`` reach the threshold."""
+def _alike(pairs: DataFrame, pool: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (src, dst) whose texts' ``shingles`` in ``pool`` reach the threshold."""
     shared = F.size(F.array_intersect("left", "right"))
-    return (
+    compared = (
         pairs.join(pool.select(F.col("key").alias("src"), F.col("shingles").alias("left")), "src")
         .join(pool.select(F.col("key").alias("dst"), F.col("shingles").alias("right")), "dst")
-        .withColumn("shared", shared)
-        .select("src", "dst", (F.col("shared") / (F.size("left") + F.size("right") - F.col("shared")) >= threshold).alias("alike"))
+        .select("src", "dst", F.size("left").alias("a"), F.size("right").alias("b"), shared.alias("shared"))
     )
+    return materialize(compared.where(F.col("shared") / (F.col("a") + F.col("b") - F.col("shared")) >= threshold).select("src", "dst"), "links")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (key, id, group) with the groups that the links (src, dst) connect made one; only links between groups are labelled."""
+    if links.isEmpty():
+        return groups
+    src, dst = (groups.select(F.col("key").alias(end), F.col("group").alias(f"{end}_group")) for end in ("src", "dst"))
+    between = links.join(src, "src").join(dst, "dst").select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+    labels = component_labels(between)
+    joined = groups.join(labels, groups["group"] == labels["node"], "left").select("key", "id", F.coalesce("label", "group").alias("group"))
+    return materialize(joined, "groups")
 
 
 def _pairs_between_groups(members: DataFrame, pool: DataFrame, threshold: float) -> DataFrame:
-    """All pairs (src, dst) of ``members`` in different groups whose texts can reach the threshold, each once.
+    """All pairs (src, dst) of ``members`` (key, group) in different groups whose texts can reach the threshold, each once.
 
     The shingles of every text are put in the same order, those of the fewest
     texts first. Behind the first shingle that two texts share, both need as
@@ -142,7 +147,7 @@ def _pairs_between_groups(members: DataFrame, pool: DataFrame, threshold: float)
     shingles have to be joined. Shingles found in one group only are left out,
     as no pair between groups shares them.
     """
-    texts = pool.join(members.select("key", "group").distinct(), "key")
+    texts = pool.join(members, "key")
     listed = texts.select("key", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     spread = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("group").alias("a"), F.max("group").alias("b"))
     ordered = (
@@ -182,55 +187,30 @@ def near_duplicate_groups(
     distinct = materialize(
         signed.groupBy("key").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands")), "distinct-texts"
     )
+    # What is known of each band is stored before it joins the band's members: Spark can split a join of two plain
+    # shuffles, so that a band with very many members is shared by several tasks.
     bands = distinct.select("key", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = materialize(bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared-bands")
     central = bands.join(shared, "band").groupBy("key").agg(F.sum("members").alias("weight"), F.collect_list("band").alias("bands"))
     central = materialize(central, "band-members")
-    members = central.select(F.explode("bands").alias("band"), "key", "weight", F.col("key").alias("group"))
+    members = central.select(F.explode("bands").alias("band"), "key", "weight")
     chosen = distinct.join(central, "key", "left_semi")
     candidates = texts.join(chosen, texts["id"].eqNullSafe(chosen["id"]) & (texts["key"] == chosen["key"]), "left_semi")
     pool = materialize(_with_shingles(candidates.dropDuplicates(["key"])), "candidate-shingles")
 
-    labels = None
-    compared: list[DataFrame] = []
-    while True:
-        places = LEADERS + MORE_LEADERS * len(compared)
-        place = F.pmod(F.xxhash64("key", F.lit(len(compared))), F.lit(places))
-        top = F.max_by(F.struct(F.col("key").alias("leader"), F.col("group").alias("led")), F.struct("weight", "key"))
-        leaders = members.groupBy("band", place.alias("place")).agg(top.alias("top"))
-        leaders = leaders.groupBy("band").agg(F.collect_list("top").alias("leaders"))
-        # A member meets the same leaders in many bands; each of them is listed once before pairs are formed.
-        others = F.filter("leaders", lambda leader: leader["led"] != F.col("group"))["leader"]
-        pairs = (
-            members.join(leaders, "band")
-            .groupBy("key")
-            .agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("leaders"))
-            .select("key", F.explode("leaders").alias("leader"))
-            .select(F.least("key", "leader").alias("src"), F.greatest("key", "leader").alias("dst"))
-            .distinct()
-        )
-        if compared:
-            pairs = pairs.join(reduce(DataFrame.unionByName, compared), ["src", "dst"], "left_anti")
-        compared.append(materialize(_compared(pairs, pool, threshold), "compared-pairs"))
-        if compared[-1].where("alike").isEmpty():
-            break
-        labels = component_labels(reduce(DataFrame.unionByName, compared).where("alike"))
-        members = members.drop("group").join(labels.select(F.col("node").alias("key"), "label"), "key", "left")
-        members = members.select("band", "key", "weight", F.coalesce("label", "key").alias("group"))
-        open_bands = members.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
-        members = materialize(members.join(open_bands, "band", "left_semi"), "band-members")
-
-    compared.append(materialize(_compared(_pairs_between_groups(members, pool, threshold), pool, threshold), "compared-pairs"))
-    if not compared[-1].where("alike").isEmpty():
-        labels = component_labels(reduce(DataFrame.unionByName, compared).where("alike"))
-
-    if labels is None:
-        groups = distinct.select("key", "id", F.col("key").alias("group"))
-    else:
-        groups = distinct.join(labels, distinct["key"] == labels["node"], "left").select(
-            "key", "id", F.coalesce("label", "key").alias("group")
-        )
-    groups = materialize(groups, "groups")
+    leaders = materialize(members.groupBy("band").agg(F.max_by("key", F.struct("weight", "key")).alias("leader")), "band-leaders")
+    pairs = (
+        members.join(leaders, "band")
+        .where(F.col("key") != F.col("leader"))
+        .select(F.least("key", "leader").alias("src"), F.greatest("key", "leader").alias("dst"))
+        .distinct()
+    )
+    groups = _joined(distinct.select("key", "id", F.col("key").alias("group")), _alike(pairs, pool, threshold))
+
+    grouped = members.join(groups.select("key", "group"), "key")
+    open_bands = grouped.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
+    left = materialize(grouped.join(materialize(open_bands, "open-bands"), "band", "left_semi").select("key", "group").distinct(), "open-texts")
+    groups = _joined(groups, _alike(_pairs_between_groups(left, pool, threshold), pool, threshold))
     firsts = groups.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
     groups = groups.drop("id").join(firsts, "group").select("key", F.col("first.id").alias("group_id"), F.col("first.key").alias("first_key"))
     return (
