@@ -33,6 +33,10 @@ def route_edges(route: DataFrame) -> DataFrame:
     )
 
 
+# A stored table of a contracting graph has about one file for as many rows.
+ROWS_PER_FILE = 1_000_000
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     return materialize(df, "graph-state")
 
@@ -158,13 +162,15 @@ def component_labels(links: DataFrame, max_rounds: int | None = None) -> DataFra
     """
     rounds = _Rounds("component labelling", max_rounds)
     links = _checkpoint(links.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
+    # No later table has more rows than there are ends of links, and most have far fewer.
+    files = 1 + 2 * links.count() // ROWS_PER_FILE
     labels = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("label", F.col("node"))
     links = links.where(F.col("src") != F.col("dst"))
     while not links.isEmpty():
-        pointers = _checkpoint(_lowest_near(links))
+        pointers = _checkpoint(_lowest_near(links).coalesce(files))
         while True:
             rounds.next()
-            pointers = _checkpoint(_jump(pointers))
+            pointers = _checkpoint(_jump(pointers).coalesce(files))
             if pointers.where("moved").isEmpty():
                 break
         pointers = pointers.drop("moved")
@@ -178,8 +184,9 @@ def component_labels(links: DataFrame, max_rounds: int | None = None) -> DataFra
             .where(F.col("src") != F.col("target"))
             .select("src", F.col("target").alias("dst"))
             .distinct()
+            .coalesce(files)
         )
-    return _checkpoint(labels)
+    return _checkpoint(labels.coalesce(files))
 
 
 def connected_groups(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
