@@ -7,7 +7,9 @@ from pyarrow import fs
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system behind a path or URI, and the path within it."""
+    """The file system behind a path or URI, and the path within it; Spark's name for S3, s3a, is understood."""
+    if path.startswith("s3a://"):
+        path = "s3" + path[3:]
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 

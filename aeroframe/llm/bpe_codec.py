@@ -22,9 +22,13 @@ from aeroframe.llm.binary_files import open_numbers, write_numbers
 from aeroframe.llm.bpe_lexicon import Lexicon, build_lexicon
 from aeroframe.llm.bpe_merge import encode_words
 from aeroframe.llm.tokenizer_spec import TokenizerSpec, WordTable, gather, tokenizer_spec
+from aeroframe.operators.tables import materialize
 from aeroframe.session import work_dir
 
 LEXICON_WORDS = 1 << 16
+# Limits of what a task holds at once: different words while it counts, and bytes of text while it encodes.
+COUNTED_WORDS = 1 << 17
+SLICE_BYTES = 1 << 20
 
 
 def split_words(text: bytes, spec: TokenizerSpec) -> list[bytes]:
@@ -37,21 +41,45 @@ def split_words(text: bytes, spec: TokenizerSpec) -> list[bytes]:
     return text.split()
 
 
+def _slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of about ``size`` bytes, so that few words are held at once; a longer text is a part of its own."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size)) + 1
+    for begin, end in zip([0, *cuts], [*cuts, len(texts)], strict=True):
+        yield texts.slice(begin, end - begin)
+
+
 def frequent_words(docs: DataFrame, tokenizer: str, text_col: str = "text", limit: int = LEXICON_WORDS) -> DataFrame:
-    """(word, n): the ``limit`` most frequent words of all texts; ties go to the smaller word."""
+    """(word, n): the ``limit`` most frequent words of all texts; ties go to the smaller word.
+
+    Rare words are dropped before the top is taken: words are first counted by
+    the magnitude of their frequency, which shows how rare the last of the top can be.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec = tokenizer_spec(tokenizer)
-        for batch in batches:
-            words: Counter[bytes] = Counter()
-            for text in pc.fill_null(batch.column(0), "").cast(pa.binary()).to_pylist():
-                words.update(split_words(text, spec))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], ["word", "n"]
-            )
+        spec, words = tokenizer_spec(tokenizer), Counter()
 
-    counted = docs.select(text_col).mapInArrow(count, "word binary, n bigint")
-    return counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), "word").limit(limit)
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], ["word", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                words.update(split_words((text.as_py() or "").encode(), spec))
+                if len(words) > COUNTED_WORDS:
+                    yield counted()
+                    words.clear()
+        yield counted()
+
+    counted = docs.select(text_col).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = materialize(counted, "word-counts")
+    magnitude = F.floor(F.log2("n"))
+    sizes = counted.groupBy(magnitude.alias("magnitude")).count().collect()
+    least, found = 0, 0
+    for row in sorted(sizes, reverse=True):
+        least, found = row["magnitude"], found + row["count"]
+        if found >= limit:
+            break
+    return counted.where(F.col("n") >= F.lit(2**least)).orderBy(F.col("n").desc(), "word").limit(limit)
 
 
 def _word_ids(tokenizer: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +129,9 @@ class Encoder:
         return gather(np.concatenate([ids, other_ids]), starts, all_sizes), all_sizes
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays([self._encode_texts(part) for part in _slices(texts)])
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         rows = pc.fill_null(texts, "").cast(pa.binary()).to_pylist()
         ids, sizes = self.table.encode_texts(split_words(row, self.spec) for row in rows)
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -124,18 +155,48 @@ def encode(text: Column | str, tokenizer: str, lexicon: str) -> Column:
     return ids(text)
 
 
+class Decoder:
+    """Joins the names of token ids to texts."""
+
+    def __init__(self, tokenizer: str):
+        spec = tokenizer_spec(tokenizer)
+        self.names = np.full(spec.size, "", dtype=object)
+        for name, number in [*spec.vocab.items(), *spec.special.items()]:
+            self.names[number] = name
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        ids = rows.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([" ".join(self.names[ids[a:b]].tolist()) for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.string())
+
+
 def decode(ids: Column | str, tokenizer: str) -> Column:
     """The text of token ids, special tokens included; NULL ids count as none."""
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spec = tokenizer_spec(tokenizer)
-        names = np.full(spec.size, "", dtype=object)
-        for name, number in [*spec.vocab.items(), *spec.special.items()]:
-            names[number] = name
+        decoder = Decoder(tokenizer)
         for rows in batches:
-            found = names[rows.flatten().to_numpy(zero_copy_only=False)].tolist()
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))
-            yield pa.array([" ".join(found[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.string())
+            yield decoder.decode(rows)
 
     return texts(ids)
+
+
+def round_trip(docs: DataFrame, tokenizer: str, lexicon: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids, decoded) of every row: its token ids as in ``encode``, and their text as in ``decode``.
+
+    Both steps share one Python worker and one copy of the tokenizer, and pass
+    on a small part of the texts at a time.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _encoder(tokenizer, lexicon), Decoder(tokenizer)
+        for batch in batches:
+            done = 0
+            for part in _slices(batch.column("text")):
+                ids = encoder.encode(part)
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(done, len(part)), ids, decoder.decode(ids)], ["id", "ids", "decoded"])
+                done += len(part)
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(convert, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, decoded string")

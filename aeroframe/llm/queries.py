@@ -70,12 +70,12 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes every document; returns token counts and digests of the ids and of the decoded text."""
     docs, tokenizer = _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json")
-    encoded = docs.select("doc_id", bpe_codec.encode("text", tokenizer, bpe_codec.share_lexicon(docs, tokenizer)).alias("ids"))
-    return encoded.select(
-        "doc_id",
+    converted = bpe_codec.round_trip(docs, tokenizer, bpe_codec.share_lexicon(docs, tokenizer))
+    return converted.select(
+        F.col("id").alias("doc_id"),
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe_codec.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-TABLE_WORDS = 1 << 20
+TABLE_WORDS = 1 << 18
 
 
 def read_tokenizer(path: str) -> str:
