@@ -2,18 +2,21 @@
 
 All words of a batch lie end to end in one array of symbol ids. In each round
 every word applies the pair of lowest rank that it holds, all words at the same
-time; a word leaves the array when no pair of it can be merged.
+time; a word leaves the array when no pair of it can be merged. A very long word
+takes many rounds over all its symbols, so it is merged alone with a heap.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+import heapq
+from functools import cached_property, lru_cache
 
 import numpy as np
 
-from aeroframe.llm.tokenizer_spec import TokenizerSpec, tokenizer_spec
+from aeroframe.llm.tokenizer_spec import TokenizerSpec, gather, tokenizer_spec
 
 NO_RANK = np.iinfo(np.int64).max
+LONG_WORD = 2000
 
 
 class MergeTable:
@@ -37,8 +40,53 @@ class MergeTable:
         order = np.argsort(keys)
         self.keys, self.ranks, self.made = keys[order], ranks[order], made[order]
 
+    @cached_property
+    def by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.made.tolist()), strict=True))
+
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """Merges one word: the lowest rank first, from the left, looking only at the neighbours of each merge."""
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        waiting: list[tuple[int, int, int, int]] = []
+
+        def look(at: int) -> None:
+            if at >= 0 and after[at] < len(symbols):
+                pair = symbols[at] * self.size + symbols[after[at]]
+                if pair in self.by_pair:
+                    rank, made = self.by_pair[pair]
+                    heapq.heappush(waiting, (rank, at, pair, made))
+
+        for at in range(len(symbols) - 1):
+            look(at)
+        while waiting:
+            _, at, pair, made = heapq.heappop(waiting)
+            gone = after[at]
+            # Skips pairs of which a merge has taken a part since.
+            if symbols[at] < 0 or gone >= len(symbols) or symbols[at] * self.size + symbols[gone] != pair:
+                continue
+            symbols[at], symbols[gone] = made, -1
+            after[at] = after[gone]
+            if after[at] < len(symbols):
+                before[after[at]] = at
+            look(before[at])
+            look(at)
+        return [symbol for symbol in symbols if symbol >= 0]
+
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merges words given as symbols end to end; returns the same form."""
+        long = lengths > LONG_WORD
+        if not long.any():
+            return self._merge_together(symbols, lengths)
+        ends = np.cumsum(lengths)
+        merged, some = self._merge_together(symbols[np.repeat(~long, lengths)], lengths[~long])
+        parts = [self._merge_long(symbols[end - size : end].tolist()) for end, size in zip(ends[long], lengths[long], strict=True)]
+        sizes, starts = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+        sizes[~long], sizes[long] = some, list(map(len, parts))
+        starts[~long] = np.cumsum(some) - some
+        starts[long] = len(merged) + np.cumsum(sizes[long]) - sizes[long]
+        return gather(np.concatenate([merged, *parts]).astype(np.int64), starts, sizes), sizes
+
+    def _merge_together(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         symbols, word = symbols.astype(np.int64), np.repeat(np.arange(len(lengths)), lengths)
         finished: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):

@@ -99,7 +99,8 @@ class ItemIndex:
         order = np.lexsort((-self.weight, item))
         total = np.cumsum(self.weight[order]) - self.weight[order]
         total -= total[np.searchsorted(item[order], np.arange(len(whole)))][item[order]]
-        heavy = np.sort(order[total < HEAVY_SHARE])
+        # The rest weighs less than the threshold, so a block without a heavy word cannot hold a leaked item.
+        heavy = np.sort(order[total < max(HEAVY_SHARE, 1 - threshold / 2)])
         light = 1 - np.bincount(item[heavy], self.weight[heavy], len(whole))
         self.needed = threshold - np.array([light[at : at + BLOCK_ITEMS].max() for at in range(0, len(whole), BLOCK_ITEMS)])
         block, inverse = np.unique(term[heavy] * max(self.blocks, 1) + item[heavy] // BLOCK_ITEMS, return_inverse=True)
@@ -123,9 +124,19 @@ class ItemIndex:
         counts = np.diff(self.block_starts)[term]
         where = gather(np.arange(len(self.block)), self.block_starts[term], counts)
         cell = np.repeat(step, counts) * self.blocks + self.block[where]
-        bound = np.bincount(cell, self.block_weight[where], (steps.sum() + 1) * self.blocks).reshape(-1, self.blocks)
-        # A passage is a step and the one after it; if that is in another text, the bound is merely too high.
-        passages, blocks = np.nonzero(bound[:-1] + bound[1:] >= self.needed)
+        # Only cells that a heavy word touches are kept. A passage is a step and the one after it; if that is in
+        # another text, the bound is merely too high.
+        cell, inverse = np.unique(cell, return_inverse=True)
+        weight = np.append(np.bincount(inverse, self.block_weight[where], len(cell)), 0.0)
+        cells = np.union1d(cell, cell[cell >= self.blocks] - self.blocks)
+
+        def weight_of(wanted: np.ndarray) -> np.ndarray:
+            place = np.searchsorted(cell, wanted)
+            return weight[np.where(np.append(cell, -1)[place] == wanted, place, len(cell))]
+
+        passages, blocks = np.divmod(cells, self.blocks)
+        found = weight_of(cells) + weight_of(cells + self.blocks) >= self.needed[blocks]
+        passages, blocks = passages[found], blocks[found]
         owner = np.searchsorted(first_step, passages, side="right") - 1
         for passage, block, text in zip(passages.tolist(), blocks.tolist(), owner.tolist(), strict=True):
             begin = bounds[text] + (passage - first_step[text]) * self.stride

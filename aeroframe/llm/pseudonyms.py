@@ -11,6 +11,7 @@ found          becomes
 =============  ==========================================================
 card number    digits of the same length with a right check digit
 phone number   the same country code and layout, other digits
+IBAN           the same country and layout, another account with right check digits
 IPv4 address   another address
 US SSN         another number in a valid range
 date           another date from 1900 to 2099 in the same notation
@@ -19,8 +20,9 @@ secret         other letters and digits (values of password=, token= and so on,
                and access key ids)
 =============  ==========================================================
 
-A secret must hold a digit. Text that only looks like one of these (a failed check digit, the 31st of
-February) stays as it is.
+A secret behind a colon must hold a digit, so that prose stays. Text that only
+looks like one of these (a failed check digit, the 31st of February, a version
+number) stays as it is.
 """
 
 from __future__ import annotations
@@ -39,16 +41,18 @@ _NUMBERS = {
     "iso_date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\d-])",
     "slash_date": r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\d/])",
     "dot_date": r"(?<![\w.])\d{2}\.\d{2}\.\d{4}(?!\.?\d)",
-    "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "ip": rf"(?<![\w.])(?<!(?i:version|release|build)[ :]{{1,2}}){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "foreign_phone": r"(?<![\w+(])\+\d{1,3}(?:[ .-]?\(?\d\)?){7,12}(?![\w-])",
     "phone": r"(?<![\w+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])",
 }
 _WORDS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": (
-        r"(?=[pstaPSTA])(?:(?i:\b(?:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
-        r"(?=[a-z_+/-]*\d)[a-z0-9_+/-]{12,})|(?<!\w)AKIA[0-9A-Z]{16}(?!\w))"
+        r"(?=[pstaPSTA])(?:(?i:(?<![a-z0-9])(?:password|passwd|secret|token|api[_-]?key)\s{0,3}"
+        r"(?:=\s{0,3}[\"']?[a-z0-9_+/-]{8,}|:\s{0,3}[\"']?(?=[a-z_+/-]*\d)[a-z0-9_+/-]{12,}))|(?<!\w)AKIA[0-9A-Z]{16}(?!\w))"
     ),
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
 }
 FORMATS = _NUMBERS | _WORDS
 # All numbers start with a digit, a plus sign or a bracket, which is quick to rule out.
@@ -158,6 +162,32 @@ def _phone(value: str, key: str) -> str:
     return let("number", _digits(value), _refill(value, f"concat({country}, {permute_digits('right(number, 10)', key)})"))
 
 
+# Country codes of telephone numbers: one or two digits where they are listed here, else three.
+_CALLING_CODE = r"^(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
+
+def _foreign_phone(value: str, key: str) -> str:
+    country = f"regexp_extract(number, {text(_CALLING_CODE)}, 1)"
+    rest = permute_digits("substring(number, length(country) + 1)", key)
+    return let("number", _digits(value), let("country", country, _refill(value, f"concat(country, {rest})")))
+
+
+def iban_remainder(account: str, country: str, check: str) -> str:
+    """The remainder of 97 that an IBAN leaves; it is 1 if the check digits are right."""
+    number = "IF(c BETWEEN '0' AND '9', ascii(c) - 48, ascii(c) - 55)"
+    return f"""aggregate(split(concat({account}, {country}, {check}), ''), 0,
+        (rest, c) -> (rest * IF(c BETWEEN '0' AND '9', 10, 100) + {number}) % 97)"""
+
+
+def _iban(value: str, key: str) -> str:
+    plain, country, account = f"replace({value}, ' ', '')", "left(plain, 2)", "substring(plain, 5)"
+    check = f"lpad(CAST(98 - {iban_remainder('account', country, text('00'))} AS STRING), 2, '0')"
+    other = let("account", permute_text(account, key), f"concat({country}, {check}, account)")
+    letter = f"IF(c = ' ', c, substring(filling, length(replace(substring({value}, 1, at + 1), ' ', '')), 1))"
+    spaced = let("filling", other, f"array_join(transform(split({value}, ''), (c, at) -> {letter}), '')")
+    return let("plain", plain, f"IF({iban_remainder(account, country, 'substring(plain, 3, 2)')} = 1, {spaced}, {value})")
+
+
 def _ip(value: str, key: str) -> str:
     pair = feistel_pair("n[0] * 256 + n[1]", "n[2] * 256 + n[3]", "65536", "65536", key)
     joined = "concat_ws('.', transform(array(p.a DIV 256, p.a % 256, p.b DIV 256, p.b % 256), x -> CAST(x AS STRING)))"
@@ -204,10 +234,12 @@ _PSEUDONYMS: dict[str, Callable[[str, str], str]] = {
     "slash_date": _date("dd/MM/yyyy", "MM/dd/yyyy"),
     "dot_date": _date("dd.MM.yyyy"),
     "ip": _ip,
+    "foreign_phone": _foreign_phone,
     "phone": _phone,
     "card": _card,
     "email": _email,
     "secret": _secret,
+    "iban": _iban,
 }
 
 
@@ -224,8 +256,8 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     values replaced (0 for NULL), in place of any column of that name.
     """
     column, pattern = f"`{text_col.replace('`', '``')}`", text(PATTERN)
-    # Every format holds a digit or an at sign; most other texts are passed over here.
-    found = f"IF({column} RLIKE '[0-9@]', regexp_extract_all({column}, {pattern}, 0), array())"
+    # Every format holds a digit, an at sign or an equals sign; most other texts are passed over here.
+    found = f"IF({column} RLIKE '[0-9@=]', regexp_extract_all({column}, {pattern}, 0), array())"
     changed = f"transform({found}, value -> named_struct('old', value, 'new', {pseudonym('value', key)}))"
     joined = f"""IF(size(changed) = 0, {column}, array_join(
         zip_with(split({column}, {pattern}, -1), changed, (a, b) -> concat(a, coalesce(b.new, ''))), ''))"""

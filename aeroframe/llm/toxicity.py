@@ -108,7 +108,8 @@ def train_toxicity(
     """Fits a model on at most ``sample_per_class`` labelled texts of each class, chosen by a hash of their id.
 
     ``labels`` has one row per labelled id with 1 for toxic and 0 for others;
-    NULL labels and ids are passed over. Without texts of both classes every
+    NULL labels and ids are passed over. Of texts that share an id the first in
+    order is used, and an id with both labels counts as toxic. Without texts of both classes every
     text scores the share of toxic labels, or 0 if there are none.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -117,8 +118,9 @@ def train_toxicity(
     share = counts.get(1, 0) / max(sum(counts.values()), 1)
     order = F.xxhash64("id", F.lit("toxicity sample"))
     sample = [known.where(F.col("label") == label).orderBy(order, "id").limit(sample_per_class) for label in (0, 1)]
-    chosen = sample[0].unionByName(sample[1]).dropDuplicates(["id"])
+    chosen = sample[0].unionByName(sample[1]).groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    texts = texts.groupBy("id", "label").agg(F.min("text").alias("text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

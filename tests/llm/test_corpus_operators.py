@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from aeroframe.llm import bpe_codec, chat_format, decontamination, near_duplicates, pseudonyms, quality_rules
 from aeroframe.llm import shuffled_shards, token_files
 from aeroframe.llm.bpe_lexicon import Lexicon, build_lexicon
+from aeroframe.llm.bpe_merge import encode_words
 from aeroframe.llm.dart_minhash import signatures
 from aeroframe.llm.token_counts import TokenCounter
 from aeroframe.llm.tokenizer_spec import read_tokenizer
@@ -171,6 +172,35 @@ def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     assert digits.distinct().count() == 1000
 
 
+def test_pseudonyms_of_foreign_numbers_accounts_and_secrets(spark):
+    # Made-up values; the IBANs have right check digits, the last one does not.
+    private = [
+        "+44 20 7946 0958", "+442079460958", "+49 30 1234567", "+34 612 345 678", "+33 1 23 45 67 89", "DB_PASSWORD=correcthorse",
+        "access_token = 9f8e7d6c5b4a", "secret: abcdefghijk1", "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432",
+    ]
+    plain = ["version 1.2.3.4", "GB82 WEST 1234 5698 7654 33", "token: international rules", "password = short", "+1 2 3"]
+    docs = documents(spark, [f"see {value}, please" for value in [*private, *plain]])
+    new = [row["text"][4:-8] for row in pseudonyms.pseudonymize(docs, "key").orderBy("doc_id").collect()]
+    assert all(a != b and len(a) == len(b) for a, b in zip(new, private)) and new[len(private):] == plain
+    assert new[0].replace(" ", "") == new[1] and new[1].startswith("+44") and new[4].startswith("+33 ")
+    assert new[5].startswith("DB_PASSWORD=") and new[6].startswith("access_token = ")
+    account = new[9]
+    assert new[8].replace(" ", "") == account and account.startswith("GB")
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_long_words_equal_the_library():
+    # One word of 200,000 letters, made up of a few that merge in many ways.
+    draw = random.Random(1)
+    word = "".join(draw.choices("theanriu", k=200_000))
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        spec = tokenizer(name)
+        ids, sizes = encode_words(spec, ["the", word, "an"])
+        library = Tokenizer.from_str(spec)
+        want = [library.encode(text, add_special_tokens=False).ids for text in ("the", word, "an")]
+        assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+
+
 def test_quality_verdicts_follow_the_group(spark):
     draw = random.Random(1)
     plain = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(40)]
