@@ -23,7 +23,7 @@ RUNS = (5, 7)
 FEATURE_BITS = 20
 SAMPLE_PER_CLASS = 1000
 FEWEST_TEXTS = 5
-BLOCK_TEXTS = 250
+BLOCK_TEXTS = 50
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.uint64(32)
 
@@ -60,7 +60,10 @@ class ToxicityModel:
 
 
 def _fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 60, penalty: float = 1e-4) -> ToxicityModel:
-    """Fits the scaled logistic regression by Adam; ``share`` is the share of toxic texts outside the sample."""
+    """Fits the scaled logistic regression by Adam; ``share`` is the share of toxic texts outside the sample.
+
+    ``rows`` is emptied once it has been read, as it takes much of the memory.
+    """
     size = 1 << FEATURE_BITS
     held = np.zeros((2, size))
     for row, side in zip(rows, toxic.astype(int), strict=True):
@@ -76,6 +79,7 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 6
     for begin in range(0, len(rows), BLOCK_TEXTS):
         used = [number[row[ratio[row] != 0]] for row in rows[begin : begin + BLOCK_TEXTS]]
         blocks.append((slice(begin, begin + len(used)), np.concatenate(used), np.fromiter(map(len, used), np.int64, len(used))))
+    rows.clear()
     ratio, size = ratio[kept], len(kept)
     importance = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / len(toxic)
     # The last place holds the intercept.
@@ -132,7 +136,9 @@ def train_toxicity(
     if not toxic.any() or toxic.all():
         odds = np.log(share / (1 - share)) if 0 < share < 1 else (500.0 if share else -500.0)
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), float(odds))
-    return _fit([np.frombuffer(row["found"], "<i4") for row in rows], toxic, share)
+    found = [np.frombuffer(row["found"], "<i4") for row in rows]
+    del rows
+    return _fit(found, toxic, share)
 
 
 def toxicity_score(docs: DataFrame, text: Column | str, model: ToxicityModel) -> Column:
