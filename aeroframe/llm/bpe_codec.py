@@ -99,13 +99,22 @@ def _word_ids(tokenizer: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarra
 def share_lexicon(docs: DataFrame, tokenizer: str, text_col: str = "text", limit: int = LEXICON_WORDS) -> str:
     """Compiles the frequent words of ``docs`` into a file in the shared checkpoint folder; returns its path.
 
-    The lexicon has at most ``limit`` words, a few megabytes.
+    The lexicon has at most ``limit`` words, a few megabytes. One task compiles
+    it, so that the driver holds neither the words nor the tokenizer.
     """
-    words = [bytes(row["word"]) for row in frequent_words(docs, tokenizer, text_col, limit).collect()]
-    ids, sizes = _word_ids(tokenizer, words) if words else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-    entries = dict(zip(words, np.split(ids, np.cumsum(sizes)[:-1]), strict=True)) if words else {}
     path = f"{work_dir(docs.sparkSession, 'lexicon')}/words"
-    write_numbers(path, build_lexicon(entries))
+
+    def compile_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = [word for batch in batches for word in batch.column("word").to_pylist()]
+        ids, sizes = _word_ids(tokenizer, words) if words else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        entries = dict(zip(words, np.split(ids, np.cumsum(sizes)[:-1]), strict=True)) if words else {}
+        write_numbers(path, build_lexicon(entries))
+        yield pa.RecordBatch.from_arrays([pa.array([len(words)])], ["words"])
+
+    top = frequent_words(docs, tokenizer, text_col, limit).select("word").coalesce(1)
+    if not top.mapInArrow(compile_words, "words bigint").collect():
+        # Spark runs no task for a table that it knows to be empty.
+        write_numbers(path, build_lexicon({}))
     return path
 
 
