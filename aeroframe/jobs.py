@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators import graph
 from aeroframe.operators.blocks import extract_marked_blocks, split_lines
-from aeroframe.plans import activity, aircraft, carriers, curation, geography, network, snapshots
+from aeroframe.operators.tables import materialize
+from aeroframe.plans import activity, aircraft, carriers, curation, forecast, geography, network, profile, snapshots
 from aeroframe.sources import ingest, views, writers
 from aeroframe.sources.tables import AviationTables
 from aeroframe.session import work_dir
@@ -135,6 +136,11 @@ def competing_carriers_per_pair(spark: SparkSession, base_dir: str) -> DataFrame
     return network.competing_carriers_per_pair(_t(spark, base_dir).route)
 
 
+def codeshare_operators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier and pair sold as a codeshare: whether the carrier flies it itself, and which others do."""
+    return network.codeshare_operators(_t(spark, base_dir).route)
+
+
 def most_popular_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Directed pairs with the most route rows, ties kept, with name, code and id of each end."""
     t = _t(spark, base_dir)
@@ -252,6 +258,11 @@ def connected_airport_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.connected_groups(graph.route_edges(_t(spark, base_dir).route))
 
 
+def critical_airports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airports whose closure cuts others off from the rest of their group: the parts left, and the airports outside the largest."""
+    return graph.critical_nodes(graph.route_edges(_t(spark, base_dir).route))
+
+
 def airport_rank_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """(airport_id, score): stationary ranking of the directed, weighted route network."""
     return graph.rank_scores(_t(spark, base_dir).route, damping=0.85)
@@ -457,6 +468,16 @@ def seasonal_route_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.seasonal_route_changes(_t(spark, base_dir).route_snapshots)
 
 
+def service_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the forecast of each carrier's services for the next snapshot, and beside it how well the last one was forecast."""
+    out = work_dir(spark, "service-forecast")
+    histories = materialize(forecast.service_histories(_t(spark, base_dir).route_snapshots), "service-histories")
+    writers.write_table(forecast.service_forecast(histories), f"{out}/services")
+    services = spark.read.parquet(f"{out}/services")
+    writers.write_table(forecast.forecast_loss(services), f"{out}/loss")
+    return services
+
+
 def carrier_seat_kilometres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each carrier's own capacity in seat-kilometres per snapshot, beside that of the same day a year before."""
     t = _t(spark, base_dir)
@@ -500,6 +521,19 @@ def exported_route_reconciliation(spark: SparkSession, base_dir: str) -> DataFra
     return curation.reconcile_exported_services(records, t.route)
 
 
+def carrier_master_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes one master record per company, the master of every carrier id, and the routes under the masters' ids; returns the first."""
+    t = _t(spark, base_dir)
+    masters, _, _ = curation.merge_carriers(t.airline, t.route, work_dir(spark, "carrier-masters"))
+    return masters
+
+
+def missing_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per table and column: how many cells are missing, in which way, and how many distinct values the others hold."""
+    t = _t(spark, base_dir)
+    return profile.missing_value_profile({"airline": t.raw_airline, "airport": t.raw_airport, "route": t.raw_route, "plane": t.raw_plane})
+
+
 # Exported text files ---------------------------------------------------------------------------
 
 

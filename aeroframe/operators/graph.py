@@ -196,6 +196,88 @@ def connected_groups(edges: DataFrame, max_rounds: int | None = None) -> DataFra
     )
 
 
+def _spanning_paths(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, path): a shortest chain of links from the root of each node's group, its smallest node, to the node.
+
+    ``links`` holds each link in both directions. As in ``min_legs_from``, each
+    level is stored once. A path is as long as its level, so paths stay short
+    wherever the number of levels is practical.
+    """
+    root = F.col("node") == F.col("label")
+    frontier = _checkpoint(groups.where(root).select("node", F.array("node").alias("path")))
+    levels = [frontier]
+    while True:
+        reached = reduce(DataFrame.unionByName, levels[-2:]).select("node")
+        # A link leads at most one level back, so older levels need no look.
+        step = (
+            links.join(frontier.withColumnRenamed("node", "src"), "src")
+            .select(F.col("dst").alias("node"), "path")
+            .join(reached, "node", "left_anti")
+            .groupBy("node")
+            .agg(F.min("path").alias("path"))
+        )
+        frontier = _checkpoint(step.select("node", F.concat("path", F.array("node")).alias("path")))
+        if frontier.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        levels.append(frontier)
+
+
+def critical_nodes(edges: DataFrame) -> DataFrame:
+    """(airport_id, parts, cut_off): airports whose removal splits the rest of their connected group.
+
+    ``parts`` counts the connected sets that remain, ``cut_off`` the airports
+    outside the largest of them.
+
+    No airport is removed for a trial. A spanning tree of shortest paths is built in
+    each group, where every node but the root stands for the link to its
+    parent. A link outside the tree closes a cycle with the two paths to its
+    ends, and the tree links on one cycle hold together whichever airport is
+    closed. Connecting the tree links of all cycles gives blocks, and an
+    airport splits its group into one part for each block that it touches. The
+    sizes of the parts follow from the sizes of the subtrees below it.
+    """
+    pairs = edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    )
+    pairs = _checkpoint(pairs.distinct())
+    both_ways = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    links = _checkpoint(pairs.select(both_ways.alias("link")).select("link.src", "link.dst"))
+    tree = _checkpoint(_spanning_paths(links, component_labels(pairs)))
+
+    ends = pairs.join(tree.select(F.col("node").alias("src"), F.col("path").alias("a")), "src")
+    ends = ends.join(tree.select(F.col("node").alias("dst"), F.col("path").alias("b")), "dst")
+    # Two paths of a tree never meet again once they part, so their common nodes are their common start.
+    shared = F.size(F.array_intersect("a", "b"))
+    ends = ends.select("a", "b", shared.alias("shared"))
+
+    def arm(path: str) -> F.Column:
+        return F.slice(path, F.col("shared") + 1, F.size(path))
+
+    # The cycle of a tree link itself is a single node, which links nothing.
+    cycles = ends.select(F.concat(F.reverse(arm("a")), arm("b")).alias("cycle")).where(F.size("cycle") > 1)
+    steps = F.transform(
+        F.sequence(F.lit(1), F.size("cycle") - 1),
+        lambda i: F.struct(F.element_at("cycle", i).alias("src"), F.element_at("cycle", i + 1).alias("dst")),
+    )
+    blocks = component_labels(cycles.select(F.explode(steps).alias("step")).select("step.src", "step.dst"))
+
+    below = tree.select(F.explode("path").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("below"))
+    parent, root = F.try_element_at("path", F.lit(-2)), F.element_at("path", 1)
+    nodes = tree.select("node", parent.alias("parent"), root.alias("root")).where(F.col("parent").isNotNull())
+    nodes = nodes.join(below, "node").join(blocks, "node", "left").select("node", "parent", "root", "below", F.coalesce("label", "node").alias("block"))
+    nodes = nodes.join(below.select(F.col("node").alias("root"), F.col("below").alias("group_size")), "root")
+    # A tree link leads down to the subtree below it, and up to everything else.
+    down = F.struct(F.col("parent").alias("airport_id"), F.col("below").alias("airports"))
+    up = F.struct(F.col("node").alias("airport_id"), (F.col("group_size") - F.col("below")).alias("airports"))
+    sides = nodes.select("block", F.explode(F.array(down, up)).alias("side"))
+    parts = sides.select("side.*", "block").groupBy("airport_id", "block").agg(F.sum("airports").alias("airports"))
+    return (
+        parts.groupBy("airport_id")
+        .agg(F.count(F.lit(1)).alias("parts"), (F.sum("airports") - F.max("airports")).alias("cut_off"))
+        .where(F.col("parts") > 1)
+    )
+
+
 def rank_scores(
     route: DataFrame,
     damping: float = 0.85,

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.operators.blocks import extract_marked_blocks
+from aeroframe.operators.tables import materialize
 from aeroframe.sources.schemas import ROUTE_COLUMNS
-from aeroframe.sources.writers import write_divided
+from aeroframe.sources.writers import write_divided, write_table
 
 SERVICE_CODES = ["airline", "src_airport", "dest_airport"]
+# Texts that stand for an unknown value in carrier records.
+UNKNOWN_TEXTS = ["", "-", "N/A", "null"]
 
 
 def curate_routes(route: DataFrame, airline: DataFrame, airport: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -72,3 +75,48 @@ def reconcile_exported_services(records: DataFrame, route: DataFrame) -> DataFra
     exported = per_file.groupBy(*SERVICE_CODES).agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("files"))
     known = route.groupBy(*SERVICE_CODES).agg(F.count(F.lit(1)).alias("route_rows"))
     return exported.join(known, SERVICE_CODES, "left").withColumn("route_rows", F.coalesce("route_rows", F.lit(0).cast("bigint")))
+
+
+def merge_carriers(airline: DataFrame, route: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merges carrier records of the same company; writes (masters, ids, routes) under the new folder ``path``.
+
+    Records are copies if their names and their countries are equal without
+    outer spaces and in lower case. A record that lacks one of the two has no
+    copies. The master has the smallest id and that record's name and country;
+    every other field comes from the smallest id that knows it. ``ids`` gives the master of
+    each original id, and ``routes`` holds all routes under the masters' ids;
+    a carrier id without a record stays as it is.
+    """
+    name, country = F.trim("name"), F.trim("country")
+    named = F.coalesce((name != "") & (country != ""), F.lit(False))
+    # Never NULL, so that they join as plain keys. A record without copies is told apart by its id.
+    company = {
+        "_name": F.when(named, F.lower(name)).otherwise(""),
+        "_country": F.when(named, F.lower(country)).otherwise(""),
+        "_alone": F.when(named, F.lit("")).otherwise(F.coalesce(F.col("airline_id").cast("string"), F.lit(""))),
+    }
+    records = airline.withColumns(company)
+
+    def first_known(column: str) -> F.Column:
+        known = ~F.col(column).isin(UNKNOWN_TEXTS)
+        return F.min(F.when(known, F.struct("airline_id", column)))[column].alias(column)
+
+    head = F.min(F.struct("airline_id", name.alias("name"), country.alias("country")))
+    merged = records.groupBy(*company).agg(
+        head.alias("head"), *[first_known(c) for c in ("alias", "iata", "icao", "callsign", "active")], F.count(F.lit(1)).alias("records")
+    )
+    merged = materialize(merged.select(*company, "head.*", "alias", "iata", "icao", "callsign", "active", "records"), "merged-carriers")
+
+    masters = merged.select(*company, F.col("airline_id").alias("master_id"))
+    spark = airline.sparkSession
+    write_table(records.select("airline_id", *company).distinct().join(masters, [*company]).groupBy("airline_id").agg(F.min("master_id").alias("master_id")), f"{path}/ids")
+    ids = spark.read.parquet(f"{path}/ids")
+
+    moved = route.join(ids, "airline_id", "left").withColumn("airline_id", F.coalesce("master_id", "airline_id"))
+    write_table(moved.select(*route.columns), f"{path}/routes")
+    routes = spark.read.parquet(f"{path}/routes")
+
+    flown = routes.groupBy("airline_id").agg(F.count(F.lit(1)).alias("routes"))
+    counted = merged.drop(*company).join(flown, "airline_id", "left").withColumn("routes", F.coalesce("routes", F.lit(0).cast("bigint")))
+    write_table(counted, f"{path}/masters")
+    return spark.read.parquet(f"{path}/masters"), ids, routes

@@ -537,6 +537,30 @@ def approx_movement_percentiles(route: DataFrame, percentiles=(0.5, 0.9, 0.99),
     )
 
 
+def codeshare_operators(route: DataFrame) -> DataFrame:
+    """Per carrier and pair of codes sold as a codeshare: who flies it.
+
+    A carrier sells a pair with a row flagged Y and flies it with any other
+    row, and may do both. ``operators`` counts the other carriers that fly the
+    pair, and ``operator_id`` names the only one. Rows shrink to one per carrier
+    and pair, and each pair's carriers to their number and its smallest and greatest
+    id, which tell the other one of two. So carriers are never paired.
+    """
+    pair = ["src_airport", "dest_airport"]
+    sold = F.coalesce(F.col("codeshare") == "Y", F.lit(False))
+    carriers = route.where(F.col("airline_id").isNotNull()).groupBy("airline_id", *pair)
+    carriers = materialize(carriers.agg(F.max(sold).alias("sold"), F.max(~sold).alias("flown")), "codeshares")
+    flying = carriers.where("flown").groupBy(*[F.col(c).alias(f"_{c}") for c in pair]).agg(
+        F.count(F.lit(1)).alias("flying"), F.min("airline_id").alias("low"), F.max("airline_id").alias("high")
+    )
+    same_pair = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in pair]
+    others = F.coalesce("flying", F.lit(0).cast("bigint")) - F.col("flown").cast("bigint")
+    other = F.when(F.col("low") == F.col("airline_id"), F.col("high")).otherwise(F.col("low"))
+    return carriers.where("sold").join(flying, same_pair, "left").select(
+        "airline_id", *pair, F.col("flown").alias("own_flights"), others.alias("operators"), F.when(others == 1, other).alias("operator_id")
+    )
+
+
 def route_sample(route: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row of a route table read from files is kept independently with probability ``fraction``.
 

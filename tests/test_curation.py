@@ -45,6 +45,28 @@ def test_exported_records_and_malformed_lines_add_up(spark, scratch_dir):
     assert sorted(tuple(r) for r in out) == [("AL", "AAA", "BBB", 3, 2, 2), ("al", "AAA", "BBB", 1, 1, 0)]
 
 
+def test_carriers_of_one_company_are_merged(spark, scratch_dir):
+    # Made-up records: 3, 5 and 9 are one company; 1, 2 and 4 lack a name or a country.
+    columns = "airline_id long, name string, alias string, iata string, icao string, callsign string, country string, active string"
+    airline = spark.createDataFrame([
+        (9, "ÉCLAIR AIR", "Ec", "EA", "ECL", "BOLT", "norland", "Y"), (3, " Éclair Air ", "-", None, "N/A", "", "Norland", "null"),
+        (5, "éclair air", None, "EB", "null", "FLASH", "Norland ", "N"), (6, "Éclair Air", None, None, None, None, "Sudria", "Y"),
+        (1, None, None, "X1", None, None, "Norland", None), (2, None, None, "X2", None, None, "Norland", None), (4, "  ", None, None, None, None, "Norland", None),
+    ], columns)
+    route = Golden(spark).route.limit(1).drop("airline_id").crossJoin(spark.createDataFrame([(9,), (9,), (5,), (2,), (77,), (None,)], "airline_id long"))
+    route = route.select(*ROUTE_COLUMNS)
+    masters, ids, routes = curation.merge_carriers(airline, route, os.path.join(scratch_dir, "masters"))
+    assert sorted(tuple(r) for r in masters.collect()) == [
+        (1, None, "Norland", None, "X1", None, None, None, 1, 0), (2, None, "Norland", None, "X2", None, None, None, 1, 1),
+        (3, "Éclair Air", "Norland", "Ec", "EB", "ECL", "FLASH", "N", 3, 3),
+        (4, "", "Norland", None, None, None, None, None, 1, 0), (6, "Éclair Air", "Sudria", None, None, None, None, "Y", 1, 0),
+    ]
+    assert dict(tuple(r) for r in ids.collect()) == {1: 1, 2: 2, 3: 3, 4: 4, 5: 3, 6: 6, 9: 3}
+    assert sorted((r["airline_id"] or 0) for r in routes.collect()) == [0, 2, 3, 3, 3, 77]
+    again, _, _ = curation.merge_carriers(masters, routes, os.path.join(scratch_dir, "again"))
+    assert again.drop("records").exceptAll(masters.drop("records")).isEmpty() and again.count() == masters.count()
+
+
 def test_empty_inputs(spark, scratch_dir):
     g = Golden(spark)
     curated, aside = curation.curate_routes(g.route.limit(0), g.airline, g.airport, os.path.join(scratch_dir, "none"))
