@@ -59,7 +59,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total + self.intercept, -500, 500)))
 
 
-def _fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 60, penalty: float = 1e-4) -> ToxicityModel:
+def _fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 60, penalty: float = 3e-3) -> ToxicityModel:
     """Fits the scaled logistic regression by Adam; ``share`` is the share of toxic texts outside the sample.
 
     ``rows`` is emptied once it has been read, as it takes much of the memory.
@@ -129,16 +129,25 @@ def train_toxicity(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [row.astype("<i4").tobytes() for row in features(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(found, pa.binary())], ["id", "label", "found"])
 
-    rows = texts.select("label", "text").mapInArrow(extract, "label int, found binary").collect()
-    toxic = np.array([row["label"] == 1 for row in rows], dtype=bool)
-    if not toxic.any() or toxic.all():
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, toxic = [], []
+        for batch in batches:
+            found += [np.frombuffer(row.as_buffer(), "<i4") for row in batch.column("found")]
+            toxic += batch.column("label").to_pylist()
+        if len(set(toxic)) == 2:
+            model = _fit(found, np.array(toxic, dtype=bool), share)
+            yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "intercept": [model.intercept]})
+
+    # The sample is small, so one task fits the model; only the model itself reaches the driver.
+    kind = texts.schema["id"].dataType.simpleString()
+    sampled = texts.select("id", "label", "text").mapInArrow(extract, f"id {kind}, label int, found binary")
+    fitted = sampled.repartition(1).sortWithinPartitions("id").mapInArrow(fit, "weights binary, intercept double").collect()
+    if not fitted:
         odds = np.log(share / (1 - share)) if 0 < share < 1 else (500.0 if share else -500.0)
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), float(odds))
-    found = [np.frombuffer(row["found"], "<i4") for row in rows]
-    del rows
-    return _fit(found, toxic, share)
+    return ToxicityModel(np.frombuffer(fitted[0]["weights"], np.float32), fitted[0]["intercept"])
 
 
 def toxicity_score(docs: DataFrame, text: Column | str, model: ToxicityModel) -> Column:
