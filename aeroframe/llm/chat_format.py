@@ -6,6 +6,7 @@ adds to the output is that turn's span. Rendering the turn once more with a
 marker in place of its text shows where the text lies within the span. A
 template whose output for fewer turns is not the beginning of its output for
 more turns rewrites history; such a conversation is marked and has no spans.
+A turn whose text the template leaves out has an empty text span.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ _SPAN_FIELDS = [("role", pa.string()), *[(n, pa.int32()) for n in ("begin", "end
 
 # Control strings of the template below, and what stands for them inside texts.
 ESCAPES = {"\\": "\\\\", "###": "\\h", "</turn>": "\\t"}
-_PLAIN = {escaped: plain for plain, escaped in ESCAPES.items()}
+# A role stands on one line, so its line feeds are escaped too.
+LINE_FEED = "\\n"
+_PLAIN = {escaped: plain for plain, escaped in ESCAPES.items()} | {LINE_FEED: "\n"}
 _TO_ESCAPE = re.compile("|".join(map(re.escape, ESCAPES)))
 _TO_PLAIN = re.compile("|".join(map(re.escape, _PLAIN)))
 _TURN = re.compile(r"### ([^\n]*)\n(.*?)</turn>\n", re.DOTALL)
@@ -44,11 +47,12 @@ def unescape(text: str) -> str:
 
 def turn_template(turns: list[tuple[str, str]]) -> str:
     """Each turn as its role after ``###``, its text on the next line, and ``</turn>``."""
-    return "".join(f"### {escape(role).replace(chr(10), ' ')}\n{escape(text)}</turn>\n" for role, text in turns)
+    heads = [escape(role).replace("\n", LINE_FEED) for role, _ in turns]
+    return "".join(f"### {head}\n{escape(text)}</turn>\n" for head, (_, text) in zip(heads, turns, strict=True))
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
-    """The turns that ``turn_template`` was given (line feeds in roles become spaces)."""
+    """The turns that ``turn_template`` was given."""
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
@@ -60,8 +64,10 @@ def locate_turns(turns: list[tuple[str, str]], template: Template, learned: froz
         marked = template([*turns[:number], (role, MARKER)])
         if not (longer.startswith(output) and marked.startswith(output)):
             return template(turns), None
-        before = marked.index(MARKER, len(output))
+        before = marked.find(MARKER, len(output))
         after = len(longer) - (len(marked) - before - 1)
+        if before < 0:
+            before = after = len(longer)
         place = {"begin": len(output), "end": len(longer), "text_begin": before, "text_end": after}
         spans.append({"role": role, **place, "loss": role in learned})
         output = longer

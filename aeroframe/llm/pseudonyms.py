@@ -4,7 +4,8 @@ Numbers and dates that pass their checks are replaced by others of the same
 form: a keyed Feistel network permutes all valid values of a format, so equal
 values get equal pseudonyms in every document, different values stay different,
 and only the key's holder can reverse them. Everything is one Spark SQL expression,
-put together here as text from small functions that take and return SQL.
+put together here as text from small functions that take and return SQL. The key
+is read from a one-row table, as query plans and event logs print constants.
 
 =============  ==========================================================
 found          becomes
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 _RESULT = "pseudonymize result"
+_KEY = "pseudonymize key"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NUMBERS = {
@@ -73,7 +75,7 @@ def let(name: str, value: str, use: str) -> str:
 
 
 def _digest(key: str, *parts: str) -> str:
-    return f"sha2(concat_ws('|', {text(key)}, {', '.join(f'CAST({part} AS STRING)' for part in parts)}), 256)"
+    return f"sha2(concat_ws('|', {key}, {', '.join(f'CAST({part} AS STRING)' for part in parts)}), 256)"
 
 
 def feistel_pair(a: str, b: str, size_a: str, size_b: str, key: str) -> str:
@@ -249,20 +251,25 @@ def pseudonym(value: str, key: str) -> str:
     return f"CASE {' '.join(cases)} ELSE {value} END"
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced; other columns stay as they are.
 
     NULL and empty texts stay NULL and empty. ``count_col`` adds the number of
     values replaced (0 for NULL), in place of any column of that name.
     """
-    column, pattern = f"`{text_col.replace('`', '``')}`", text(PATTERN)
+    column, pattern = _quoted(text_col), text(PATTERN)
     # Every format holds a digit, an at sign or an equals sign; most other texts are passed over here.
     found = f"IF({column} RLIKE '[0-9@=]', regexp_extract_all({column}, {pattern}, 0), array())"
-    changed = f"transform({found}, value -> named_struct('old', value, 'new', {pseudonym('value', key)}))"
+    changed = f"transform({found}, value -> named_struct('old', value, 'new', {pseudonym('value', f'`{_KEY}`')}))"
     joined = f"""IF(size(changed) = 0, {column}, array_join(
         zip_with(split({column}, {pattern}, -1), changed, (a, b) -> concat(a, coalesce(b.new, ''))), ''))"""
     result = let("changed", changed, f"named_struct('text', {joined}, 'n', size(filter(changed, v -> v.old <> v.new)))")
-    whole = docs.select("*", F.expr(result).alias(_RESULT))
+    keys = docs.sparkSession.createDataFrame([(key,)], "key string")
+    whole = docs.withColumn(_KEY, keys.scalar()).select(*map(_quoted, docs.columns), F.expr(result).alias(_RESULT))
     out = {text_col: F.when(F.col(text_col).isNotNull(), F.col(f"{_RESULT}.text"))}
     if count_col:
         out[count_col] = F.coalesce(F.when(F.col(text_col).isNotNull(), F.col(f"{_RESULT}.n")), F.lit(0))

@@ -153,6 +153,19 @@ def test_chat_turns_are_located_and_read_back(spark):
     assert {row["id"]: row["rewrites_history"] for row in newest_only.collect()}[1]
 
 
+def test_chat_roles_with_line_feeds_and_left_out_turns():
+    # Made-up turns.
+    turns = [("system\n\\n", "Be brief."), ("user", "a\nb"), ("assistant", "\\n")]
+    assert chat_format.read_turns(chat_format.turn_template(turns)) == turns
+
+    def without_system(shown):
+        return "".join(f"<{text}>" for role, text in shown if not role.startswith("system"))
+
+    output, spans = chat_format.locate_turns(turns, without_system, frozenset(["assistant"]))
+    assert [output[s["text_begin"] : s["text_end"]] for s in spans] == ["", "a\nb", "\\n"]
+    assert [output[s["begin"] : s["end"]] for s in spans] == ["", "<a\nb>", "<\\n>"]
+
+
 def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     # Made-up personal data; the first card number has a right check digit, the second does not.
     texts = [
@@ -168,10 +181,18 @@ def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     assert new[0].endswith("4111111111111112") and new[1].endswith("not 2001-02-31")
     assert new[0][5:24].replace(" ", "") == new[1][:16] != "4111111111111111"
     assert "ann" not in new[2] and "555-0143" not in new[2] and new[4:] == ODD_TEXTS
-    digits = spark.range(1000).select(F.expr(pseudonyms.permute_digits("lpad(CAST(id AS STRING), 3, '0')", "k")).alias("p"))
+    digits = spark.range(1000).select(F.expr(pseudonyms.permute_digits("lpad(CAST(id AS STRING), 3, '0')", "'k'")).alias("p"))
     assert digits.distinct().count() == 1000
 
 
+def test_plans_do_not_show_the_key(spark):
+    # A made-up address.
+    docs = spark.createDataFrame([(1, "write to ann.lee@example.org")], "doc_id long, text string")
+    changed = pseudonyms.pseudonymize(docs, "hidden key")
+    assert changed.first()["text"] != docs.first()["text"]
+    assert "hidden key" not in changed._jdf.queryExecution().toString()
+
+
 def test_pseudonyms_of_foreign_numbers_accounts_and_secrets(spark):
     # Made-up values; the IBANs have right check digits, the last one does not.
     private = [
