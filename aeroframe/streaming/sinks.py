@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# What Spark says of a folder that does not exist yet, or holds no finished file.
+_NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class BatchLog:
     """Per-batch update folders plus periodic snapshots of the current table.
 
@@ -46,7 +50,9 @@ class BatchLog:
     def _read(self, spark: SparkSession, folder: str) -> DataFrame | None:
         try:
             return spark.read.parquet(f"{self.path}/{folder}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in _NOTHING_WRITTEN:
+                raise
             return None
 
     def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
