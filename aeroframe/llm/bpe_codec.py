@@ -41,7 +41,7 @@ def split_words(text: bytes, spec: TokenizerSpec) -> list[bytes]:
     return text.split()
 
 
-def _slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of about ``size`` bytes, so that few words are held at once; a longer text is a part of its own."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size)) + 1
@@ -138,7 +138,7 @@ class Encoder:
         return gather(np.concatenate([ids, other_ids]), starts, all_sizes), all_sizes
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return pa.concat_arrays([self._encode_texts(part) for part in _slices(texts)])
+        return pa.concat_arrays([self._encode_texts(part) for part in text_slices(texts)])
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         rows = pc.fill_null(texts, "").cast(pa.binary()).to_pylist()
@@ -202,7 +202,7 @@ def round_trip(docs: DataFrame, tokenizer: str, lexicon: str, id_col: str = "doc
         encoder, decoder = _encoder(tokenizer, lexicon), Decoder(tokenizer)
         for batch in batches:
             done = 0
-            for part in _slices(batch.column("text")):
+            for part in text_slices(batch.column("text")):
                 ids = encoder.encode(part)
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(done, len(part)), ids, decoder.decode(ids)], ["id", "ids", "decoded"])
                 done += len(part)

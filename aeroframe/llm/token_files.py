@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroframe.llm.binary_files import open_numbers, open_store
-from aeroframe.llm.bpe_codec import split_words
+from aeroframe.llm.bpe_codec import split_words, text_slices
 from aeroframe.llm.tokenizer_spec import WordTable, tokenizer_spec
 
 _FILES = "part int, name string, documents bigint, tokens bigint"
+# The library's result for a word takes about a kilobyte, so only this many are held at once.
+ENCODED_WORDS = 1 << 14
 
 
 class LibraryEncoder:
@@ -40,13 +42,21 @@ class LibraryEncoder:
         self.table = WordTable(self._encode) if self.spec.drops_spaces() else None
 
     def _encode(self, words: list) -> tuple[np.ndarray, np.ndarray]:
-        texts = [word.decode() if isinstance(word, bytes) else word for word in words]
-        rows = [found.ids for found in self.spec.library.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        return np.fromiter((i for row in rows for i in row), np.uint32, sizes.sum()), sizes
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts, end to end; number of ids of each)."""
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for begin in range(0, len(words), ENCODED_WORDS):
+            texts = [word.decode() if isinstance(word, bytes) else word for word in words[begin : begin + ENCODED_WORDS]]
+            found = self.spec.library.encode_batch_fast(texts, add_special_tokens=False)
+            rows = [np.array(encoding.ids, np.uint32) for encoding in found]
+            ids.extend(rows)
+            sizes.append(np.fromiter(map(len, rows), np.int64, len(rows)))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(ids, end to end; number of ids of each text) of consecutive parts of ``texts``, so that few ids are held at once."""
+        for part in text_slices(texts):
+            yield self._encode_texts(part)
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts, "")
         if self.table is None:
             return self._encode(texts.to_pylist())
@@ -81,13 +91,13 @@ def write_token_files(
             store.open_output_stream(f"{folder}/{name}.docs") as docs_file,
         ):
             for batch in batches:
-                ids, sizes = encoder.encode(batch.column("text"))
-                ids = np.insert(ids, np.cumsum(sizes), end_id)
-                ends = tokens + np.cumsum(sizes + 1)
-                ids_file.write(ids.astype(width).tobytes())
-                offsets_file.write((ends - sizes - 1).astype("<u8").tobytes())
                 docs_file.write(batch.column("id").to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-                documents, tokens = documents + len(sizes), int(ends[-1]) if len(ends) else tokens
+                for ids, sizes in encoder.encode(batch.column("text")):
+                    ids = np.insert(ids, np.cumsum(sizes), end_id)
+                    ends = tokens + np.cumsum(sizes + 1)
+                    ids_file.write(ids.astype(width).tobytes())
+                    offsets_file.write((ends - sizes - 1).astype("<u8").tobytes())
+                    documents, tokens = documents + len(sizes), int(ends[-1]) if len(ends) else tokens
             offsets_file.write(np.array([tokens], "<u8").tobytes())
         yield pa.RecordBatch.from_pylist(
             [{"part": part, "name": name, "documents": documents, "tokens": tokens}],

@@ -76,6 +76,16 @@ def test_token_files_hold_the_ids_in_order(spark, scratch_dir):
         start += len(ids)
 
 
+def test_token_files_encode_large_batches_in_parts():
+    spec = tokenizer("word_bpe_49k.json")
+    texts = ["made up " * 50_000, None, "words for " * 70_000, "the test"]
+    parts = list(token_files.LibraryEncoder(spec).encode(pa.array(texts)))
+    assert len(parts) > 1
+    expected = [Tokenizer.from_str(spec).encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert np.concatenate([ids for ids, _ in parts]).tolist() == sum(expected, [])
+    assert np.concatenate([sizes for _, sizes in parts]).tolist() == [len(ids) for ids in expected]
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = np.arange(300, dtype=np.uint64), np.arange(100, 400, dtype=np.uint64)
     found = signatures(np.concatenate([a, a, b, b]), np.repeat([0, 1], 600), 2, 4000)
