@@ -17,6 +17,9 @@ from pyspark.sql.window import Window
 
 from aeroframe.session import work_dir
 
+# Rows of a key in one block.
+BLOCK_ROWS = 500
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -39,6 +42,32 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def pairs_by_key(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, how: str = "inner") -> DataFrame:
+    """Every pair of a ``left`` and a ``right`` row with equal ``key``: (key, other columns of left, other columns of right).
+
+    For keys with many rows on both sides, where the result is far larger than
+    the input. Both sides are packed into blocks of about ``BLOCK_ROWS`` rows
+    of one key, blocks are paired, and the pairs of blocks are dealt out evenly
+    before they are unfolded, so a key that makes most of the result is shared
+    by all tasks. ``left_id`` and ``right_id`` decide the block of a row. The
+    columns of ``left`` vary fastest, which stores long results compactly.
+    ``how`` is ``inner`` or ``left``; ``left`` keeps left rows without a partner.
+    """
+    spark = left.sparkSession
+
+    def blocks(df: DataFrame, row_id: str, name: str) -> DataFrame:
+        counts = df.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("_blocks"))
+        values = F.struct(*[c for c in df.columns if c not in (key, row_id)])
+        block = F.pmod(F.xxhash64(row_id), F.col("_blocks")).alias(f"{name}_block")
+        return df.join(counts, F.col(key).eqNullSafe(F.col("_key"))).groupBy(key, block).agg(F.collect_list(values).alias(name))
+
+    paired = blocks(left, left_id, "_left").join(blocks(right, right_id, "_right"), key, how)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = paired.repartition(tasks, key, "_left_block", "_right_block")
+    unfolded = dealt.select(key, "_left", F.explode_outer("_right").alias("_r")).select(key, "_r", F.explode("_left").alias("_l"))
+    return unfolded.select(key, "_l.*", "_r.*")
+
+
 def top_with_ties(df: DataFrame, measure: str, k: int = 1, reuse: bool = False) -> DataFrame:
     """Every row whose rank by ``measure`` (highest first) is at most ``k``.
 

@@ -25,7 +25,7 @@ from aeroframe.functions.cleaning import (
     replace_values,
     translate_chars,
 )
-from aeroframe.operators.tables import fill_rate_by_group, first_row_per_group, rows_beyond_nth, with_group_size
+from aeroframe.operators.tables import fill_rate_by_group, first_row_per_group, pairs_by_key, rows_beyond_nth, with_group_size
 from aeroframe.sources.schemas import AIRLINE_COLUMNS, MISSING_MARKER
 
 # --------------------------------------------------------------------------
@@ -182,12 +182,13 @@ def airline_airports_by_country(raw_airline: DataFrame, raw_airport: DataFrame)
     """Every known-country carrier with each airport of its country; carriers without one kept with NULL.
 
     The output grows with the product of carrier and airport counts per
-    country; that size is inherent to the question. Both sides are projected
-    to the three needed columns before the shuffle.
+    country; that size is inherent to the question, and ``pairs_by_key``
+    shares a large country among all tasks.
     """
-    carriers = known_country_airlines(raw_airline).select("country", F.col("name").alias("airline_name"))
-    airports = raw_airport.select("country", F.col("name").alias("airport_name"))
-    return carriers.join(airports, "country", "left").select("country", "airline_name", "airport_name")
+    carriers = known_country_airlines(raw_airline).select("airline_id", "country", F.col("name").alias("airline_name"))
+    airports = raw_airport.select("airport_id", "country", F.col("name").alias("airport_name"))
+    pairs = pairs_by_key(carriers, airports, "country", "airline_id", "airport_id", "left")
+    return pairs.select("country", "airline_name", "airport_name")
 
 
 def airline_airport_pairs_per_country(raw_airline: DataFrame, raw_airport: DataFrame) -> DataFrame:
