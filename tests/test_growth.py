@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aeroframe.plans import carriers
+from aeroframe.plans import carriers, network
 
 
 @pytest.fixture(scope="module")
@@ -23,3 +23,29 @@ def assert_pairs_shared_by_tasks(pairs):
 
 def test_pairs_of_a_large_country_are_shared_by_tasks(one_country):
     assert_pairs_shared_by_tasks(carriers.airline_airports_by_country(*one_country))
+
+
+def plan_of(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def route_rows(spark, n: int):
+    ids = {c: F.col("id") for c in ("airline_id", "src_airport_id", "dest_airport_id")}
+    codes = {c: F.col("id").cast("string") for c in ("src_airport", "dest_airport")}
+    return spark.range(n).withColumns(ids | codes | {"stops": F.lit(0)}).drop("id")
+
+
+def test_flight_details_join_routes_without_a_shuffle(spark, capsys):
+    route = route_rows(spark, 100)
+    airline = route.select("airline_id", F.lit("carrier").alias("name"))
+    airport = route.select(F.col("src_airport").alias("iata"), F.lit("port").alias("name"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        details = network.direct_flight_details(route, airline, airport)
+        assert "hashpartitioning" not in plan_of(details, capsys)
+        assert details.count() == 100
+    finally:
+        spark.conf.unset(threshold)
