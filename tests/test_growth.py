@@ -25,6 +25,10 @@ def test_pairs_of_a_large_country_are_shared_by_tasks(one_country):
     assert_pairs_shared_by_tasks(carriers.airline_airports_by_country(*one_country))
 
 
+def test_matches_of_a_large_country_are_shared_by_tasks(one_country):
+    assert_pairs_shared_by_tasks(carriers.airline_airports_matched(*one_country))
+
+
 def plan_of(df, capsys) -> str:
     capsys.readouterr()
     df.explain()
