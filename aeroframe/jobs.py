@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators import graph
 from aeroframe.operators.blocks import extract_marked_blocks, split_lines
-from aeroframe.operators.tables import materialize
+from aeroframe.operators.tables import drop_duplicate_rows, materialize
 from aeroframe.plans import activity, aircraft, carriers, curation, forecast, geography, network, profile, snapshots
 from aeroframe.sources import ingest, views, writers
 from aeroframe.sources.tables import AviationTables
@@ -283,7 +283,7 @@ def direct_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw route rows with exact repeats removed, one of each distinct row kept."""
-    return _t(spark, base_dir).raw_route.dropDuplicates()
+    return drop_duplicate_rows(_t(spark, base_dir).raw_route)
 
 
 def equipment_lists(spark: SparkSession, base_dir: str) -> DataFrame:

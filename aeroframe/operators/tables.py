@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 
 from aeroframe.session import work_dir
 
-# Rows of a lookup that every executor may hold, and rows of a key in one block.
+# Rows that one task groups at a time, rows of a lookup that every executor may hold, and rows of a key in one block.
+ROWS_PER_TASK = 500_000
 BROADCAST_ROWS = 1_500_000
 BLOCK_ROWS = 500
 
@@ -43,6 +44,19 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` (all columns by default), about ``ROWS_PER_TASK`` rows to a task.
+
+    Use it before grouping by the same keys when most groups have one row.
+    Summing up inside each scan task saves nothing then, and its hash table
+    grows with the files; after this shuffle it stays small at any size.
+    The rows are counted first, which reads no column of a Parquet table.
+    """
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+    return df.repartition(tasks, *(keys or df.columns))
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """``df`` marked for a broadcast join if it has at most ``BROADCAST_ROWS`` rows, else as it is.
 
@@ -200,5 +214,5 @@ def fill_rate_by_group(
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row, NULL equal to NULL."""
-    return df.dropDuplicates()
+    """One row per distinct row, NULL equal to NULL; the memory of a task does not grow with the table."""
+    return spread_rows(df).dropDuplicates()

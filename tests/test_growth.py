@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aeroframe.operators import tables
 from aeroframe.plans import carriers, network
 
 
@@ -53,3 +54,11 @@ def test_flight_details_join_routes_without_a_shuffle(spark, capsys):
         assert details.count() == 100
     finally:
         spark.conf.unset(threshold)
+
+
+def test_distinct_rows_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    rows = route_rows(spark, 2000)
+    distinct = tables.drop_duplicate_rows(rows.union(rows))
+    sizes = [row["count"] for row in distinct.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 100
