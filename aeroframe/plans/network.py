@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.functions.geo import haversine_km
 from aeroframe.functions.text import split_to_array
-from aeroframe.operators.tables import materialize, numbered_first_n, small_side, sort_by_measure, top_with_ties
+from aeroframe.operators.tables import materialize, numbered_first_n, small_side, sort_by_measure, spread_rows, top_with_ties
 from aeroframe.sources.schemas import AIRPORT_COLUMNS, ROUTE_COLUMNS
 
 # --------------------------------------------------------------------------
@@ -375,13 +375,12 @@ def country_route_matrix(route: DataFrame, airport: DataFrame) -> DataFrame:
 
     Routes are first reduced to one row per (source id, destination id,
     carrier id) with a count, so the airport lookups and the distinct count
-    work on that reduced table.
+    work on that reduced table. Most of these rows stand for a single route,
+    so the routes are dealt out by them first.
     """
-    reduced = (
-        route.where(F.col("src_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull())
-        .groupBy("src_airport_id", "dest_airport_id", "airline_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    ids = ("src_airport_id", "dest_airport_id", "airline_id")
+    known = route.select(*ids).where(F.col("src_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull())
+    reduced = spread_rows(known, *ids).groupBy(*ids).agg(F.count(F.lit(1)).alias("n"))
     countries = airport.where(F.col("country").isNotNull()).select("airport_id", "country")
     src = countries.select(F.col("airport_id").alias("src_airport_id"), F.col("country").alias("src_country"))
     dest = countries.select(F.col("airport_id").alias("dest_airport_id"), F.col("country").alias("dest_country"))

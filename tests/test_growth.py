@@ -62,3 +62,12 @@ def test_distinct_rows_are_dealt_out_before_they_are_grouped(spark, monkeypatch)
     distinct = tables.drop_duplicate_rows(rows.union(rows))
     sizes = [row["count"] for row in distinct.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 and max(sizes) < 100
+
+
+def test_country_matrix_deals_out_routes_before_they_are_grouped(spark, capsys):
+    route = route_rows(spark, 100)
+    airport = route.select(F.col("src_airport_id").alias("airport_id"), F.lit("Land").alias("country"))
+    matrix = network.country_route_matrix(route, airport)
+    below = plan_of(matrix, capsys).split("REPARTITION_BY_NUM")
+    assert len(below) == 2 and "HashAggregate" not in below[1].split("BroadcastExchange")[0]
+    assert [tuple(row) for row in matrix.collect()] == [("Land", "Land", 100, 100)]
