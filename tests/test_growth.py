@@ -47,7 +47,7 @@ def test_flight_details_join_routes_without_a_shuffle(spark, capsys):
     airline = route.select("airline_id", F.lit("carrier").alias("name"))
     airport = route.select(F.col("src_airport").alias("iata"), F.lit("port").alias("name"))
     threshold = "spark.sql.autoBroadcastJoinThreshold"
-    spark.conf.set(threshold, "-1")
+    spark.conf.set(threshold, "1")
     try:
         details = network.direct_flight_details(route, airline, airport)
         assert "hashpartitioning" not in plan_of(details, capsys)
