@@ -158,8 +158,10 @@ def encode(text: Column | str, tokenizer: str, lexicon: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer, lexicon)
+        # Spark takes the ids in parts, so neither side holds those of a whole batch.
         for texts in batches:
-            yield encoder.encode(texts)
+            for part in text_slices(texts):
+                yield encoder.encode(part)
 
     return ids(text)
 

@@ -78,15 +78,15 @@ def _band_keys(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).view(np.int64)))
 
 
-def _occurrence_hashes(texts: pa.Array) -> pa.Array:
-    """Per text, one number for every occurrence of a shingle; equal texts have equal sets of numbers."""
-    out, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+def _occurrence_hashes(texts: pa.Array) -> Iterator[pa.ListArray]:
+    """Per text, one number for every occurrence of a shingle; equal texts have equal sets of numbers.
+
+    Comes in parts of consecutive texts, as the numbers take more memory than the texts.
+    """
     for block, elements, owner in shingles(texts):
         once, owner = occurrences(elements, owner)
-        out.append(once[np.argsort(owner, kind="stable")])
-        sizes.append(np.bincount(owner, minlength=block.texts))
-    offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(out).view(np.int64)))
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=block.texts))]).astype(np.int32)
+        yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(once[np.argsort(owner, kind="stable")].view(np.int64)))
 
 
 def _text_key(text: Column) -> Column:
@@ -110,8 +110,10 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column("key"), _occurrence_hashes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "shingles"])
+            done = 0
+            for part in _occurrence_hashes(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([batch.column("key").slice(done, len(part)), part], ["key", "shingles"])
+                done += len(part)
 
     return texts.select("key", "text").mapInArrow(extract, "key binary, shingles array<bigint>")
 

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 * 1024 * 1024
+# The arrays made from a block take some thirty times its bytes.
+BLOCK_BYTES = 1024 * 1024
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -86,6 +87,18 @@ def test_token_files_encode_large_batches_in_parts():
     assert np.concatenate([sizes for _, sizes in parts]).tolist() == [len(ids) for ids in expected]
 
 
+def test_text_hashes_come_in_parts_and_need_little_memory():
+    texts = pa.array(["made up words for a long text " * 2_000] * 60)
+    tracemalloc.start()
+    sizes = [len(part) for part in near_duplicates._occurrence_hashes(texts)]
+    near_duplicates._band_keys(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes) == len(texts)
+    assert max(sizes) < len(texts) / 2
+    assert peak < 64 << 20
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = np.arange(300, dtype=np.uint64), np.arange(100, 400, dtype=np.uint64)
     found = signatures(np.concatenate([a, a, b, b]), np.repeat([0, 1], 600), 2, 4000)
