@@ -27,30 +27,47 @@ from pyspark.sql import functions as F
 
 from aeroframe.llm.binary_files import open_numbers, open_store
 from aeroframe.llm.bpe_codec import split_words, text_slices
-from aeroframe.llm.tokenizer_spec import WordTable, tokenizer_spec
+from aeroframe.llm.tokenizer_spec import WordTable, gather, sums, tokenizer_spec
 
 _FILES = "part int, name string, documents bigint, tokens bigint"
-# The library's result for a word takes about a kilobyte, so only this many are held at once.
+# The library takes new words in lines of this many, which costs half as much as each word alone.
+LINE_WORDS = 64
+# The library's result for a word takes up to a kilobyte, so only this many are held at once.
 ENCODED_WORDS = 1 << 14
+# The marks behind a word's last letter. An apostrophe can belong to the letters around it, and a capital I with a dot
+# is lowered to more than a letter, so neither is parted.
+MARKS_BEHIND = r"([A-Za-zÀ-ÖØ-öø-įı-ɏ])([!-&(-/:-@\[-`{-~]+)$"
 
 
 class LibraryEncoder:
-    """Encodes texts with the tokenizer's library, each distinct word once where white space is dropped."""
+    """Encodes texts with the tokenizer's library, each distinct word once where white space is dropped.
+
+    Where the tokenizer parts marks from words, a word is encoded once whatever marks stand behind it.
+    """
 
     def __init__(self, tokenizer: str):
         self.spec = tokenizer_spec(tokenizer)
-        self.table = WordTable(self._encode) if self.spec.drops_spaces() else None
+        self.parts_marks = self.spec.parts_marks()
+        self.table = WordTable(self._encode_words) if self.spec.drops_spaces() else None
 
-    def _encode(self, words: list) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, number of ids of each), encoded in lines; a token's place in its line tells its word."""
         ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for begin in range(0, len(words), ENCODED_WORDS):
-            texts = [word.decode() if isinstance(word, bytes) else word for word in words[begin : begin + ENCODED_WORDS]]
-            found = self.spec.library.encode_batch_fast(texts, add_special_tokens=False)
-            rows = [np.array(encoding.ids, np.uint32) for encoding in found]
-            ids.extend(rows)
-            sizes.append(np.fromiter(map(len, rows), np.int64, len(rows)))
+            some = words[begin : begin + ENCODED_WORDS]
+            lines = [some[i : i + LINE_WORDS] for i in range(0, len(some), LINE_WORDS)]
+            found = self.spec.library.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)
+            for line, encoding in zip(lines, found, strict=True):
+                ids.append(np.array(encoding.ids, np.uint32))
+                ends = np.cumsum(np.fromiter(map(len, line), np.int64, len(line)) + 1)
+                places = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+                sizes.append(np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(line)))
         return np.concatenate(ids), np.concatenate(sizes)
 
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        rows = [np.array(found.ids, np.uint32) for found in self.spec.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *rows]), np.fromiter(map(len, rows), np.int64, len(rows))
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, end to end; number of ids of each text) of consecutive parts of ``texts``, so that few ids are held at once."""
         for part in text_slices(texts):
@@ -59,8 +76,20 @@ class LibraryEncoder:
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts, "")
         if self.table is None:
-            return self._encode(texts.to_pylist())
-        return self.table.encode_texts(split_words(text, self.spec) for text in texts.cast(pa.binary()).to_pylist())
+            return self._encode_whole(texts.to_pylist())
+        if any(pc.any(pc.match_substring(texts, special, ignore_case=True)).as_py() for special in self.spec.special):
+            rows = texts.cast(pa.binary()).to_pylist()
+            return self.table.encode_texts([word.decode() for word in split_words(row, self.spec)] for row in rows)
+        # Arrow finds the distinct words and their parts, so only distinct parts are looked up one by one.
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.spec.lowers_case() else texts)
+        distinct = words.flatten().dictionary_encode()
+        spelled = distinct.dictionary
+        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(spelled, MARKS_BEHIND, r"\1 \2") if self.parts_marks else spelled)
+        named = parts.flatten().dictionary_encode()
+        numbers, _ = self.table.look_up([named.dictionary.to_pylist()])
+        ids, sizes = self.table.ids_of(numbers[named.indices.to_numpy()], pc.list_value_length(parts).to_numpy())
+        found, starts = distinct.indices.to_numpy(), np.cumsum(sizes) - sizes
+        return gather(ids, starts[found], sizes[found]), sums(sizes[found], pc.list_value_length(words).to_numpy())
 
 
 @lru_cache(maxsize=2)

@@ -7,7 +7,8 @@ file once and sends the text along, so executors need no copy of it.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+import string
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -50,6 +51,16 @@ class TokenizerSpec:
         names = [[piece for piece, _ in cut(sample)] for sample in (" x \t\n y ", "x", "y")]
         return names[0] == names[1] + names[2]
 
+    def parts_marks(self) -> bool:
+        """Whether ASCII marks behind a word are encoded apart from it."""
+        normalizer, cut = self.library.normalizer, self.library.pre_tokenizer.pre_tokenize_str
+
+        def names(sample: str) -> list[str]:
+            return [piece for piece, _ in cut(normalizer.normalize_str(sample) if normalizer else sample)]
+
+        marks = string.punctuation.replace("'", "")
+        return all(names(f"xy{behind}") == names("xy") + names(behind) for behind in (*marks, marks, marks[::-1]))
+
     def lowers_case(self) -> bool:
         """Whether letter case is dropped before words are encoded."""
         normalizer = self.library.normalizer
@@ -91,19 +102,28 @@ class WordTable:
         if len(self.numbers) > self.limit:
             self._clear()
         numbers, known = self.numbers, len(self.numbers)
-        rows = [np.array([numbers[word] for word in words], dtype=np.int64) for words in texts]
+        lengths: list[int] = []
+
+        def numbered() -> Iterator[int]:
+            for words in texts:
+                lengths.append(len(words))
+                yield from map(numbers.__getitem__, words)
+
+        found = np.fromiter(numbered(), np.int64)
         if len(numbers) > known:
             new = list(numbers)[known:]
             ids, sizes = self.encode(new)
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        return (np.concatenate(rows) if rows else np.zeros(0, np.int64)), lengths
+        return found, np.array(lengths, np.int64)
 
     def encode_texts(self, texts: Iterable[list]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, end to end; number of ids of each text)."""
-        words, lengths = self.look_up(texts)
+        return self.ids_of(*self.look_up(texts))
+
+    def ids_of(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_texts``, for texts given by the numbers of their words and how many words each has."""
         return gather(self.ids, self.starts[words], self.sizes[words]), sums(self.sizes[words], lengths)
 
 

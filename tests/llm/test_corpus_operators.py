@@ -87,6 +87,16 @@ def test_token_files_encode_large_batches_in_parts():
     assert np.concatenate([sizes for _, sizes in parts]).tolist() == [len(ids) for ids in expected]
 
 
+def test_token_files_encode_a_word_once_whatever_marks_follow():
+    spec, texts = tokenizer("word_bpe_49k.json"), ["word word, Word. (word) word's", " word?! wörd wörd; İ. \u2260,", "<|endoftext|>, word,"]
+    encoder = token_files.LibraryEncoder(spec)
+    for text in texts:
+        ((ids, _),) = encoder.encode(pa.array([text]))
+        assert ids.tolist() == Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+    assert {"word", "wörd"} <= set(encoder.table.numbers)
+    assert not {"word.", "word?!", "wörd;"} & set(encoder.table.numbers)
+
+
 def test_text_hashes_come_in_parts_and_need_little_memory():
     texts = pa.array(["made up words for a long text " * 2_000] * 60)
     tracemalloc.start()
